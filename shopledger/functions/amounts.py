@@ -18,7 +18,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def mean_amount(amounts: str) -> Column:
-    """The unrounded mean of a decimal column, which ``avg`` would round to six places."""
+    """The unrounded mean of a decimal column, of which ``avg`` keeps only six places."""
     return ratio(F.sum(amounts), F.count(amounts))
 
 

@@ -43,20 +43,19 @@ _ANY_NUMBER = rf"{_MANTISSA}(?:[eE]{_INTEGER})?"
 _ORDINARY_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
 
 
-def null_if_missing(text: Column) -> Column:
-    """Null for a missing marker. The match is exact, so a padded marker is ordinary text."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def raw_field(name: str) -> Column:
+    """A field as written, or null if missing. Ids are read this way: they are never stripped.
+
+    Markers match exactly, so a padded marker is ordinary text.
+    """
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"CASE WHEN `{name}` NOT IN ({markers}) THEN `{name}` END")
 
 
 def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def raw_field(name: str) -> Column:
-    """A field as written, or null if missing. Ids are read this way: they are never stripped."""
-    return null_if_missing(F.col(name))
-
-
 def stripped_field(name: str) -> Column:
     """A field without its padding, or null if missing. Padding alone leaves empty text."""
     return strip(raw_field(name))

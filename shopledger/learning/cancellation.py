@@ -60,7 +60,8 @@ def _finished_orders(shop: Shop) -> DataFrame:
         with_category(shop.order_items, shop.products)
         .groupBy("order_id")
         .agg(
-            F.log1p(F.greatest(F.sum("price"), F.lit(0))).alias("log_value"),
+            # Steps of a tenth lose no signal, and make many orders alike for the fit.
+            F.round(F.log1p(F.greatest(F.sum("price"), F.lit(0))), 1).alias("log_value"),
             F.log(F.count("*")).alias("log_items"),
             F.collect_set(F.concat(F.lit("category="), "category")).alias("categories"),
         )
@@ -68,6 +69,6 @@ def _finished_orders(shop: Shop) -> DataFrame:
     state = F.concat_ws("=", F.lit("state"), "customer_state")
     return (
         with_state(outcomes.join(contents, "order_id"), shop.customers)
-        .withColumn("traits", F.array_append("categories", state))
+        .withColumn("traits", F.sort_array(F.array_append("categories", state)))
         .select("order_id", "order_date", "log_value", "log_items", "traits", "outcome")
     )

@@ -5,9 +5,9 @@ so one aggregation trains the models of all folds, and an unknown measure is sim
 product's score instead of being guessed.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.amounts import ratio, sum_or_zero
@@ -17,7 +17,7 @@ from shopledger.operators.cleaning import parse_products
 from shopledger.sources.parquet import write_table
 
 FOLDS = 5
-# A model knows this many of the commonest categories, which bounds the size of its broadcast.
+# A model knows this many of the commonest categories, which bounds its size.
 VOCABULARY_SIZE = 1_000
 # Each variance starts from this value, weighted as this many products, to steady rare categories.
 PRIOR_VARIANCE, PRIOR_WEIGHT = 0.1, 3
@@ -35,19 +35,17 @@ def predict_categories(raw_products: DataFrame, output_dir: str) -> DataFrame:
         "product_id",
         F.nullif("raw_category", F.lit("")).alias("known_category"),
         product.alias("product"),
-        F.pmod(F.xxhash64(product), F.lit(FOLDS)).alias("fold"),
+        F.pmod(F.hash(product), F.lit(FOLDS)).alias("fold"),
         *[_log_measure(name).alias(name) for name in PRODUCT_MEASURES],
     )
     labelled = products.where(F.isnotnull("known_category"))
+    models = _fold_models(labelled)
+    predicted = _most_likely(models)
+    if len(models) < FOLDS:
+        predicted = F.coalesce(predicted, _another_products_category(labelled))
 
-    best = F.array_max(F.transform("model", _scored))["category"]
-    predicted = products.join(F.broadcast(_fold_models(labelled)), "fold", "left").select(
-        "line_no",
-        "product_id",
-        "known_category",
-        F.coalesce(best, _another_products_category(labelled)).alias("predicted_category"),
-    )
-    predictions = write_table(predicted, output_dir, "predictions")
+    columns = ["line_no", "product_id", "known_category", predicted.alias("predicted_category")]
+    predictions = write_table(products.select(*columns), output_dir, "predictions")
     correct = F.count_if(F.col("known_category") == F.col("predicted_category"))
     accuracy = predictions.agg(
         F.count("known_category").alias("num_labelled"),
@@ -62,21 +60,21 @@ def _log_measure(name: str) -> Column:
     return F.nullif(F.log(number_field(name)), F.lit(float("inf")))
 
 
-def _fold_models(labelled: DataFrame) -> DataFrame:
-    """Per ``fold``, a ``model`` of the other folds: each category's size, means and variances."""
-    sums = {"products": F.count("*")}
+def _fold_models(labelled: DataFrame) -> dict[int, list[Row]]:
+    """Per fold, the categories of the other folds, with their sizes, means and variances."""
+    sums, means, variances = {"products": F.count("*")}, [], []
     for name in PRODUCT_MEASURES:
-        sums[f"n_{name}"] = F.count(name)
-        sums[f"sum_{name}"] = sum_or_zero(name)
-        sums[f"squares_{name}"] = sum_or_zero(F.col(name) * F.col(name))
-    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
+        count, total, squares = (f"{part}_{name}" for part in ("count", "total", "squares"))
+        sums[count] = F.count(name)
+        sums[total] = sum_or_zero(name)
+        sums[squares] = sum_or_zero(F.pow(name, 2))
+        means.append(F.col(total) / F.greatest(count, F.lit(1)))
+        scatter = F.col(squares) - F.col(total) * means[-1]
+        variances.append((scatter + PRIOR_VARIANCE * PRIOR_WEIGHT) / (F.col(count) + PRIOR_WEIGHT))
+
+    other_folds = F.array_remove(F.lit(list(range(FOLDS))), F.col("fold"))
     commonest_first = Window.partitionBy("fold").orderBy(F.desc("products"), "known_category")
-    category = F.struct(
-        F.col("known_category").alias("name"),
-        F.log("products").alias("log_prior"),
-        *[_normal_distribution(name).alias(name) for name in PRODUCT_MEASURES],
-    )
-    return (
+    categories = (
         labelled.groupBy("fold", "known_category")
         .agg(*[total.alias(name) for name, total in sums.items()])
         .withColumn("fold", F.explode(other_folds))
@@ -84,31 +82,49 @@ def _fold_models(labelled: DataFrame) -> DataFrame:
         .agg(*[F.sum(name).alias(name) for name in sums])
         .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") <= VOCABULARY_SIZE)
-        .groupBy("fold")
-        .agg(F.collect_list(category).alias("model"))
+        .withColumns({"means": F.array(*means), "variances": F.array(*variances)})
+        .select("fold", "place", "known_category", "products", "means", "variances")
     )
+    models = {}
+    for category in sorted(categories.collect()):
+        models.setdefault(category.fold, []).append(category)
+    return models
 
 
-def _normal_distribution(name: str) -> Column:
-    count, total, squares = (F.col(f"{part}_{name}") for part in ("n", "sum", "squares"))
-    mean = total / F.greatest(count, F.lit(1))
-    variance = (squares - total * mean + PRIOR_VARIANCE * PRIOR_WEIGHT) / (count + PRIOR_WEIGHT)
-    return F.struct(mean.alias("mean"), variance.alias("variance"), F.log(variance).alias("cost"))
-
+def _most_likely(models: dict[int, list[Row]]) -> Column:
+    """The best category by the model of the row's fold, or null if that fold has none.
 
-def _scored(category: Column) -> Column:
-    """The category's name behind its log-likelihood for the row, so the greatest is the best."""
-    score = category["log_prior"]
-    for name in PRODUCT_MEASURES:
-        normal = category[name]
-        distance = F.col(name) - normal["mean"]
-        score -= F.zeroifnull(distance * distance / normal["variance"] + normal["cost"]) / 2
-    return F.struct(score.alias("score"), category["name"].alias("category"))
+    A log-likelihood is linear in a measure's presence, value and square, so a batch of rows is
+    scored against all categories by one matrix product.
+    """
+    linear = {}
+    for fold, categories in models.items():
+        mean = np.array([category.means for category in categories])
+        variance = np.array([category.variances for category in categories])
+        present = -(mean**2 / variance + np.log(variance)) / 2
+        linear[fold] = (
+            np.array([category.known_category for category in categories], dtype=object),
+            np.hstack([present, mean / variance, -0.5 / variance]).T,
+            np.log([category.products for category in categories]),
+        )
+
+    @F.pandas_udf("string")
+    def most_likely(folds: pd.Series, measures: pd.DataFrame) -> pd.Series:
+        values = measures.fillna(0.0).to_numpy()
+        terms = np.hstack([measures.notna(), values, values**2])
+        best = np.full(len(folds), None, dtype=object)
+        for fold, (names, weights, log_priors) in linear.items():
+            in_fold = (folds == fold).to_numpy()
+            best[in_fold] = names[(terms[in_fold] @ weights + log_priors).argmax(axis=1)]
+        return pd.Series(best)
+
+    return most_likely("fold", F.struct(*PRODUCT_MEASURES))
 
 
 def _another_products_category(labelled: DataFrame) -> Column:
     """For a catalogue so small that all labelled products share the row's own fold."""
     example = F.struct("product", "known_category")
-    two = labelled.agg(F.array(F.min(example), F.max(example))).scalar()
-    differs = [two[place]["product"] != F.col("product") for place in (0, 1)]
-    return F.when(differs[0], two[0]).when(differs[1], two[1])["known_category"]
+    category = F.lit(None)
+    for product, name in filter(None, labelled.agg(F.min(example), F.max(example)).first()):
+        category = F.when(F.col("product") != product, name).otherwise(category)
+    return category

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.amounts import ratio, sum_or_zero
-from shopledger.sources.scratch import cached
+from shopledger.sources.scratch import materialize
 
 REGULARIZATION = 0.002
 # Probabilities are graded in this many equal steps, which bounds the table that is sorted.
@@ -23,18 +23,21 @@ def fit_and_save(
 ) -> None:
     """Fit a logistic regression on the boolean ``outcome`` and save it with its featurizers.
 
+    Equal examples are first merged into one with a weight, so the many passes of the fit read a
+    table that grows far more slowly than the data.
+
     ``neutral`` is one unremarkable example. It is counted once with each outcome, as in Laplace's
     rule of succession, so a history that is empty or has one outcome only still gives a model.
     """
     prior = neutral.withColumn("outcome", F.explode(F.lit([False, True])))
-    labelled = examples.select(*prior.columns).unionByName(prior)
-    training = (
-        PipelineModel(list(featurizers))
-        .transform(labelled)
-        .select("features", F.col("outcome").cast("double").alias("label"))
+    weighted = materialize(
+        examples.select(*prior.columns)
+        .unionByName(prior)
+        .groupBy(*neutral.columns, F.col("outcome").cast("double").alias("label"))
+        .count()
     )
-    with cached(training):
-        fitted = LogisticRegression(regParam=REGULARIZATION, maxIter=50, tol=1e-5).fit(training)
+    regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-5)
+    fitted = regression.fit(PipelineModel(list(featurizers)).transform(weighted))
     PipelineModel([*featurizers, fitted]).write().overwrite().save(path)
 
 

@@ -114,7 +114,7 @@ def _suggest(shelved: DataFrame, pages: DataFrame, count: int) -> DataFrame:
             (taste + F.col("overall_share") * PRIOR_PRODUCTS).alias("score"),
         )
     )
-    owned = shelved.where(on_main_shelf).select("customer_id", "product_id", F.lit(1).alias("owned"))
+    owned = shelved.where(on_main_shelf).drop("shelf").withColumn("owned", F.lit(True))
     # Spark applies the rank filter in every task before it shuffles, so no customer comes whole.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (

@@ -27,10 +27,10 @@ def segment_customers(
         "log_orders": F.log("num_orders"),
         "log_revenue": F.log("revenue"),
     }
-    moments = profiles.agg(
-        F.count("*").alias("customers"),
-        *[F.array(F.avg(value), F.stddev_pop(value)).alias(name) for name, value in features.items()],
-    ).first()
+    summaries = [
+        F.array(F.avg(value), F.stddev_pop(value)).alias(name) for name, value in features.items()
+    ]
+    moments = profiles.agg(F.count("*").alias("customers"), *summaries).first()
     scaling = [(name, *moments[name]) for name in features]
 
     centres, segmented = [], profiles.withColumn("segment", F.lit(0))
@@ -42,7 +42,7 @@ def segment_customers(
         points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
         search = KMeans(k=num_segments, seed=seed, maxIter=60, tol=0.01, predictionCol="segment")
         model = search.fit(points)
-        centres = [(number, *centre.tolist()) for number, centre in enumerate(model.clusterCenters())]
+        centres = [(number, *centre) for number, centre in enumerate(model.clusterCenters())]
         segmented = model.transform(points).drop("features")
 
     spark = profiles.sparkSession

@@ -106,11 +106,15 @@ def checkout_owners(raw_customers: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def resolve_orders(raw_orders: DataFrame, owners: DataFrame) -> DataFrame:
-    """The orders with a valid time, once per row that ``owners`` has for their checkout."""
-    dated = parse_orders(raw_orders).where(F.col("order_date").isNotNull())
-    return lookup(dated, owners, "checkout_id").select(
-        "order_id", "customer_id", "order_date", "order_status"
+def dated_orders(raw_orders: DataFrame, *carried: str) -> DataFrame:
+    """The parsed orders that have a valid time."""
+    return parse_orders(raw_orders, *carried).where(F.col("order_date").isNotNull())
+
+
+def with_real_customer(orders: DataFrame, owners: DataFrame, *carried: str) -> DataFrame:
+    """Parsed orders as clean rows, once per row that ``owners`` has for their checkout."""
+    return lookup(orders, owners, "checkout_id").select(
+        "order_id", "customer_id", "order_date", "order_status", *carried
     )
 
 
@@ -129,7 +133,7 @@ def clean_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
 
     Unknown statuses stay. A checkout listed twice doubles its order, which the checks report.
     """
-    return resolve_orders(raw_orders, checkout_owners(raw_customers))
+    return with_real_customer(dated_orders(raw_orders), checkout_owners(raw_customers))
 
 
 def clean_order_items(raw_order_items: DataFrame) -> DataFrame:

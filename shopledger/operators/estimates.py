@@ -13,6 +13,7 @@ from shopledger.functions.raw_text import raw_field, strip
 from shopledger.operators.checks import per_column
 from shopledger.operators.dimensions import with_state
 from shopledger.operators.sales import Sales
+from shopledger.sources.scratch import materialize
 
 # 2 ** 14 registers: at most 16 KiB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -112,7 +113,8 @@ def sample_orders_by_state(
     if not 0 < per_state <= MAX_SAMPLE_PER_STATE:
         raise ValueError(f"per_state must be from 1 to {MAX_SAMPLE_PER_STATE}.")
     identity = ["order_id", "customer_id", "order_date"]
-    population = with_state(sales.orders.select(*identity).dropna().distinct(), customers)
+    orders = sales.orders.select(*identity).dropna().distinct()
+    population = materialize(with_state(orders, customers))
     by_chance = Window.partitionBy("customer_state").orderBy(
         F.xxhash64(F.lit(seed), *identity), *identity
     )

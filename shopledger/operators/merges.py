@@ -30,9 +30,10 @@ def order_changes(orders: DataFrame, raw_orders: DataFrame, raw_customers: DataF
         .groupBy("checkout_id")
         .agg(F.min_by("customer_id", "line_no").alias("customer_id"))
     )
-    usable = cleaning.parse_orders(raw_orders, "line_no").where(F.isnotnull("order_date"))
+    dated = cleaning.dated_orders(raw_orders, "line_no")
+    usable = cleaning.with_real_customer(dated, owners, "line_no")
     values = ["customer_id", "order_date", "order_status"]
-    latest = _last_per_key(lookup(usable, owners, "checkout_id"), "order_id", values)
+    latest = _last_per_key(usable, "order_id", values)
     return _with_upsert_action(latest, orders, "order_id", values)
 
 

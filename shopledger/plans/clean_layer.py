@@ -12,6 +12,7 @@ from shopledger.operators import cleaning, export_audit
 from shopledger.operators.joins import union_all
 from shopledger.sources import csv_tables, inbox
 from shopledger.sources.dataset import Dataset
+from shopledger.sources.folders import Location
 from shopledger.sources.literals import literal_rows
 from shopledger.sources.parquet import write_table, write_tables
 from shopledger.sources.scratch import materialize
@@ -27,10 +28,10 @@ def build_clean_layer(
     """Clean the five raw CSV inputs into four CSV tables; store and return the run summary.
 
     Nothing is written unless every input exists and has its required columns. Earlier output is
-    replaced. See ``csv_tables.export_paths`` for ``file_names`` and ``read_csv`` for ``multi_line``.
+    replaced. ``file_names`` and ``multi_line`` are as in ``csv_tables``.
     """
     paths = csv_tables.export_paths(input_dir, file_names)
-    if input_dir.rstrip("/") == output_dir.rstrip("/"):
+    if Location(spark, input_dir).uri() == Location(spark, output_dir).uri():
         raise csv_tables.InputError("The clean tables would replace the raw ones; use two folders.")
     export = csv_tables.read_export(spark, paths, multi_line)
     written = csv_tables.write_csv_tables(cleaning.clean_export(export)._asdict(), output_dir)
@@ -41,7 +42,7 @@ def build_clean_layer(
 def quarantine_rejected_rows(
     raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: DataFrame, output_dir: str
 ) -> DataFrame:
-    """Store each row that cleaning drops, whole and with its reason, and return an index of them."""
+    """Store each row that cleaning drops, whole and with its reason; return an index of them."""
     rejected = {
         "raw_customers": export_audit.rejected_customers(raw_customers),
         "raw_orders": export_audit.rejected_orders(raw_orders, raw_customers),
@@ -79,7 +80,7 @@ def publish_clean_layer(
 ) -> Shop:
     """Load the four clean CSV tables as Parquet, replacing earlier ones, and name them for SQL."""
     shop = csv_tables.read_shop_csv(spark, clean_dir, multi_line)
-    write_tables({f"shop_{name}.parquet": rows for name, rows in shop._asdict().items()}, output_dir)
+    Dataset(spark, output_dir).write_shop(shop)
     return register_tables(spark, output_dir)
 
 

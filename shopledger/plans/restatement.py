@@ -70,7 +70,7 @@ class RestatedKpis:
         )
 
     def _update_figures(self) -> None:
-        """Version 1 of ``figures`` is the loaded layer; version n + 1 has n status upserts in it."""
+        """Version 1 of ``figures`` is the loaded layer; version n + 1 adds n status upserts."""
         if not self.figures.exists():
             loaded = _contributions(self.sales.orders, self.sales.all_items, F.lit(1))
             self._store(_counted_as(loaded, "before", "after"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.model import DEFAULT_SCOPE, PRODUCT_MEASURES, SHOP_TABLES, RawExport, Scope, Shop
 from shopledger.operators.sales import Sales
+from shopledger.sources.parquet import write_tables
 
 
 def _raw_schema(*columns: str) -> str:
@@ -59,9 +60,19 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """The files that are in a table's folder or land there later, as a stream."""
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path(name))
+
     def shop(self) -> Shop:
         return Shop(*(self[f"shop_{name}"] for name in Shop._fields))
 
+    def write_shop(self, shop: Shop) -> None:
+        """Replace the four shop tables."""
+        tables = {f"shop_{name}.parquet": rows for name, rows in shop._asdict().items()}
+        write_tables(tables, self.folder)
+
     def export(self) -> RawExport:
         return RawExport(*(self[name] for name in RAW_SCHEMAS))
 

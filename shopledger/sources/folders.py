@@ -16,6 +16,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def uri(self) -> str:
+        """The path in full, which is the same however it was spelled."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def child_names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shopledger.functions.csv_lines import header_names, split_fields, unquote
-from shopledger.functions.raw_text import null_if_missing
+from shopledger.functions.raw_text import raw_field
 from shopledger.model import REQUIRED_COLUMNS
 from shopledger.operators.joins import lookup
 from shopledger.sources.scratch import materialize
@@ -87,11 +87,9 @@ def parse_records(lines: DataFrame, layouts: DataFrame, required: Sequence[str])
         .where((F.col("line_no") != F.col("header_line")) & (F.col("line_text") != ""))
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(quoted)
-        .select(
-            *lines.columns,
-            fault.alias("fault"),
-            *[null_if_missing(unquote(F.col(name))).alias(name) for name in required],
-        )
+        .withColumns({name: unquote(F.col(name)) for name in required})
+        .withColumns({name: raw_field(name) for name in required})
+        .select(*lines.columns, fault.alias("fault"), *required)
     )
 
 

@@ -11,7 +11,7 @@ from shopledger.model import RawExport
 from shopledger.operators.joins import lookup
 from shopledger.sources.csv_tables import write_csv_tables
 from shopledger.sources.dataset import Dataset
-from shopledger.sources.inbox import MAX_FILES_PER_BATCH, stream_lines
+from shopledger.sources.inbox import stream_lines
 from shopledger.sources.scratch import materialize, scratch_folder
 
 MIN_BATCHES = 3
@@ -30,18 +30,12 @@ def replay_table(dataset: Dataset, name: str) -> DataFrame:
 
     A table of many files streams from where it lies. One of too few is first cut into more.
     """
-    spark, table, folder = dataset.spark, dataset[name], dataset.path(name)
-    num_files = len(table.inputFiles())
-    if num_files < MIN_BATCHES:
-        folder = f"{scratch_folder(spark)}/{name}"
+    table = dataset[name]
+    if len(table.inputFiles()) < MIN_BATCHES:
+        dataset = Dataset(dataset.spark, scratch_folder(dataset.spark))
         rows_per_file = math.ceil(table.count() / MIN_BATCHES)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        num_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return (
-        spark.readStream.schema(table.schema)
-        .option("maxFilesPerTrigger", _files_per_batch(num_files))
-        .parquet(folder)
-    )
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(dataset.path(name))
+    return dataset.stream(name, _files_per_batch(len(dataset[name].inputFiles())))
 
 
 class RestoredInbox:
@@ -51,13 +45,13 @@ class RestoredInbox:
     whole. Paths hold a digest of the archived name, which need not be a valid path itself.
     """
 
-    def __init__(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART):
+    def __init__(self, lines: DataFrame):
         self.folder = f"{scratch_folder(lines.sparkSession)}/inbox"
         self._files = materialize(
             lines.groupBy("file_name").agg(
                 F.sha2("file_name", 256).alias("digest"),
                 F.min("line_no").alias("header_line"),
-                F.ceil(F.count("*") / lines_per_part).alias("parts"),
+                F.ceil(F.count("*") / LINES_PER_PART).alias("parts"),
             )
         )
         every_part = F.sequence(F.lit(0), F.col("parts") - 1)
@@ -86,5 +80,4 @@ class RestoredInbox:
 
 
 def _files_per_batch(num_files: int) -> int:
-    """A batch size that replays the files in a few steps, or in many if there are many."""
-    return min(max(num_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    return max(num_files // MIN_BATCHES, 1)

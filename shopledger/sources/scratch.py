@@ -35,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. The lineage stays, to recompute lost parts."""
+    """Keep ``rows`` for the actions in the block. The lineage stays, to recompute lost parts."""
     try:
         yield rows.persist()
     finally:

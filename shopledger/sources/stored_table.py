@@ -86,7 +86,7 @@ class StoredTable:
     def compact(self) -> None:
         """Fold the upserts into a new snapshot, which any Parquet reader can use directly."""
         if len(self._live_commits()) > 1:
-            self._snapshot(self.read(), self.version())
+            self._snapshot(self.read().hint("rebalance"), self.version())
 
     def _layers(self) -> list[DataFrame]:
         reader = self.spark.read.schema(self.schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,28 +11,39 @@ from pyspark.sql.streaming import DataStreamWriter
 from shopledger.functions.amounts import sum_or_zero
 from shopledger.model import REQUIRED_COLUMNS, SHOP_TABLES
 from shopledger.operators import cleaning
+from shopledger.operators.joins import likely_matches
 from shopledger.sources import inbox
 from shopledger.sources.parquet import BatchLog
-from shopledger.sources.scratch import cached, materialize
+from shopledger.sources.scratch import cached
 from shopledger.streaming.job import StreamJob
 
 
 class CleanOrders(StreamJob):
-    """Appends each distinct clean order row to ``<folder>/orders`` once, whenever its copies come."""
+    """Appends each distinct clean order row to ``orders`` once, however far apart its copies come.
+
+    Each batch is compared with the stored rows. A streaming ``dropDuplicates`` or join would send
+    all copies of a row, or all orders of a checkout, to one task.
+    """
+
+    @cached_property
+    def orders(self) -> BatchLog:
+        return self._log("orders", SHOP_TABLES["orders"].schema)
 
     def sinks(self, raw_orders: DataFrame, raw_customers: DataFrame) -> dict[str, DataStreamWriter]:
         """``raw_orders`` is the stream and ``raw_customers`` a fixed lookup."""
-        # Stored once, so that the batches do not each clean and deduplicate the lookup again.
-        owners = materialize(cleaning.checkout_owners(raw_customers).distinct())
-        orders = cleaning.resolve_orders(raw_orders, owners).dropDuplicates()
-        return {"orders": orders.writeStream.format("parquet").option("path", self._path)}
+        owners = cleaning.checkout_owners(raw_customers)
+        dated = cleaning.dated_orders(raw_orders)
+        return {"orders": dated.writeStream.foreachBatch(partial(self._append, owners))}
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(SHOP_TABLES["orders"].schema).parquet(self._path)
-
-    @property
-    def _path(self) -> str:
-        return f"{self.folder}/orders"
+        return self.orders.read()
+
+    def _append(self, owners: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        their_owners = likely_matches(owners, batch, "checkout_id").distinct()
+        orders = cleaning.with_real_customer(batch, their_owners).distinct()
+        stored = likely_matches(self.orders.read(before=batch_id), batch, "order_id")
+        same_row = [orders[name].eqNullSafe(stored[name]) for name in orders.columns]
+        self.orders.write(orders.join(stored, same_row, "left_anti"), batch_id)
 
 
 class ItemFiles(StreamJob):

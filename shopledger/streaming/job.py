@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopledger.model import DEFAULT_SCOPE, Scope
 from shopledger.sources.parquet import BatchLog
 from shopledger.sources.stored_table import StoredTable
 
@@ -19,6 +21,7 @@ _STATE_ON_DISK = {
 }
 
 
+@dataclass
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its progress below one ``folder``.
 
@@ -26,13 +29,13 @@ class StreamJob(ABC):
     job writes a batch in a way that has the same effect when done twice.
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it
-    works through what has arrived and ends.
+    works through what has arrived and ends. ``scope`` applies to the jobs that count sales.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        self.spark = spark
-        self.folder = folder
-        self.interval = interval
+    spark: SparkSession
+    folder: str
+    interval: str | None = None
+    scope: Scope = DEFAULT_SCOPE
 
     @abstractmethod
     def sinks(self, *inputs: DataFrame) -> dict[str, DataStreamWriter]:
@@ -74,3 +77,8 @@ class StreamJob(ABC):
 
     def _log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
+
+
+def has_batch(totals: StoredTable, batch_id: int) -> bool:
+    """Whether a table that gains exactly one version per batch has this batch in it already."""
+    return totals.version() > batch_id

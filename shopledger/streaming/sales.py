@@ -9,37 +9,33 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shopledger.functions.periods import month_label, month_number
-from shopledger.model import DEFAULT_SCOPE, Scope
 from shopledger.operators.customers import customer_activity, distinct_orders
 from shopledger.operators.joins import likely_matches, lookup, union_all
 from shopledger.operators.sales import item_totals, purchases
 from shopledger.sources.parquet import BatchLog
 from shopledger.sources.stored_table import StoredTable
-from shopledger.streaming.job import StreamJob
+from shopledger.streaming.job import StreamJob, has_batch
 
 
 class MonthlyRevenue(StreamJob):
     """Revenue and items per month, from separate streams of orders and of items."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        interval: str | None = None,
-        scope: Scope = DEFAULT_SCOPE,
-    ):
-        super().__init__(spark, folder, interval)
-        self.scope = scope
-        self.orders = self._log("orders", "order_id string, month int, order_rows bigint")
-        self.items = self._log(
-            "items", "order_id string, order_value decimal(28,2), num_items bigint"
-        )
-        self.months = self._table(
+    @cached_property
+    def orders(self) -> BatchLog:
+        return self._log("orders", "order_id string, month int, order_rows bigint")
+
+    @cached_property
+    def items(self) -> BatchLog:
+        return self._log("items", "order_id string, order_value decimal(28,2), num_items bigint")
+
+    @cached_property
+    def months(self) -> StoredTable:
+        return self._table(
             "months", "order_month string, monthly_revenue decimal(38,2), num_items bigint"
         )
 
@@ -57,8 +53,7 @@ class MonthlyRevenue(StreamJob):
         return self.months.read()
 
     def _add(self, arrivals: DataFrame, batch_id: int) -> None:
-        # Each batch ends by adding one version of the table, so the version tells which are in it.
-        if self.months.version() > batch_id:
+        if has_batch(self.months, batch_id):
             return
         is_order = F.isnotnull("month")
         order_rows = arrivals.where(is_order).groupBy("order_id", "month")
@@ -89,7 +84,7 @@ class MonthlyRevenue(StreamJob):
 
 
 class CustomerActivity(StreamJob):
-    """Each customer's number of delivered orders, and their first, second and latest one."""
+    """Each customer's purchases of any year: how many, and the first, second and latest."""
 
     @cached_property
     def orders(self) -> BatchLog:
@@ -105,7 +100,7 @@ class CustomerActivity(StreamJob):
         )
 
     def sinks(self, orders: DataFrame) -> dict[str, DataStreamWriter]:
-        counted = purchases(orders).where(F.isnotnull("order_id"))
+        counted = purchases(orders, self.scope.status).where(F.isnotnull("order_id"))
         return {"customers": counted.writeStream.foreachBatch(self._update)}
 
     def read(self) -> DataFrame:

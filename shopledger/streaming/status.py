@@ -1,29 +1,33 @@
 """Tables kept current from the feed of status changes.
 
-Each order's or change's state lives in Spark's state store, so a batch costs in proportion to its
-own size. There is no watermark: a message counts however late it comes.
+There is no watermark: a message counts however late it comes.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shopledger.functions.amounts import sum_or_zero
 from shopledger.model import FINAL_STATUSES, SHOP_TABLES
+from shopledger.operators.joins import likely_matches, union_all
 from shopledger.operators.status_feed import is_usable, winning_messages
+from shopledger.sources.parquet import BatchLog
 from shopledger.sources.scratch import cached
 from shopledger.sources.stored_table import StoredTable
-from shopledger.streaming.job import StreamJob
+from shopledger.streaming.job import StreamJob, has_batch
 
 
 class CurrentOrders(StreamJob):
     """The loaded orders with each one's winning message applied.
 
-    Messages that lack an order, a status or a time are set aside in ``<folder>/ignored``.
+    Spark's state store holds the winners, and a batch writes only the orders it touches. Messages
+    that lack an order, a status or a time are set aside in ``<folder>/ignored``.
     """
 
     @cached_property
@@ -52,13 +56,24 @@ class CurrentOrders(StreamJob):
         return self.orders.read()
 
 
+@dataclass
 class DailyStatusCounts(StreamJob):
     """Per day and status: the changes reported on time, those reported late, and repeats.
 
-    A change is on time if any of its messages came within ``allowed_delay``.
+    A change is on time if any of its messages came within ``allowed_delay``. Each batch is reduced
+    to its changes and compared with those in ``changes`` from the same days on, so a message that
+    is sent over and over does not pile up in one task.
     """
 
-    allowed_delay = timedelta(hours=72)
+    allowed_delay: timedelta = timedelta(hours=72)
+
+    @cached_property
+    def changes(self) -> BatchLog:
+        return self._log(
+            "changes",
+            "change_day date, order_status string, order_id string, changed_at timestamp_ntz, "
+            "messages bigint, on_time boolean",
+        )
 
     @cached_property
     def counts(self) -> StoredTable:
@@ -69,34 +84,46 @@ class DailyStatusCounts(StreamJob):
         )
 
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        # A late change may prove on time later. Counting "seen" and "seen on time" once per change
-        # gives counts that only grow, and the late changes are their difference.
-        change = ["order_id", "order_status", "changed_at"]
-        usable = messages.where(is_usable())
-        in_time = F.col("received_at") <= F.col("changed_at") + F.lit(self.allowed_delay)
-        facts = F.when(in_time, F.lit(["seen", "on_time"])).otherwise(F.lit(["seen"]))
-        once_per_change = usable.select(*change, F.explode(facts).alias("fact")).dropDuplicates()
-        every_message = usable.select(*change, F.lit("sent").alias("fact"))
+        return {"daily_counts": messages.where(is_usable()).writeStream.foreachBatch(self._add)}
 
-        sent, seen, on_time = (
-            F.count_if(F.col("fact") == fact) for fact in ("sent", "seen", "on_time")
+    def read(self) -> DataFrame:
+        return self.counts.read()
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        if has_batch(self.counts, batch_id):
+            return
+        change = ["change_day", "order_status", "order_id", "changed_at"]
+        in_time = F.col("received_at") <= F.col("changed_at") + F.lit(self.allowed_delay)
+        arrived = self.changes.write(
+            batch.withColumn("change_day", F.col("changed_at").cast("date"))
+            .groupBy(*change)
+            .agg(F.count("*").alias("messages"), F.bool_or(in_time).alias("on_time")),
+            batch_id,
         )
-        counts = (
-            once_per_change.unionByName(every_message)
-            .groupBy(F.col("changed_at").cast("date").alias("change_day"), "order_status")
-            .agg(
-                on_time.alias("num_on_time"),
-                (seen - on_time).alias("num_late"),
-                (sent - seen).alias("num_repeats"),
-            )
+        first_day = arrived.agg(F.min("change_day")).scalar()
+        recent = self.changes.read(before=batch_id).where(F.col("change_day") >= first_day)
+        known = likely_matches(recent, arrived, "order_id").select(
+            *change, "on_time", F.col("on_time").alias("was_on_time")
         )
-        sink = counts.writeStream.outputMode("complete")
-        return {"daily_counts": sink.foreachBatch(lambda batch, _: self.counts.replace(batch))}
 
-    def read(self) -> DataFrame:
-        return self.counts.read()
+        # Each verdict is null for a change not seen yet. A late change may prove on time later.
+        now, before = F.bool_or("on_time"), F.bool_or("was_on_time")
+        growth = {
+            "num_on_time": _flag(now) - _flag(before),
+            "num_late": _flag(~now) - _flag(~before),
+            "num_repeats": sum_or_zero("messages") - _flag(before.isNull()),
+        }
+        added = union_all([arrived, known]).groupBy(*change).agg(
+            *[amount.alias(name) for name, amount in growth.items()]
+        )
+        self.counts.replace(
+            union_all([self.counts.read(), added])
+            .groupBy("change_day", "order_status")
+            .agg(*[F.sum(name).alias(name) for name in growth])
+        )
 
 
+@dataclass
 class OverdueOrders(StreamJob):
     """The orders that closed, or are still open, more than ``time_limit`` after they opened.
 
@@ -104,7 +131,7 @@ class OverdueOrders(StreamJob):
     own. ``watched`` holds the orders that are open or closed late, and the one that sets the clock.
     """
 
-    time_limit = timedelta(days=30)
+    time_limit: timedelta = timedelta(days=30)
     _SCHEMA = "order_id string, opened_at timestamp_ntz, closed_at timestamp_ntz"
 
     @cached_property
@@ -142,3 +169,7 @@ class OverdueOrders(StreamJob):
             unsettled = F.isnull("closed_at") | (F.col("closed_at") > deadline)
             self.watched.replace(orders.where(unsettled | (F.col("changed_at") == clock)))
         self.overdue.replace(self.watched.read().where(F.coalesce("closed_at", clock) > deadline))
+
+
+def _flag(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)

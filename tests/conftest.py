@@ -8,15 +8,33 @@ import pytest
 from shopledger.session import session_builder
 from tests.messy_data import write_messy_dataset
 
+# The event log is kept for its task metrics. These events hold whole plans and are not needed.
+BULKY_EVENTS = [
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
+
+@pytest.fixture(scope="session")
+def event_log_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(event_log_dir):
     session = (
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.showConsoleProgress", "false")
+        # A hot key compresses so well that, on tables this small, its size would not show.
+        .config("spark.shuffle.compress", "false")
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", str(event_log_dir))
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.excludedPatterns", ",".join(BULKY_EVENTS))
         # Clocks here jump at midnight, which exposes any use of the session's zone.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .getOrCreate()

@@ -28,7 +28,7 @@ STATUSES = 9 * ["delivered"] + ["canceled", "unavailable", "shipped", "Delivered
 CATEGORIES = ["home_goods", "home goods", "toys", "toys", "Toys", "tea", "a__b", "", None]
 RAW_CATEGORIES = ["casa", " casa", "CASA", "chá", "jogo", "solo", "novo", " ", "", "nan", None]
 PRICES = ["10", "10", "20", "20", "30", "0.01", "1.00", "100", "100.01", "5000", "0", "-10", "-30"]
-RAW_PRICES = PRICES + [" 1.5 ", "1e2", "2.005", "+.5", "7.", "0.004", "1,5", "$3", "inf", "1e30", ""]
+RAW_PRICES = PRICES + [" 1.5 ", "1e2", "2.005", "+.5", "7.", "0.004", "1,5", "$3", "inf", "1e30"]
 TIMES = [
     datetime(2016, 12, 31, 23, 59, 59, 999999),
     datetime(2017, 1, 1),
@@ -126,7 +126,7 @@ class _MessyTables:
 
     def raw_item(self):
         position = self.pick(["1", " 2", "+3", "1.0", "1b", "99999999999", None])
-        return self.id("o"), position, self.id("p"), self.pick([*RAW_PRICES, None]), "4.00"
+        return self.id("o"), position, self.id("p"), self.pick([*RAW_PRICES, "", None]), "4.00"
 
     def raw_product(self):
         measures = [self.pick(["10", "25", " 300 ", "0", "?", "1e999", None]) for _ in range(4)]

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 
+from shopledger.queries.plain_sql import plain_sql
 from shopledger.sources.dataset import SCHEMAS
 from shopledger.sources.literals import literal_rows
 
@@ -43,10 +44,17 @@ def duckdb_over(data_dir):
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        if path.exists():
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection
 
 
+def sql_rows(query_name, data_dir):
+    """The rows that a query's plain SQL gives on a dataset."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(plain_sql()[query_name]).fetchall()
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
