@@ -76,7 +76,10 @@ def quarantine(spark: SparkSession, args: Namespace) -> Results:
 
 def publish(spark: SparkSession, args: Namespace) -> Results:
     """Load the four clean CSV tables into a dataset folder of typed tables."""
-    return row_counts(clean_layer.publish_clean_layer(spark, args.clean, args.output)._asdict())
+    published = clean_layer.publish_clean_layer(spark, args.clean, args.output)
+    if args.database:
+        clean_layer.register_in_catalog(spark, args.output, args.database)
+    return row_counts(published._asdict())
 
 
 def check(spark: SparkSession, args: Namespace) -> Results:
@@ -113,7 +116,12 @@ def workbook(spark: SparkSession, args: Namespace) -> Results:
 def load(spark: SparkSession, args: Namespace) -> Results:
     """Merge a raw export into the tables that earlier loads left in the output folder."""
     export = csv_tables.read_export(spark, csv_tables.export_paths(args.raw, dict(args.file)))
-    loaded = ShopStore(spark, args.output).load_export(export)
+    store = ShopStore(spark, args.output)
+    if args.start_from:
+        store.start_from(**Dataset(spark, args.start_from).shop()._asdict())
+    loaded = store.load_export(export)
+    if args.publish:
+        Dataset(spark, args.publish).write_shop(store.shop())
     return {name: rows.groupBy("action").count() for name, rows in loaded._asdict().items()}
 
 
@@ -199,6 +207,9 @@ def _parser() -> ArgumentParser:
         "name": {"choices": all_queries(), "metavar": "name"},
         "statement": {},
         "--save": {"metavar": "FOLDER", "help": "keep the result as Parquet below this folder"},
+        "--database": {"help": "also name the tables in this database of the catalog"},
+        "--start-from": {"metavar": "DATA", "help": "dataset that the first load starts from"},
+        "--publish": {"metavar": "DATA", "help": "also write the merged tables as a dataset"},
         "--year": {"type": int, "default": DEFAULT_SCOPE.year, "help": "default: %(default)s"},
         "--status": {"default": DEFAULT_SCOPE.status, "help": "default: %(default)s"},
         "--rows": {"type": int, "default": 20, "help": "rows to print (default: %(default)s)"},
@@ -217,13 +228,13 @@ def _parser() -> ArgumentParser:
         run: ["raw", "output", "--file", *scope],
         clean: ["raw", "output", "--file"],
         quarantine: ["raw", "output", "--file"],
-        publish: ["clean", "output"],
+        publish: ["clean", "output", "--database"],
         check: ["data", "output"],
         kpis: ["data", "output", *scope],
         customers: ["data", "output", *scope],
         dashboard: ["data", "output", *scope],
         workbook: ["data", "output", *scope],
-        load: ["raw", "output", "--file"],
+        load: ["raw", "output", "--file", "--start-from", "--publish"],
         restate: ["data", "output", *scope],
         stream: ["job", "data", "output", *pace, *scope],
         ingest: ["inbox", "output", *pace],

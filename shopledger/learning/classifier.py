@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from shopledger.functions.amounts import ratio, sum_or_zero
 from shopledger.sources.scratch import materialize
 
-REGULARIZATION = 0.002
+# Effects on the log-odds are expected to be about this large. The less data, the more that counts.
+PRIOR_EFFECT = 0.4
+# Probabilities keep this many decimals; further ones depend on the order in which sums were added.
+DECIMALS = 6
 # Probabilities are graded in this many equal steps, which bounds the table that is sorted.
 GRADING_STEPS = 10_000
 
@@ -36,14 +39,20 @@ def fit_and_save(
         .groupBy(*neutral.columns, F.col("outcome").cast("double").alias("label"))
         .count()
     )
-    regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-5)
+    num_examples = weighted.agg(F.sum("count")).first()[0]
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=1 / (PRIOR_EFFECT**2 * num_examples),
+        standardization=False,
+        tol=1e-4,
+    )
     fitted = regression.fit(PipelineModel(list(featurizers)).transform(weighted))
     PipelineModel([*featurizers, fitted]).write().overwrite().save(path)
 
 
 def score(cases: DataFrame, path: str) -> DataFrame:
     """Add ``probability``, the saved model's estimate that the outcome is true."""
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    probability = F.round(vector_to_array(F.col("probability"))[1], DECIMALS).alias("probability")
     return PipelineModel.load(path).transform(cases).select(*cases.columns, probability)
 
 

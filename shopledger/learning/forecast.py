@@ -26,9 +26,9 @@ from shopledger.sources.scratch import materialize
 
 WEEKS_PER_YEAR = 52
 # A week further from the trend than this many median absolute deviations is a peak or a slump.
-PEAK_DEVIATIONS = 5
+PEAK_DEVIATIONS = 3
 # The trend is fitted this many times, each time without the peaks that the last fit showed.
-TREND_FITS = 3
+TREND_FITS = 5
 MIN_WEEKS_FOR_SLOPE = 8
 # An order this many days old counts half as much towards its state's share.
 SHARE_HALF_LIFE_DAYS = 180

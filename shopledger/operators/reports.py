@@ -98,6 +98,34 @@ def top_categories_by_state(
     )
 
 
+def sales_highlights(
+    sales: Sales, customers: DataFrame, products: DataFrame, count: int = 5
+) -> DataFrame:
+    """The peak months and the leading categories and states, with their share of that report."""
+    sales = sales.shared()
+    by_state = state_summary(order_level_report(sales, customers))
+    reports = {
+        "month": kpis.monthly_revenue(sales),
+        "category": kpis.category_revenue(sales, products),
+        "state": by_state.select("customer_state", "revenue"),
+    }
+    dimension = Window.partitionBy("dimension")
+    return (
+        union_all(
+            rows.toDF("label", "revenue").withColumn("dimension", F.lit(name))
+            for name, rows in reports.items()
+        )
+        .select(
+            "dimension",
+            F.row_number().over(dimension.orderBy(F.desc("revenue"), "label")).alias("place"),
+            "label",
+            "revenue",
+            ratio(F.col("revenue"), F.sum("revenue").over(dimension)).alias("share"),
+        )
+        .where(F.col("place") <= count)
+    )
+
+
 def _side_by_side(summaries: list[DataFrame], *keys: str) -> DataFrame:
     """Merge summaries that each have one row per key, and different measures, into one."""
     rows = union_all(summaries)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.model import Shop
+from shopledger.model import SHOP_TABLES, Shop
 from shopledger.operators import cleaning, export_audit
 from shopledger.operators.joins import union_all
 from shopledger.sources import csv_tables, inbox
@@ -89,3 +89,23 @@ def register_tables(spark: SparkSession, folder: str) -> Shop:
     for name, rows in Dataset(spark, folder).shop()._asdict().items():
         rows.createOrReplaceTempView(name)
     return Shop(*map(spark.table, Shop._fields))
+
+
+def register_in_catalog(spark: SparkSession, folder: str, database: str) -> None:
+    """Name published tables for every session that shares the catalog, as views in a database."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)}")
+    for name, table in SHOP_TABLES.items():
+        path = Location(spark, Dataset(spark, folder).path(f"shop_{name}")).uri()
+        columns = [f"{field.name} COMMENT {_text(field.meaning)}" for field in table.fields]
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {_name(database)}.{name} ({', '.join(columns)}) "
+            f"COMMENT {_text(table.grain)} AS SELECT * FROM parquet.{_name(path)}"
+        )
+
+
+def _name(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def _text(sentence: str) -> str:
+    return "'" + sentence.replace("'", "\\'") + "'"

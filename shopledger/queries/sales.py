@@ -57,6 +57,13 @@ def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(reports.state_summary(order_level))
 
 
+def sales_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five months, categories and states with the most revenue, and their share of it."""
+    data = Dataset(spark, data_dir)
+    customers, products = data["shop_customers"], data["shop_products"]
+    return with_doubles(reports.sales_highlights(data.sales(), customers, products))
+
+
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers for every combination of year, status, state and category."""
     return with_doubles(cube.kpi_cube(Dataset(spark, data_dir).shop()))

@@ -64,7 +64,7 @@ class RestoredInbox:
             .sortWithinPartitions("digest", "part", "line_no")
             .select("digest", "part", "line_text")
             .write.partitionBy("digest", "part")
-            .text(self.folder)
+            .text(self.folder, lineSep="\r\n")
         )
 
     def stream(self) -> DataFrame:

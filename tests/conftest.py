@@ -21,12 +21,13 @@ def event_log_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def spark(event_log_dir):
+def spark(event_log_dir, tmp_path_factory):
     session = (
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")
         # A hot key compresses so well that, on tables this small, its size would not show.
         .config("spark.shuffle.compress", "false")

@@ -30,7 +30,10 @@ def sort_rows(rows):
 
 def assert_rows(frame, expected, ordered=False):
     """The frame holds exactly these rows, doubles being equal up to rounding error."""
-    actual, expected = rows_of(frame), list(expected)
+    assert_same_rows(rows_of(frame), list(expected), ordered)
+
+
+def assert_same_rows(actual, expected, ordered=False):
     if not ordered:
         actual, expected = sort_rows(actual), sort_rows(expected)
     for found, wanted in zip(actual, expected):

@@ -66,6 +66,11 @@ def test_published_tables_are_typed_and_named_for_sql(spark, tmp_path, output):
     total = spark.sql("SELECT sum(price) FROM orders JOIN order_items USING (order_id)")
     assert_rows(total, [(Decimal("120.01"),)])
 
+    clean_layer.register_in_catalog(spark, str(tmp_path / "tables"), "shop")
+    orders = spark.newSession().table("shop.orders")
+    assert orders.count() == 4
+    assert orders.schema["order_date"].metadata["comment"].endswith("the shop's own clock.")
+
 
 def test_each_raw_row_is_quarantined_whole_or_cleaned(spark, messy_dir, output):
     export = Dataset(spark, messy_dir).export()

@@ -51,7 +51,8 @@ def test_the_whole_run_with_a_file_of_another_name(shopledger, tmp_path):
 def test_loading_an_export_twice(shopledger, tmp_path):
     raw = write_export(tmp_path / "raw")
     assert "|inserted|4|" in shopledger("load", raw, tmp_path / "store")
-    assert "|unchanged|4|" in shopledger("load", raw, tmp_path / "store")
+    assert "|unchanged|4|" in shopledger("load", raw, tmp_path / "store", "--publish", tmp_path)
+    assert "|unchanged|4|" in shopledger("load", raw, tmp_path / "other", "--start-from", tmp_path)
 
 
 def test_restating(shopledger, messy_dir, tmp_path):

@@ -109,3 +109,10 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, sample_dir):
     first = rows_of(sample(data["shop_orders"], seed=1))
     assert_rows(sample(data["shop_orders"].repartition(5), seed=1), first)
     assert set(rows_of(sample(data["shop_orders"], seed=2))) != set(first)
+
+
+def test_best_sellers_at_the_threshold_are_found_among_many_rare_products(spark):
+    # Of 40,000 rows, "a" has exactly half a percent and "b" one row less.
+    product = "if(id % 200 = 0, 'a', if(id % 200 = 1 AND id > 1, 'b', 'p' || id))"
+    items = spark.range(0, 40_000, numPartitions=13).selectExpr(f"{product} AS product_id")
+    assert_rows(estimates.best_sellers(items), [("a", 200, 40_000)])
