@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,7 +125,9 @@ def dominant_category_customers(
             F.sum("revenue").over(customer).alias("total_revenue"),
         )
     )
-    dominates = spend.revenue > spend.total_revenue * F.lit(Decimal(str(min_share)))
+    # Whole factors only: Spark would cut a fraction of so wide a decimal back to cents.
+    share = Fraction(str(min_share))
+    dominates = spend.revenue * share.denominator > spend.total_revenue * share.numerator
     return spend.where((spend.breadth > 1) & (spend.revenue == spend.best) & dominates).select(
         "customer_id",
         spend.category.alias("top_category"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,7 +80,8 @@ def best_sellers(order_items: DataFrame, min_share: float = 0.005) -> DataFrame:
     items = order_items.select("product_id").where(F.isnotnull("product_id"))
     candidates = items.freqItems(["product_id"], min_share).first()[0]
     candidate = F.when(F.col("product_id").isin(candidates), F.col("product_id"))
-    large = F.col("num_items") >= F.col("total_items") * F.lit(Decimal(str(min_share)))
+    share = Fraction(min_share).limit_denominator()
+    large = F.col("num_items") * share.denominator >= F.col("total_items") * share.numerator
     return (
         items.groupBy(candidate.alias("product_id"))
         .agg(F.count("*").alias("num_items"))

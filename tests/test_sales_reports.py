@@ -101,6 +101,12 @@ def test_a_dominant_category_needs_more_than_half_and_a_second_category(sales, s
     assert_rows(found, [("u1", "personal_care", 150, 250, 0.6)])
 
 
+def test_half_a_cent_above_half_is_dominant(spark, shop):
+    sales = sales_of(spark, [("u1", 1, [("p1", "28.00"), ("p2", "27.99")])])
+    found = customers.dominant_category_customers(sales, shop.products)
+    assert_rows(found, [("u1", "home_goods", 28, Decimal("55.99"), 28 / 55.99)])
+
+
 def test_refunds_can_leave_tied_leaders_and_a_zero_total(spark, shop):
     sales = sales_of(spark, [(None, 1, [("p1", 5), ("p2", 5), ("p3", -10)])])
     expected = [(None, "home_goods", 5, 0, None), (None, "personal_care", 5, 0, None)]
