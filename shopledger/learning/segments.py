@@ -40,8 +40,9 @@ def segment_customers(
             for name, mean, spread in scaling
         ]
         points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-        search = KMeans(k=num_segments, seed=seed, maxIter=60, tol=0.01, predictionCol="segment")
-        model = search.fit(points)
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        search = KMeans(k=num_segments, seed=seed, maxIter=60, tol=0.01, solver="row")
+        model = search.setPredictionCol("segment").fit(points)
         centres = [(number, *centre) for number, centre in enumerate(model.clusterCenters())]
         segmented = model.transform(points).drop("features")
 

@@ -1,6 +1,6 @@
--- uses: order_level_report
-SELECT customer_state, sum(order_value::DECIMAL(38, 2))::DOUBLE AS revenue,
+-- uses: order_sheet
+SELECT customer_state, sum(order_value)::DOUBLE AS revenue,
        count(*) AS num_orders, revenue / count(order_value) AS aov
-FROM order_level_report
+FROM order_sheet
 GROUP BY customer_state
 ORDER BY revenue DESC NULLS LAST, customer_state NULLS FIRST

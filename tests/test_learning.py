@@ -110,6 +110,18 @@ def test_equal_customers_share_a_segment(spark, tmp_path):
     assert_rows(found, [(f"u{n}", 1, 1, 3, 0) for n in range(7)])
 
 
+@pytest.mark.parametrize("prices", [[3], [3, 9], [3, 3, 9, 27]])
+def test_fewer_points_than_segments(spark, tmp_path, prices):
+    orders = [
+        (f"o{n}", f"u{n}", "2017-12-31T08:00:00", "delivered", [("p", price)])
+        for n, price in enumerate(prices)
+    ]
+    shop = build_shop(spark, orders)
+    found = segment_customers(Sales(shop.orders, shop.order_items), str(tmp_path)).collect()
+    assert len(found) == len(prices)
+    assert len({(row.revenue, row.segment) for row in found}) == len(set(prices))
+
+
 def test_lapses_are_ranked_and_calibrated(spark, large_sample_dir, tmp_path):
     orders = Dataset(spark, large_sample_dir)["shop_orders"]
     found = sorted(rows_of(predict_lapses(orders, str(tmp_path))))
