@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopledger.functions.periods import ordered_between
 from shopledger.model import Scope
 from shopledger.operators.dimensions import with_category
 from shopledger.operators.joins import lookup, matched, union_all
@@ -27,6 +28,8 @@ from shopledger.sources.scratch import materialize
 
 # How many of a customer's own products it takes to weigh as much as everyone else's taste.
 PRIOR_PRODUCTS = 6
+# Customers with at most this many products share a ranking with all who have the same categories.
+FEW_PRODUCTS = 50
 # Shelves are read in pages, so a customer who owns half the catalogue spreads over many tasks.
 PAGE_SIZE = 16
 _ALL_PRODUCTS = "all"
@@ -40,52 +43,55 @@ def recommend_products(
     Stores ``suggestions``, and ``quality``: how many were bought in the following year, beside the
     same figure for suggesting the most popular products.
     """
-    owned = materialize(
-        with_category(_bought(sales), products).select(
-            "customer_id", "product_id", F.concat(F.lit("category "), "category").alias("shelf")
-        )
-    )
-    on_both_shelves = F.explode(F.array_compact(F.array("shelf", F.lit(_ALL_PRODUCTS))))
-    shelved = owned.withColumn("shelf", on_both_shelves)
-    pages = materialize(_shelf_pages(shelved))
-    suggestions = write_table(_suggest(shelved, pages, count), output_dir, "suggestions")
-
-    next_year = Scope(sales.scope.year + 1, sales.scope.status)
-    later = materialize(_bought(Sales(sales.all_orders, sales.all_items, next_year)))
-    returning = matched(owned, later, "customer_id").withColumn("shelf", F.lit(_ALL_PRODUCTS))
-    methods = {"model": suggestions, "baseline": _suggest(returning, pages, count)}
-    hits = union_all(
-        rows.join(later, ["customer_id", "product_id"], "left_semi").agg(
-            F.lit(method).alias("method"), F.count("*").alias("hits")
-        )
-        for method, rows in methods.items()
+    bought = materialize(with_category(_bought(sales), products))
+    owned, later = bought.where(F.col("in_year")), bought.where(~F.col("in_year"))
+    pages = materialize(_shelf_pages(owned))
+    suggestions = write_table(_suggest(owned, pages, count), output_dir, "suggestions")
+
+    baseline = _most_popular(matched(owned, later, "customer_id"), pages, count)
+    methods = {"model": suggestions, "baseline": baseline}
+    hits = (
+        union_all(rows.withColumn("method", F.lit(name)) for name, rows in methods.items())
+        .join(later, ["customer_id", "product_id"], "left_semi")
+        .agg(*[F.count_if(F.col("method") == name).alias(f"{name}_hits") for name in methods])
     )
     write_table(hits, output_dir, "quality")
     return suggestions
 
 
 def _bought(sales: Sales) -> DataFrame:
-    """The distinct pairs of a customer and a product they bought."""
-    buyers = sales.orders.select("order_id", "customer_id").dropna().distinct()
-    contents = sales.all_items.select("order_id", "product_id").dropna().distinct()
-    return lookup(contents, buyers, "order_id").select("customer_id", "product_id").distinct()
+    """The distinct products of each customer, either ``in_year`` or in the year after."""
+    scope = sales.scope
+    both_years = ordered_between(scope.start, Scope(scope.year + 1).end) & scope.has_status()
+    buyers = sales.all_orders.where(both_years).select(
+        "order_id", "customer_id", scope.in_year().alias("in_year")
+    )
+    contents = sales.all_items.select("order_id", "product_id")
+    pairs = lookup(contents.dropna().distinct(), buyers.dropna().distinct(), "order_id")
+    return pairs.drop("order_id").distinct()
+
 
+def _on_shelves(rows: DataFrame) -> DataFrame:
+    """Each row on the ``shelf`` of all products, and on that of its category if it has one."""
+    shelves = F.array(F.lit(_ALL_PRODUCTS), F.concat(F.lit("category "), "category"))
+    return rows.withColumn("shelf", F.explode(shelves)).where(F.isnotnull("shelf"))
 
-def _shelf_pages(shelved: DataFrame) -> DataFrame:
+
+def _shelf_pages(owned: DataFrame) -> DataFrame:
     """Each shelf's products by falling number of buyers, ``PAGE_SIZE`` to a row."""
-    popularity = shelved.groupBy("shelf", "product_id").agg(
+    popularity = owned.groupBy("product_id", "category").agg(
         F.count("*").alias("buyers"), F.lit(1).alias("products")
     )
+    most_bought_first = [F.desc("buyers"), "product_id"]
     ranked = running_totals(
-        popularity, ["buyers", "products"], order=[F.desc("buyers"), "product_id"], by=["shelf"]
+        _on_shelves(popularity), ["buyers", "products"], most_bought_first, by=["shelf"]
     )
     place = ranked.running_products
-    all_buyers = shelved.where(F.col("shelf") == _ALL_PRODUCTS).agg(F.count("*")).scalar()
     entry = F.struct(
         "product_id",
         place.alias("place"),
         (ranked.buyers / ranked.total_buyers).alias("share"),
-        (ranked.buyers / all_buyers).alias("overall_share"),
+        (ranked.buyers / owned.agg(F.count("*")).scalar()).alias("overall_share"),
     )
     return (
         ranked.select("shelf", F.ceil(place / PAGE_SIZE).alias("page"), entry.alias("entry"))
@@ -94,34 +100,76 @@ def _shelf_pages(shelved: DataFrame) -> DataFrame:
     )
 
 
-def _suggest(shelved: DataFrame, pages: DataFrame, count: int) -> DataFrame:
-    """The best products not yet owned, from the shelves on which each customer's own ones lie."""
-    on_main_shelf = F.col("shelf") == _ALL_PRODUCTS
-    depth = F.col("num_owned") + count
+def _suggest(owned: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+    """Rank the products once per ``reader``, then give each customer the best they do not own.
+
+    A customer with many products is a reader of their own. For all others the reader is their
+    list of categories, and there are far fewer such lists than customers.
+    """
+    large = owned.groupBy("customer_id").count().where(F.col("count") > FEW_PRODUCTS)
+    own_reader = F.concat(F.lit("customer "), "customer_id").alias("reader")
+    small = materialize(
+        lookup(owned, large, "customer_id", how="left_anti")
+        .groupBy("customer_id")
+        .agg(
+            F.collect_list("product_id").alias("products"),
+            F.sort_array(F.collect_list(F.struct("category"))).alias("categories"),
+        )
+        .withColumn("reader", F.to_json("categories"))
+    )
+    tastes = small.select("reader", "categories").distinct()
+    holdings = union_all(
+        [
+            tastes.select("reader", F.inline("categories")),
+            lookup(owned, large, "customer_id").select(own_reader, "category", "product_id"),
+        ]
+    )
+    customers = union_all([small, large.select("customer_id", own_reader)])
+    unowned = F.coalesce(F.array_except("ranking", "products"), "ranking")
+    return (
+        lookup(customers, _rankings(holdings, pages, count), "reader")
+        .select("customer_id", F.posexplode(F.slice(unowned, 1, count)).alias("slot", "product_id"))
+        .withColumn("slot", F.col("slot") + 1)
+    )
+
+
+def _most_popular(owned: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+    """Each customer's best products without regard to categories, which leaves only popularity."""
+    no_category = F.lit(None).cast("string").alias("category")
+    holdings = owned.select(F.col("customer_id").alias("reader"), no_category, "product_id")
+    return _rankings(holdings, pages, count).select(
+        F.col("reader").alias("customer_id"),
+        F.explode(F.slice("ranking", 1, count)).alias("product_id"),
+    )
+
+
+def _rankings(holdings: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+    """Each reader's best products, without the holdings that name a ``product_id``."""
+    depth = F.col("num_held") + count
     visits = (
-        shelved.groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("num_owned"))
+        _on_shelves(holdings)
+        .groupBy("reader", "shelf")
+        .agg(F.count("*").alias("num_held"))
         .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / PAGE_SIZE))))
     )
-    taste = F.when(on_main_shelf, 0).otherwise(F.col("num_owned") * F.col("share"))
+    taste = F.when(F.col("shelf") == _ALL_PRODUCTS, 0).otherwise(F.col("num_held") * F.col("share"))
+    score = taste + F.col("overall_share") * PRIOR_PRODUCTS
     candidates = (
         lookup(visits, pages, "shelf", "page")
-        .select("customer_id", "shelf", "num_owned", F.inline("entries"))
+        .select("reader", "shelf", "num_held", F.inline("entries"))
         .where(F.col("place") <= depth)
-        .select(
-            "customer_id",
-            "product_id",
-            (taste + F.col("overall_share") * PRIOR_PRODUCTS).alias("score"),
-        )
+        .select("reader", "product_id", score.alias("score"))
     )
-    owned = shelved.where(on_main_shelf).drop("shelf").withColumn("owned", F.lit(True))
-    # Spark applies the rank filter in every task before it shuffles, so no customer comes whole.
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    # Spark applies the rank filter in every task before it shuffles, so no reader comes whole.
+    best_first = Window.partitionBy("reader").orderBy(F.desc("score"), "product_id")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"]
     return (
-        union_all([candidates, owned])
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
-        .select("customer_id", F.row_number().over(best_first).alias("slot"), "product_id")
-        .where(F.col("slot") <= count)
+        union_all([candidates, holdings.select("reader", "product_id").dropna()])
+        .groupBy("reader", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("held"))
+        .where(~F.col("held"))
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= count + FEW_PRODUCTS)
+        .groupBy("reader")
+        .agg(in_order.alias("ranking"))
     )

@@ -239,10 +239,14 @@ def test_suggestions_beat_the_most_popular_products(spark, large_sample_dir, tmp
     baseline_hits = sum(len(later[name].intersection(baseline(own))) for name, own in owned.items())
     assert hits >= 1.05 * baseline_hits
     report = spark.read.parquet(str(tmp_path / "quality"))
-    assert_rows(report, [("model", hits), ("baseline", baseline_hits)])
+    assert_rows(report, [(hits, baseline_hits)])
 
 
-def test_suggestions_equal_those_from_scoring_every_product(spark, messy_dir, tmp_path):
+@pytest.mark.parametrize("few_products", [3, 50])
+def test_suggestions_equal_those_from_scoring_every_product(
+    spark, messy_dir, tmp_path, monkeypatch, few_products
+):
+    monkeypatch.setattr("shopledger.learning.recommendations.FEW_PRODUCTS", few_products)
     data = Dataset(spark, messy_dir)
     found = defaultdict(list)
     suggestions = recommend_products(data.sales(), data["shop_products"], str(tmp_path))
