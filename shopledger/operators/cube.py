@@ -45,18 +45,18 @@ def kpi_cube(shop: Shop) -> DataFrame:
 def _distinct_ids(facts: DataFrame, id_column: str, measure: str) -> DataFrame:
     """Rows whose ``measure`` adds up to the number of distinct ids in each cell of the cube.
 
-    Ids that occur in the same set of finest cells occur in the same totals too, so one of them
-    stands for all. The size of the cube bounds such a set, however many sales an id has.
+    Ids that occur in the same set of finest cells occur in the same totals too, so they are
+    counted together. The size of the cube bounds such a set, however many sales an id has.
     """
     alike = (
         facts.where(F.isnotnull(id_column))
         .groupBy(id_column)
         .agg(F.sort_array(F.collect_set(F.struct(*DIMENSIONS))).alias("cells"))
         .groupBy("cells")
-        .agg(F.min(id_column).alias("stand_in"), F.count("*").alias(measure))
-        .select("stand_in", measure, F.inline("cells"))
+        .agg(F.sha2(F.to_json("cells"), 256).alias("cell_set"), F.count("*").alias(measure))
+        .select("cell_set", measure, F.inline("cells"))
     )
-    return _in_every_subset(alike).distinct().drop("stand_in")
+    return _in_every_subset(alike).distinct().drop("cell_set")
 
 
 def _in_every_subset(rows: DataFrame) -> DataFrame:

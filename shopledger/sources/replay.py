@@ -42,14 +42,15 @@ class RestoredInbox:
     """Archived inbox lines, written out as CSV files below ``folder``.
 
     A long file comes back as several parts that each repeat its header, so that no task writes it
-    whole. Paths hold a digest of the archived name, which need not be a valid path itself.
+    whole. An archived name need not be a valid path, so paths hold a safe form of it and a digest.
     """
 
     def __init__(self, lines: DataFrame):
         self.folder = f"{scratch_folder(lines.sparkSession)}/inbox"
+        safe_name = F.regexp_replace(F.right("file_name", F.lit(100)), "[^A-Za-z0-9.]", "_")
         self._files = materialize(
             lines.groupBy("file_name").agg(
-                F.sha2("file_name", 256).alias("digest"),
+                F.concat_ws("-", safe_name, F.sha2("file_name", 256)).alias("file"),
                 F.min("line_no").alias("header_line"),
                 F.ceil(F.count("*") / LINES_PER_PART).alias("parts"),
             )
@@ -60,10 +61,10 @@ class RestoredInbox:
         (
             lookup(lines, self._files, "file_name")
             .withColumn("part", F.explode(F.when(is_header, every_part).otherwise(one_part)))
-            .repartition("digest", "part")
-            .sortWithinPartitions("digest", "part", "line_no")
-            .select("digest", "part", "line_text")
-            .write.partitionBy("digest", "part")
+            .repartition("file", "part")
+            .sortWithinPartitions("file", "part", "line_no")
+            .select("file", "part", "line_text")
+            .write.partitionBy("file", "part")
             .text(self.folder, lineSep="\r\n")
         )
 
@@ -74,8 +75,8 @@ class RestoredInbox:
 
     def with_archived_names(self, rows: DataFrame) -> DataFrame:
         """Replace the restored paths in ``file_name`` by the names that the archive has."""
-        digest = F.regexp_extract("file_name", "/digest=([0-9a-f]+)/part=[^/]+/[^/]+$", 1)
-        named = lookup(rows.withColumn("digest", digest).drop("file_name"), self._files, "digest")
+        file = F.regexp_extract("file_name", "/file=([^/]+)/part=[^/]+/[^/]+$", 1)
+        named = lookup(rows.withColumn("file", file).drop("file_name"), self._files, "file")
         return named.select(*rows.columns)
 
 
