@@ -31,7 +31,8 @@ def build_clean_layer(
     replaced. ``file_names`` and ``multi_line`` are as in ``csv_tables``.
     """
     paths = csv_tables.export_paths(input_dir, file_names)
-    if Location(spark, input_dir).uri() == Location(spark, output_dir).uri():
+    outputs = {Location(spark, csv_tables.csv_path(output_dir, name)).uri() for name in SHOP_TABLES}
+    if any(Location(spark, path).uri() in outputs for path in paths.values()):
         raise csv_tables.InputError("The clean tables would replace the raw ones; use two folders.")
     export = csv_tables.read_export(spark, paths, multi_line)
     written = csv_tables.write_csv_tables(cleaning.clean_export(export)._asdict(), output_dir)

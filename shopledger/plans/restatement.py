@@ -30,6 +30,8 @@ class RestatedKpis:
     Two tables advance in step. ``statuses`` holds each order's winning message and the status that
     it displaced; ``figures`` then moves by the orders that entered or left the scope. If a run
     stops between the two, the next one makes up the missing step first.
+
+    A folder belongs to one scope and one state of the loaded tables. After a load, take a new one.
     """
 
     def __init__(self, sales: Sales, folder: str):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.model import DEFAULT_SCOPE, PRODUCT_MEASURES, SHOP_TABLES, RawExport, Scope, Shop
 from shopledger.operators.sales import Sales
+from shopledger.sources.folders import arriving_files
 from shopledger.sources.parquet import write_tables
 
 
@@ -62,8 +63,8 @@ class Dataset:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The files that are in a table's folder or land there later, as a stream."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path(name))
+        reader = arriving_files(self.spark, files_per_batch)
+        return reader.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def shop(self) -> Shop:
         return Shop(*(self[f"shop_{name}"] for name in Shop._fields))

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of the files that land in a folder. Spark's default would skip those a week old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 class Location:
@@ -41,13 +49,17 @@ class Location:
         finally:
             stream.close()
 
+
+class OwnFolder(Location):
+    """A new folder that this run makes under a unique name. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._file_system.mkdirs(self._path)
+
     def remove(self) -> None:
-        """Delete a folder. Only for one that the caller itself made in this run."""
         self._file_system.delete(self._path, True)
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder here that is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._file_system.mkdirs(self._path)
+    def remove_when_application_ends(self) -> None:
         self._file_system.deleteOnExit(self._path)

@@ -16,6 +16,7 @@ from shopledger.functions.csv_lines import header_names, split_fields, unquote
 from shopledger.functions.raw_text import raw_field
 from shopledger.model import REQUIRED_COLUMNS
 from shopledger.operators.joins import lookup
+from shopledger.sources.folders import arriving_files
 from shopledger.sources.scratch import materialize
 
 MAX_FILES_PER_BATCH = 10_000
@@ -34,8 +35,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """The lines of the files that land below a folder. Apply ``numbered`` to each batch."""
-    batch_size = min(files_per_batch, MAX_FILES_PER_BATCH)
-    return _scan(spark.readStream.option("maxFilesPerTrigger", batch_size), folder)
+    return _scan(arriving_files(spark, min(files_per_batch, MAX_FILES_PER_BATCH)), folder)
 
 
 def numbered(scanned: DataFrame) -> DataFrame:
@@ -51,6 +51,7 @@ def file_layouts(lines: DataFrame, required: Sequence[str] | Column) -> DataFram
     """
     wanted = required if isinstance(required, Column) else F.lit(list(required))
     names = F.col("names")
+    absent = F.array_join(F.array_except(wanted, names), ",")
     return (
         lines.groupBy("file_name")
         .agg(
@@ -62,9 +63,7 @@ def file_layouts(lines: DataFrame, required: Sequence[str] | Column) -> DataFram
             "header_line",
             F.size(names).alias("width"),
             F.transform(wanted, lambda name: F.array_position(names, name)).alias("positions"),
-            F.nullif(F.array_join(F.array_except(wanted, names), ","), F.lit("")).alias(
-                "missing_columns"
-            ),
+            F.nullif(absent, F.lit("")).alias("missing_columns"),
         )
     )
 

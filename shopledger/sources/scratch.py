@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.sources.folders import Location
+from shopledger.sources.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that is removed when the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/shopledger-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    folder = OwnFolder(spark, _shared_folder(spark), "shopledger")
+    folder.remove_when_application_ends()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

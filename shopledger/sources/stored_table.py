@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopledger.operators.joins import likely_matches, lookup, union_all
-from shopledger.sources.folders import Location
+from shopledger.sources.folders import Location, OwnFolder
 from shopledger.sources.literals import literal_rows
 
 # After this many upserts a table is compacted, which bounds the work of reading it.
@@ -41,7 +40,7 @@ class StoredTable:
         self.folder = folder
         self.schema = schema
         self.key = key
-        self._own_folders: set[str] = set()
+        self._own_folders: set[OwnFolder] = set()
 
     def version(self) -> int:
         """How many times the table has been replaced or upserted; 0 if it does not exist."""
@@ -108,17 +107,19 @@ class StoredTable:
         )
 
     def _snapshot(self, rows: DataFrame, version: int) -> None:
-        superseded = self._own_folders - {commit.path for commit in self._live_commits()}
+        live = {commit.path for commit in self._live_commits()}
+        superseded = {folder for folder in self._own_folders if folder.path not in live}
         self._commit(rows, version, _SNAPSHOT)
-        for path in superseded:
-            Location(self.spark, path).remove()
+        for folder in superseded:
+            folder.remove()
         self._own_folders -= superseded
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        path = f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(path)
-        self._own_folders.add(path)
-        Location(self.spark, f"{path}/{_MARKER}").write_text("")
+        """Write the table's columns of ``rows``; one that they lack is null."""
+        folder = OwnFolder(self.spark, self.folder, f"{version:010d}-{kind}")
+        self._own_folders.add(folder)
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(folder.path, mode="append")
+        Location(self.spark, f"{folder.path}/{_MARKER}").write_text("")
 
     def _live_commits(self) -> list[_Commit]:
         """The newest snapshot and what follows it. A version's snapshot sorts after its changes."""

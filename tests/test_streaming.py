@@ -1,5 +1,6 @@
 """The streaming jobs stay exact after each batch, in any arrival order, and across a stop."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -51,7 +52,8 @@ class Landing:
         rows, folder = pq.read_table(self.source.path(name)), Path(self.data.path(name))
         folder.mkdir(parents=True, exist_ok=True)
         for part in parts:
-            pq.write_table(rows[part :: self.parts], folder / f"{part}.parquet")
+            pq.write_table(rows[part :: self.parts], folder / "_incomplete")
+            (folder / "_incomplete").rename(folder / f"{part}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -98,7 +100,7 @@ def test_a_stop_between_the_writes_of_one_batch(spark, messy_dir, tmp_path, monk
     assert_rows(result, sql_rows(f"stream_{name.replace('-', '_')}", landing.data.folder))
 
 
-def test_item_files_are_loaded_once(spark, tmp_path, stop_before_saving_progress):
+def test_item_files_of_any_age_are_loaded_once(spark, tmp_path, stop_before_saving_progress):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = ItemFiles(spark, str(tmp_path / "job"))
@@ -111,6 +113,7 @@ def test_item_files_are_loaded_once(spark, tmp_path, stop_before_saving_progress
     run()
     (inbox / "b.csv").write_text('price,product_id,order_item_id,order_id\n3,p,x,o2\nfree\n"4,p\n')
     (inbox / "c.csv").write_text("order_id,price\no3,5\n")
+    os.utime(inbox / "c.csv", (1e9, 1e9))
     stop_before_saving_progress(run)
 
     assert_rows(run().select("num_records", "num_loaded"), [(2, 1), (3, 1), (1, 0)])
@@ -167,3 +170,18 @@ def test_unusable_messages_are_set_aside_and_settings_restored(spark, messy_dir,
     unusable = rows_of(landing.source["order_changes"].where(~is_usable()))
     assert_rows(spark.read.parquet(str(tmp_path / "ignored")), unusable)
     assert spark.conf.getAll == settings_before
+    assert any(tmp_path.glob("progress/orders/state/**/*.changelog"))
+
+
+def test_a_job_with_an_interval_keeps_running(spark, messy_dir, tmp_path):
+    landing = Landing(spark, messy_dir, tmp_path / "landing", parts=2)
+    landing.receive("order_changes", 0)
+    job = OverdueOrders(spark, str(tmp_path / "job"), interval="1 second")
+    [query] = job.start(landing.data.stream("order_changes", 1))
+    try:
+        query.processAllAvailable()
+        landing.receive("order_changes", 1)
+        query.processAllAvailable()
+        assert_rows(job.read(), sql_rows("stream_overdue_orders", messy_dir))
+    finally:
+        query.stop()
