@@ -67,6 +67,10 @@ class Shop(NamedTuple):
     products: DataFrame
 
 
+# The column that is meant to identify a row of each table. Item rows have no reliable one.
+SHOP_KEYS = {"customers": "customer_id", "orders": "order_id", "products": "product_id"}
+
+
 class RawExport(NamedTuple):
     """The five files of an export, every field as text.
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.model import Shop
+from shopledger.model import SHOP_KEYS, Shop
 from shopledger.operators.joins import lookup, union_all, unmatched
 from shopledger.operators.ranking import exact_quantiles
 
@@ -98,6 +98,17 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def conflicting_duplicates(shop: Shop) -> DataFrame:
+    """The repeated ids whose rows disagree, with the columns in which they do. Null is a value.
+
+    Other repeated ids are plain copies and can be dropped; these need someone to choose a row.
+    """
+    return union_all(
+        _conflicts(getattr(shop, name), key).select(F.lit(name).alias("table_name"), "*")
+        for name, key in SHOP_KEYS.items()
+    )
+
+
 def duplicate_order_items(order_items: DataFrame) -> DataFrame:
     """Order positions on more than one row. ``num_versions`` is 1 where the rows are copies."""
     return (
@@ -126,3 +137,17 @@ def price_outliers(order_items: DataFrame, factor: int = 10, min_rows: int = 5)
     return lookup(priced, medians, "product_id").where(
         (price > median * factor) | (price * factor < median)
     )
+
+
+def _conflicts(table: DataFrame, key: str) -> DataFrame:
+    disputed = [
+        F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
+        for name in table.columns
+        if name != key
+    ]
+    return (
+        table.where(F.isnotnull(key))
+        .groupBy(F.col(key).alias("id"))
+        .agg(F.count("*").alias("num_rows"), F.concat_ws(",", *disputed).alias("disputed_columns"))
+        .where(F.col("disputed_columns") != "")
+    )

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.model import RawExport, Shop
 from shopledger.operators import cleaning
-from shopledger.operators.joins import lookup
+from shopledger.operators.joins import lookup, union_all
 
 
 def customer_changes(customers: DataFrame, raw_customers: DataFrame) -> DataFrame:
@@ -61,6 +62,21 @@ def product_changes(
     return _with_upsert_action(translated, products, "product_id", ["category"])
 
 
+def load_preview(shop: Shop, export: RawExport) -> DataFrame:
+    """How many of the export's rows would have each action, per table, if it were loaded."""
+    changes = Shop(
+        customer_changes(shop.customers, export.customers),
+        order_changes(shop.orders, export.orders, export.customers),
+        order_item_changes(shop.order_items, export.order_items),
+        product_changes(shop.products, export.products, export.category_translation),
+    )
+    actions = union_all(
+        rows.select(F.lit(name).alias("table_name"), "action")
+        for name, rows in changes._asdict().items()
+    )
+    return actions.groupBy("table_name", "action").agg(F.count("*").alias("num_rows"))
+
+
 def _last_per_key(rows: DataFrame, key: str, values: list[str]) -> DataFrame:
     return (
         rows.where(F.isnotnull(key))

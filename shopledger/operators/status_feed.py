@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.operators.ranking import SLICE, in_slices
+from shopledger.operators.ranking import SLICE, in_slices, quantile
 
 
 def is_usable() -> Column:
@@ -64,6 +66,34 @@ def status_history(messages: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(history: DataFrame) -> DataFrame:
+    """From a ``status_history``: how often one status follows another, and after how many hours.
+
+    Hours are whole hours waited. Their exact quantiles come from a histogram with one row per
+    number of hours, which the calendar bounds.
+    """
+    following = history.select(
+        "order_id", (history.version - 1).alias("version"), history.order_status.alias("to_status")
+    )
+    step = ["from_status", "to_status"]
+    hours = F.expr("(valid_to - valid_from) div INTERVAL 1 HOUR")
+    same_step = Window.partitionBy(*step)
+    return (
+        history.withColumnRenamed("order_status", "from_status")
+        .join(following, ["order_id", "version"])
+        .groupBy(*step, hours.alias("hours"))
+        .agg(F.count("*").alias("changes"))
+        .withColumn("no_slower", F.sum("changes").over(same_step.orderBy("hours")))
+        .withColumn("in_step", F.sum("changes").over(same_step))
+        .groupBy(*step)
+        .agg(
+            F.sum("changes").alias("num_changes"),
+            quantile("hours", "no_slower", "in_step", Fraction(1, 2)).alias("median_hours"),
+            quantile("hours", "no_slower", "in_step", Fraction(9, 10)).alias("p90_hours"),
+        )
+    )
+
+
 def _seams(runs: DataFrame) -> DataFrame:
     """What a slice must know about an order that crosses a cut: at most two rows per slice.
 

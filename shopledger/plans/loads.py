@@ -7,17 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.model import SHOP_TABLES, RawExport, Shop
+from shopledger.model import SHOP_KEYS, SHOP_TABLES, RawExport, Shop
 from shopledger.operators import merges
 from shopledger.sources.stored_table import VERSION, StoredTable
 
 # The column by which an export's rows replace loaded ones.
-MERGE_KEYS = {
-    "customers": "customer_id",
-    "orders": "order_id",
-    "order_items": "order_id",
-    "products": "product_id",
-}
+MERGE_KEYS = {**SHOP_KEYS, "order_items": "order_id"}
 KEPT = "kept"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators.status_feed import status_history
+from shopledger.operators import merges, status_feed
 from shopledger.plans.loads import ShopStore
 from shopledger.plans.restatement import RestatedKpis
 from shopledger.queries.shapes import with_doubles
@@ -13,6 +13,12 @@ from shopledger.sources.parquet import write_table
 from shopledger.sources.scratch import scratch_folder
 
 
+def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows loading the export would insert, update or replace, without writing."""
+    data = Dataset(spark, data_dir)
+    return merges.load_preview(data.shop(), data.export())
+
+
 def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with the export's new ones added; known ones keep their location."""
     data = Dataset(spark, data_dir)
@@ -43,10 +49,15 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each order had each status."""
-    history = status_history(Dataset(spark, data_dir)["order_changes"])
+    history = status_feed.status_history(Dataset(spark, data_dir)["order_changes"])
     return write_table(history, scratch_folder(spark), "order_status_history")
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often orders go from one status to another, and how many hours that takes."""
+    return status_feed.status_transitions(order_status_history(spark, data_dir))
+
+
 def restate_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly orders and revenue of 2017, before and after late deliveries and cancellations."""
     data = Dataset(spark, data_dir)

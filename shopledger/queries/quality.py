@@ -30,6 +30,11 @@ def duplicate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.duplicate_order_items(Dataset(spark, data_dir)["shop_order_items"])
 
 
+def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated customer, order and product ids whose rows disagree, and on which columns."""
+    return checks.conflicting_duplicates(Dataset(spark, data_dir).shop())
+
+
 def null_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that lack an id, a customer or a date."""
     return checks.null_orders(Dataset(spark, data_dir)["shop_orders"])
