@@ -11,14 +11,15 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def for_each_together(
-    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
-) -> dict[str, Result]:
-    """Run ``action(name)`` for all names at once. A failure is raised after the others end."""
+    spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
+) -> dict[Item, Result]:
+    """Run ``action(item)`` for all items at once. A failure is raised after the others end."""
     inherit_job_settings = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = {name: pool.submit(inherit_job_settings(action), name) for name in names}
-    return {name: future.result() for name, future in running.items()}
+        running = {item: pool.submit(inherit_job_settings(action), item) for item in items}
+    return {item: future.result() for item, future in running.items()}

@@ -50,3 +50,10 @@ class BatchLog:
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         return rows.drop("batch_id")
+
+
+def write_batches(batches: Mapping[BatchLog, DataFrame], batch_id: int) -> list[DataFrame]:
+    """``BatchLog.write`` for several logs at once."""
+    spark = next(iter(batches)).spark
+    stored = for_each_together(spark, batches, lambda log: log.write(batches[log], batch_id))
+    return list(stored.values())

@@ -13,7 +13,7 @@ from shopledger.model import REQUIRED_COLUMNS, SHOP_TABLES
 from shopledger.operators import cleaning
 from shopledger.operators.joins import likely_matches
 from shopledger.sources import inbox
-from shopledger.sources.parquet import BatchLog
+from shopledger.sources.parquet import BatchLog, write_batches
 from shopledger.sources.scratch import cached
 from shopledger.streaming.job import StreamJob
 
@@ -94,9 +94,8 @@ class ItemFiles(StreamJob):
             F.count_if(reason.isNull()).alias("num_loaded"),
             sum_or_zero(F.when(reason.isNull(), F.col("price"))).alias("loaded_value"),
         )
+        loaded = items.where(reason.isNull()).drop("line_text", "fault", "reason")
+        rejected = items.where(reason.isNotNull()).select("file_name", "line_text", "reason")
         with cached(items):
-            loaded = items.where(reason.isNull()).drop("line_text", "fault", "reason")
-            rejected = items.where(reason.isNotNull()).select("file_name", "line_text", "reason")
             self.order_items.write(loaded, batch_id)
-            self.rejected.write(rejected, batch_id)
-            self.files.write(outcomes, batch_id)
+            write_batches({self.rejected: rejected, self.files: outcomes}, batch_id)

@@ -17,7 +17,7 @@ from shopledger.functions.periods import month_label, month_number
 from shopledger.operators.customers import customer_activity, distinct_orders
 from shopledger.operators.joins import likely_matches, lookup, union_all
 from shopledger.operators.sales import item_totals, purchases
-from shopledger.sources.parquet import BatchLog
+from shopledger.sources.parquet import BatchLog, write_batches
 from shopledger.sources.stored_table import StoredTable
 from shopledger.streaming.job import StreamJob, has_batch
 
@@ -57,8 +57,13 @@ class MonthlyRevenue(StreamJob):
             return
         is_order = F.isnotnull("month")
         order_rows = arrivals.where(is_order).groupBy("order_id", "month")
-        new_orders = self.orders.write(order_rows.agg(F.count("*").alias("order_rows")), batch_id)
-        new_items = self.items.write(item_totals(arrivals.where(~is_order)), batch_id)
+        new_orders, new_items = write_batches(
+            {
+                self.orders: order_rows.agg(F.count("*").alias("order_rows")),
+                self.items: item_totals(arrivals.where(~is_order)),
+            },
+            batch_id,
+        )
 
         # A sale counts in the batch that brings the later of its two rows.
         their_items = likely_matches(self.items.read(), new_orders, "order_id")
