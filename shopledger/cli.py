@@ -119,10 +119,11 @@ def load(spark: SparkSession, args: Namespace) -> Results:
     store = ShopStore(spark, args.output)
     if args.start_from:
         store.start_from(**Dataset(spark, args.start_from).shop()._asdict())
-    loaded = store.load_export(export)
+    store.load_export(export)
     if args.publish:
         Dataset(spark, args.publish).write_shop(store.shop())
-    return {name: rows.groupBy("action").count() for name, rows in loaded._asdict().items()}
+    changes = {name: table.last_written() for name, table in store.tables.items()}
+    return {name: rows.groupBy("action").count() for name, rows in changes.items()}
 
 
 def restate(spark: SparkSession, args: Namespace) -> Results:

@@ -56,7 +56,10 @@ def category_revenue(sales: Sales, products: DataFrame) -> DataFrame:
 
 
 def non_delivered_by_status(sales: Sales) -> DataFrame:
-    """The year's orders with items that the scope's status leaves out, and their value."""
+    """The year's orders with items that the scope's status leaves out, and their value.
+
+    ``pct_orders`` is a status's share of these orders. Its window holds one row per status.
+    """
     per_status = (
         sales.priced_orders_of_any_status.where(~sales.scope.has_status())
         .groupBy("order_status")

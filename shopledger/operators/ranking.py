@@ -26,6 +26,11 @@ def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Partition ``in_slices`` for a window. Hashing would give some tasks several slices."""
+    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), SLICE)
+
+
 def running_totals(
     rows: DataFrame, amounts: Sequence[str], order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -56,7 +61,8 @@ def running_totals(
         totals[f"running_{name}"] = F.sum(name).over(so_far) + F.zeroifnull(f"_earlier_{name}")
         totals[f"total_{name}"] = F.sum(name).over(whole) + F.zeroifnull(f"_elsewhere_{name}")
     return (
-        sliced.join(F.broadcast(crossings), [SLICE, *by], "left")
+        one_slice_per_task(sliced)
+        .join(F.broadcast(crossings), [SLICE, *by], "left")
         .withColumns(totals)
         .select(*rows.columns, *totals)
     )

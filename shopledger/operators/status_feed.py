@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.operators.ranking import SLICE, in_slices, quantile
+from shopledger.operators.ranking import SLICE, in_slices, one_slice_per_task, quantile
 
 
 def is_usable() -> Column:
@@ -44,7 +44,7 @@ def status_history(messages: DataFrame) -> DataFrame:
     )
     in_time = Window.partitionBy(SLICE, "order_id").orderBy("valid_from")
     runs = (
-        in_slices(steps, "order_id", "valid_from")
+        one_slice_per_task(in_slices(steps, "order_id", "valid_from"))
         .withColumn("status_before", F.lag("order_status").over(in_time))
         .where(~F.col("order_status").eqNullSafe(F.col("status_before")))
         .withColumn("run", F.row_number().over(in_time))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shopledger.functions.amounts import sum_or_zero
 from shopledger.functions.csv_lines import header_names, split_fields, unquote
 from shopledger.functions.raw_text import raw_field
 from shopledger.model import REQUIRED_COLUMNS
@@ -101,24 +102,23 @@ def audit_files(
         applies = F.col("file_name").startswith(prefix)
         required = F.when(applies, F.lit(list(columns))).otherwise(required)
 
-    shapes = lines.select(
+    shapes = lines.groupBy(
         "file_name",
-        "line_no",
         (F.col("line_text") == "").alias("is_empty"),
         F.array_size(split_fields(F.col("line_text"))).alias("num_fields"),
-    )
-    after_header = F.col("line_no") != F.col("header_line")
-    is_record = after_header & ~F.col("is_empty")
-    num_fields = F.col("num_fields")
+    ).agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
+    is_record, num_fields = ~F.col("is_empty"), F.col("num_fields")
+    kinds = {
+        "num_records": is_record,
+        "num_empty": ~is_record,
+        "num_short": is_record & (num_fields < F.col("width")),
+        "num_malformed": is_record & _is_malformed(num_fields),
+    }
+    without_header = F.col("lines") - (F.col("first_line") == F.col("header_line")).cast("int")
     return (
-        lookup(shapes, file_layouts(lines, required), "file_name")
+        shapes.join(file_layouts(lines, required), "file_name")
         .groupBy("file_name", F.isnull("missing_columns").alias("accepted"), "missing_columns")
-        .agg(
-            F.count_if(is_record).alias("num_records"),
-            F.count_if(after_header & F.col("is_empty")).alias("num_empty"),
-            F.count_if(is_record & (num_fields < F.col("width"))).alias("num_short"),
-            F.count_if(is_record & _is_malformed(num_fields)).alias("num_malformed"),
-        )
+        .agg(*[sum_or_zero(F.when(kinds[name], without_header)).alias(name) for name in kinds])
     )
 
 

@@ -82,10 +82,12 @@ class ItemFiles(StreamJob):
         # A batch has whole files, at most inbox.MAX_FILES_PER_BATCH, and a layout is a few numbers.
         layouts = F.broadcast(inbox.file_layouts(lines, required))
         records = inbox.parse_records(lines, layouts, required)
-        items = cleaning.parse_order_items(records, "file_name", "line_text", "fault").withColumn(
-            "reason", F.coalesce("fault", cleaning.price_fault(F.col("price")))
-        )
         reason = F.col("reason")
+        items = (
+            cleaning.parse_order_items(records, "file_name", "line_text", "fault")
+            .withColumn("reason", F.coalesce("fault", cleaning.price_fault(F.col("price"))))
+            .withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text")))
+        )
         outcomes = items.groupBy("file_name").agg(
             F.count("*").alias("num_records"),
             F.count("fault").alias("num_unreadable"),
