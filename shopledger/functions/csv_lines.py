@@ -13,8 +13,11 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A field is enclosed in quotes, with inner quotes doubled, or has neither quotes nor commas.
 # The quantifiers are possessive so that long fields need no backtracking and no stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPENED}"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# To a lenient reader, only a quote at the very start of a field opens it.
+_UNFINISHED_LINE = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
 
 def split_fields(line: Column) -> Column:
@@ -24,6 +27,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line's last field goes on in the next line."""
+    return line.contains('"') & line.rlike(_UNFINISHED_LINE)
+
+
 def unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -61,7 +61,7 @@ def forecast_daily_orders(
         .select(
             "customer_state",
             F.date_add(F.lit(start), "days_ahead").alias("order_day"),
-            (F.col("share") * F.col("all_states")).alias("forecast_orders"),
+            F.round(F.col("share") * F.col("all_states"), 6).alias("forecast_orders"),
         )
     )
     forecast = write_table(forecast, output_dir, "forecast")

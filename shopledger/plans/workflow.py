@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-import threading
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
@@ -36,7 +36,7 @@ def raw_to_reports(
     and scope, the run skips the stages that had finished. On any others it starts over.
     """
     inputs = csv_tables.export_paths(input_dir, file_names).values()
-    progress = _Progress(spark, output_dir, f"{_fingerprint(spark, inputs)} {scope!r}")
+    progress = _Progress(spark, output_dir, _run_id(spark, inputs, scope))
 
     progress.run(
         clean=lambda folder: clean_layer.build_clean_layer(
@@ -66,17 +66,20 @@ def raw_to_reports(
 
 
 class _Progress:
-    """The finished stages of a run, kept in a file whose first line identifies the run."""
+    """The finished stages of a run, as empty marker files in ``_progress/<number>-<run id>``.
+
+    Only the latest run can be resumed, since it has replaced the output of those before it.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, run_id: str):
         self._spark = spark
         self._output_dir = output_dir
-        self._file = Location(spark, f"{output_dir}/_progress")
-        self._lock = threading.Lock()
-        lines = self._file.read_text().splitlines() if self._file.exists() else []
-        self._lines = lines if lines[:1] == [run_id] else []
-        if not self._lines:
-            self._record(run_id)
+        runs = Location(spark, f"{output_dir}/_progress").child_names()
+        if not runs or not runs[-1].endswith(run_id):
+            number = int(runs[-1].partition("-")[0]) + 1 if runs else 1
+            runs.append(f"{number:06d}-{run_id}")
+        self._markers = f"{output_dir}/_progress/{runs[-1]}"
+        self._marker("started").touch()
 
     def folder(self, stage: str) -> str:
         return f"{self._output_dir}/{stage}"
@@ -86,20 +89,19 @@ class _Progress:
 
         def run_stage(stage: str) -> None:
             stages[stage](self.folder(stage))
-            self._record(stage)
+            self._marker(stage).touch()
             log.info("Finished the stage %s.", stage)
 
-        pending = [stage for stage in stages if stage not in self._lines]
+        pending = [stage for stage in stages if not self._marker(stage).exists()]
         for_each_together(self._spark, pending, run_stage)
 
-    def _record(self, line: str) -> None:
-        with self._lock:
-            self._lines.append(line)
-            self._file.write_text("\n".join(self._lines) + "\n")
+    def _marker(self, name: str) -> Location:
+        return Location(self._spark, f"{self._markers}/{name}")
 
 
-def _fingerprint(spark: SparkSession, paths: Iterable[str]) -> int | None:
-    """A number that changes with the names, sizes or times of the files. No content is read."""
+def _run_id(spark: SparkSession, paths: Iterable[str], scope: Scope) -> str:
+    """A digest of the scope and of the files' names, sizes and times. No content is read."""
     paths = [csv_tables.existing(spark, path) for path in paths]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return hashlib.sha256(f"{listing} {scope!r}".encode()).hexdigest()

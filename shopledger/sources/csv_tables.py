@@ -5,15 +5,19 @@ A table is one file, or a folder of files that all have the same header.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.concurrency import for_each_together
+from shopledger.functions.csv_lines import ends_inside_quotes
 from shopledger.model import REQUIRED_COLUMNS, SHOP_TABLES, RawExport, Shop
 from shopledger.sources.folders import Location
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -65,7 +69,7 @@ def read_csv(
     """
     path = existing(spark, path)
     if multi_line is None:
-        multi_line = _has_open_quote(spark, path)
+        multi_line = _has_line_breaks_in_fields(spark, path)
     reader = spark.read.options(**_READ_OPTIONS, multiLine=multi_line)
     return reader.csv(path, schema=schema, mode="FAILFAST" if schema else "PERMISSIVE")
 
@@ -113,8 +117,8 @@ def read_shop_csv(spark: SparkSession, folder: str, multi_line: bool | None = No
     return Shop(**for_each_together(spark, Shop._fields, read))
 
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside a quoted field, which shows as an odd number of quotes."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    found = not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
+    if found:
+        log.warning("%s has line breaks inside fields, so each file is read by one task.", path)
+    return found

@@ -35,19 +35,9 @@ class Location:
         children = self._file_system.listStatus(self._path)
         return sorted(child.getPath().getName() for child in children)
 
-    def read_text(self) -> str:
-        stream = self._file_system.open(self._path)
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def write_text(self, text: str) -> None:
-        stream = self._file_system.create(self._path)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def touch(self) -> None:
+        """Make an empty file here, with the folders above it, unless it exists."""
+        self._file_system.createNewFile(self._path)
 
 
 class OwnFolder(Location):

@@ -119,7 +119,7 @@ class StoredTable:
         folder = OwnFolder(self.spark, self.folder, f"{version:010d}-{kind}")
         self._own_folders.add(folder)
         rows.to(StructType.fromDDL(self.schema)).write.parquet(folder.path, mode="append")
-        Location(self.spark, f"{folder.path}/{_MARKER}").write_text("")
+        Location(self.spark, f"{folder.path}/{_MARKER}").touch()
 
     def _live_commits(self) -> list[_Commit]:
         """The newest snapshot and what follows it. A version's snapshot sorts after its changes."""

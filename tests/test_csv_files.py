@@ -60,6 +60,22 @@ def test_one_large_file_is_split_and_its_first_record_still_wins(spark, tmp_path
         assert_rows(clean_customers(raw), [(f"u{n}", f"city {n}", "SP") for n in range(700)])
 
 
+@pytest.mark.parametrize(
+    ("record", "fields", "whole_files"),
+    [
+        ('5" pipe,"x,""y"""', ('5" pipe', 'x,"y"'), False),
+        ('5" pipe,"x\ny"', ('5" pipe', "x\ny"), True),
+        ('"a,""\n",b', ('a,"\n', "b"), True),
+    ],
+)
+def test_only_a_line_break_in_a_field_keeps_a_file_from_being_split(
+    spark, tmp_path, caplog, record, fields, whole_files
+):
+    (tmp_path / "t.csv").write_text(f"a,b\n{record}\n")
+    assert_rows(csv_tables.read_csv(spark, str(tmp_path / "t.csv")), [fields])
+    assert ("read by one task" in caplog.text) == whole_files
+
+
 @pytest.mark.parametrize(
     "text",
     [

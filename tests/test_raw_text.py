@@ -4,7 +4,9 @@ import random
 import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from io import StringIO
 
+import pandas as pd
 import pytest
 
 from shopledger.functions import raw_text
@@ -30,6 +32,11 @@ def test_only_exact_markers_are_missing(read):
     assert read(raw_text.raw_field, expected) == expected
 
 
+def test_the_markers_are_those_that_pandas_reads_as_missing():
+    text = "".join(f"{marker},x\n" for marker in set(raw_text.MISSING_MARKERS))
+    assert pd.read_csv(StringIO(text), header=None)[0].isna().tolist() == 19 * [True]
+
+
 def test_stripping_removes_unicode_padding_at_the_ends_only(read):
     expected = {
         f"\t{NO_BREAK}são  paulo\N{IDEOGRAPHIC SPACE}\x1f\r\n": "são  paulo",

@@ -42,7 +42,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(open_table, rows):
 def test_a_write_that_stops_leaves_the_old_table(open_table, rows, monkeypatch, write):
     open_table().replace(rows(("a", 1)))
     with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
-        broken.setattr(Location, "write_text", Mock(side_effect=OSError("stopped")))
+        broken.setattr(Location, "touch", Mock(side_effect=OSError("stopped")))
         write(open_table(), rows(("a", 2), ("b", 2)))
     assert_rows(open_table().read(), [("a", 1)])
     write(open_table(), rows(("a", 3)))
