@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.operators.joins import lookup
-from shopledger.sources.scratch import materialize
+from shopledger.sources.scratch import Workspace
 
 
 def least_connected(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each ``node`` that is linked to another, with ``root``, the least node it can reach."""
-    edges = materialize(
+    passes = Workspace()
+    edges = passes.keep(
         links.where(F.col(one_end) != F.col(other_end))
         .select(
             F.greatest(one_end, other_end).alias("node"),
@@ -25,7 +26,7 @@ def least_connected(links: DataFrame, one_end: str, other_end: str) -> DataFrame
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.keep_only(_small_star(_large_star(edges)))
     roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "root")
 

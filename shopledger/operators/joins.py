@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # The bit set of ``likely_matches`` has at most this many 64-bit words.
 KEY_FILTER_WORDS = 1 << 20
@@ -17,13 +18,17 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. A plain join to an aggregate
-    reuses the aggregate's partitioning and so rules the split out. Comparing the keys as bytes
+    reuses the aggregate's partitioning and so rules the split out. Comparing recoded keys
     gives the join shuffles of its own. A side that Spark finds small is still broadcast.
 
     Null keys match nothing. The result has the columns of ``rows``, then the others of ``table``.
     """
     renamed = {key: f"_table_{key}" for key in keys}
-    same_keys = [_as_bytes(key) == _as_bytes(other) for key, other in renamed.items()]
+    same_keys = []
+    for key, other in renamed.items():
+        whole = all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, table))
+        recode = F.bitwise_not if whole else _as_bytes
+        same_keys.append(recode(key) == recode(other))
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
@@ -43,11 +48,12 @@ def likely_matches(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     Use it before joining a long history to a much smaller batch. The batch's keys are hashed into
     a bit set of bounded size, which is broadcast, so the history is scanned but not shuffled.
     """
-    word = F.pmod(F.xxhash64(key), F.lit(KEY_FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(key), F.lit(64)))
-    bit_set = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return history.join(F.broadcast(bit_set), may_match, "left_semi")
+    return _join_bit_set(history, batch, key, "left_semi")
+
+
+def certain_misses(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``history`` that ``likely_matches`` leaves out."""
+    return _join_bit_set(history, batch, key, "left_anti")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -55,5 +61,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def _join_bit_set(history: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
+    word = F.pmod(F.xxhash64(key), F.lit(KEY_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(key), F.lit(64)))
+    bit_set = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return history.join(F.broadcast(bit_set), may_match, how)
+
+
 def _as_bytes(key: str) -> Column:
     return F.col(key).cast("string").cast("binary")

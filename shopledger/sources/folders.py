@@ -39,6 +39,12 @@ class Location:
         """Make an empty file here, with the folders above it, unless it exists."""
         self._file_system.createNewFile(self._path)
 
+    def rename(self, name: str) -> None:
+        """Give this file another name in the same folder."""
+        target = self._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), name)
+        if not self._file_system.rename(self._path, target):
+            raise OSError(f"Could not rename {self.uri()} to {name}.")
+
 
 class OwnFolder(Location):
     """A new folder that this run makes under a unique name. Only such a folder can be removed."""

@@ -15,9 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that is removed when the application ends."""
-    folder = OwnFolder(spark, _shared_folder(spark), "shopledger")
-    folder.remove_when_application_ends()
-    return folder.path
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,10 +24,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the table has a
     known size for join planning, and its readers scan only the columns they need.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Workspace().keep(rows)
+
+
+class Workspace:
+    """Scratch tables that are removed as soon as a ``with`` block or a pass of a loop is over."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release(len(self._folders))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for a table that nothing reads after this workspace ends."""
+        folder = _new_folder(rows.sparkSession)
+        self._folders.append(folder)
+        path = f"{folder.path}/rows"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def keep_only(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows``, then remove all earlier tables of this workspace."""
+        table = self.keep(rows)
+        self._release(len(self._folders) - 1)
+        return table
+
+    def _release(self, count: int) -> None:
+        for folder in self._folders[:count]:
+            folder.remove()
+        del self._folders[:count]
 
 
 @contextmanager
@@ -41,6 +68,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, _shared_folder(spark), "shopledger")
+    folder.remove_when_application_ends()
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
