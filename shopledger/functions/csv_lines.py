@@ -13,11 +13,12 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A field is enclosed in quotes, with inner quotes doubled, or has neither quotes nor commas.
 # The quantifiers are possessive so that long fields need no backtracking and no stack.
-_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:{_OPENED}"|[^",]*+)'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-# To a lenient reader, only a quote at the very start of a field opens it.
-_UNFINISHED_LINE = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+# Only quotes carry a field over a line end. Where they make no sound record, the line stands alone.
+_FIELD_IN_FILE = rf'(?:{_QUOTED}|[^",\n]*+)'
+_RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+\r?|[^\n]*+)(?:\n|\z)"
 
 
 def split_fields(line: Column) -> Column:
@@ -27,9 +28,9 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether the line's last field goes on in the next line."""
-    return line.contains('"') & line.rlike(_UNFINISHED_LINE)
+def split_records(content: Column) -> Column:
+    """The records of a whole file whose quoted fields may hold line breaks."""
+    return F.regexp_extract_all(content, F.lit(_RECORD))
 
 
 def unquote(field: Column) -> Column:

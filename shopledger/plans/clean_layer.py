@@ -10,34 +10,52 @@ from pyspark.sql import functions as F
 from shopledger.model import SHOP_TABLES, Shop
 from shopledger.operators import cleaning, export_audit
 from shopledger.operators.joins import union_all
-from shopledger.sources import csv_tables, inbox
+from shopledger.sources import csv_tables, inbox, raw_files
 from shopledger.sources.dataset import Dataset
 from shopledger.sources.folders import Location
 from shopledger.sources.literals import literal_rows
-from shopledger.sources.parquet import write_table, write_tables
+from shopledger.sources.parquet import write_tables
 from shopledger.sources.scratch import materialize
 
+RECORD_COUNTS = (
+    "table_name string, num_records bigint, num_broken_quoting bigint, "
+    "num_extra_fields bigint, num_clean bigint"
+)
+
 
 def build_clean_layer(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     file_names: Mapping[str, str] | None = None,
-    multi_line: bool | None = None,
+    multi_line: bool = False,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Clean the five raw CSV inputs into four CSV tables; store and return the run summary.
 
-    Nothing is written unless every input exists and has its required columns. Earlier output is
-    replaced. ``file_names`` and ``multi_line`` are as in ``csv_tables``.
+    Nothing is written unless every file exists, has its required columns and has no malformed
+    record. With ``set_aside`` such records go to ``malformed_records`` instead, and the summary is
+    that of the others; ``record_counts`` accounts for both. Earlier output is replaced.
+    ``file_names`` and ``multi_line`` are as in ``raw_files``.
     """
-    paths = csv_tables.export_paths(input_dir, file_names)
+    paths = raw_files.export_paths(input_dir, file_names)
     outputs = {Location(spark, csv_tables.csv_path(output_dir, name)).uri() for name in SHOP_TABLES}
     if any(Location(spark, path).uri() in outputs for path in paths.values()):
         raise csv_tables.InputError("The clean tables would replace the raw ones; use two folders.")
-    export = csv_tables.read_export(spark, paths, multi_line)
+    tables = raw_files.read_raw_tables(spark, paths, multi_line, set_aside)
+    export = raw_files.sound_records(tables)
     written = csv_tables.write_csv_tables(cleaning.clean_export(export)._asdict(), output_dir)
-    counts = literal_rows(spark, "table_name string, num_rows bigint", written.items())
-    return write_table(cleaning.cleaning_summary(export, counts), output_dir, "run_summary")
+    clean_counts = literal_rows(spark, "table_name string, num_rows bigint", written.items())
+    counts = [
+        (name, read.num_records, read.num_broken_quoting, read.num_extra_fields, written.get(name))
+        for name, read in tables.items()
+    ]
+    reports = {
+        "run_summary": cleaning.cleaning_summary(export, clean_counts),
+        "record_counts": literal_rows(spark, RECORD_COUNTS, counts),
+        "malformed_records": raw_files.malformed_records(tables),
+    }
+    return write_tables(reports, output_dir)["run_summary"]
 
 
 def quarantine_rejected_rows(
@@ -77,7 +95,7 @@ def load_inbox(
 
 
 def publish_clean_layer(
-    spark: SparkSession, clean_dir: str, output_dir: str, multi_line: bool | None = None
+    spark: SparkSession, clean_dir: str, output_dir: str, multi_line: bool = False
 ) -> Shop:
     """Load the four clean CSV tables as Parquet, replacing earlier ones, and name them for SQL."""
     shop = csv_tables.read_shop_csv(spark, clean_dir, multi_line)

@@ -15,7 +15,7 @@ from shopledger.model import DEFAULT_SCOPE, Scope
 from shopledger.operators import reports
 from shopledger.operators.sales import Sales
 from shopledger.plans import analysis, clean_layer, reporting
-from shopledger.sources import csv_tables
+from shopledger.sources import csv_tables, raw_files
 from shopledger.sources.folders import Location
 from shopledger.sources.parquet import write_table
 
@@ -28,19 +28,20 @@ def raw_to_reports(
     output_dir: str,
     scope: Scope = DEFAULT_SCOPE,
     file_names: Mapping[str, str] | None = None,
-    multi_line: bool | None = None,
+    multi_line: bool = False,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Clean, publish, check, analyse and report; return the monthly KPIs.
 
     Each stage replaces its own folder below ``output_dir``. Started again on the same input files
-    and scope, the run skips the stages that had finished. On any others it starts over.
+    and options, the run skips the stages that had finished. On any others it starts over.
     """
-    inputs = csv_tables.export_paths(input_dir, file_names).values()
-    progress = _Progress(spark, output_dir, _run_id(spark, inputs, scope))
+    inputs = raw_files.export_paths(input_dir, file_names).values()
+    progress = _Progress(spark, output_dir, _run_id(spark, inputs, scope, multi_line, set_aside))
 
     progress.run(
         clean=lambda folder: clean_layer.build_clean_layer(
-            spark, input_dir, folder, file_names, multi_line
+            spark, input_dir, folder, file_names, multi_line, set_aside
         )
     )
     # The clean files are each one task's output, so they need no splitting.
@@ -99,9 +100,9 @@ class _Progress:
         return Location(self._spark, f"{self._markers}/{name}")
 
 
-def _run_id(spark: SparkSession, paths: Iterable[str], scope: Scope) -> str:
-    """A digest of the scope and of the files' names, sizes and times. No content is read."""
+def _run_id(spark: SparkSession, paths: Iterable[str], *options: object) -> str:
+    """A digest of the options and of the files' names, sizes and times. No content is read."""
     paths = [csv_tables.existing(spark, path) for path in paths]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return hashlib.sha256(f"{listing} {scope!r}".encode()).hexdigest()
+    return hashlib.sha256(f"{listing} {options!r}".encode()).hexdigest()

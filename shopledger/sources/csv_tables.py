@@ -1,36 +1,35 @@
 """Tables as headered UTF-8 CSV in the common dialect: quotes are doubled, backslashes are text.
 
-A table is one file, or a folder of files that all have the same header.
+A table is one file, or a folder of files that all have the same header. Raw exports, which may be
+damaged, are read by ``raw_files`` instead.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.concurrency import for_each_together
-from shopledger.functions.csv_lines import ends_inside_quotes
-from shopledger.model import REQUIRED_COLUMNS, SHOP_TABLES, RawExport, Shop
+from shopledger.model import SHOP_TABLES, Shop
 from shopledger.sources.folders import Location
 
-log = logging.getLogger(__name__)
-
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # A field may hold a line break, and then its file cannot be split, so files are kept small.
+    "maxRecordsPerFile": 250_000,
 }
 # With enforceSchema off, a file with another header is an error instead of being read by position.
 _READ_OPTIONS = {**_DIALECT, "enforceSchema": False}
 
 
 class InputError(ValueError):
-    """An input file is absent or lacks a required column."""
+    """An input file is absent, lacks a required column or is damaged."""
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -60,65 +59,20 @@ def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str,
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool | None = None
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """Read a table: as text, or strictly by ``schema``, failing on a record that does not fit.
+    """Read a table, as text or by ``schema``, failing on a record that does not fit.
 
-    ``multi_line`` says whether a field may hold a line break. Spark cannot split such files, so by
-    default one extra scan finds out, and files without them are read by many tasks each.
+    ``multi_line`` lets a field hold a line break, and makes one task read each file.
     """
-    path = existing(spark, path)
-    if multi_line is None:
-        multi_line = _has_line_breaks_in_fields(spark, path)
     reader = spark.read.options(**_READ_OPTIONS, multiLine=multi_line)
-    return reader.csv(path, schema=schema, mode="FAILFAST" if schema else "PERMISSIVE")
-
+    return reader.csv(existing(spark, path), schema=schema, mode="FAILFAST")
 
-def read_raw_csv(
-    spark: SparkSession, path: str, required: Sequence[str], multi_line: bool | None = None
-) -> DataFrame:
-    """Read a raw table as text, with a ``line_no`` that sorts by file name and then file order."""
-    rows = read_csv(spark, path, multi_line=multi_line)
-    absent = [column for column in required if column not in rows.columns]
-    if absent:
-        raise InputError(f"{path} lacks the required columns {', '.join(absent)}.")
-    row = F.monotonically_increasing_id().alias("row")
-    line_no = F.struct("_metadata.file_path", "_metadata.file_block_start", row)
-    return rows.withColumn("line_no", line_no)
-
-
-def export_paths(folder: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
-    """Where the five inputs lie: ``<folder>/<table>.csv``, unless ``file_names`` names another."""
-    paths = {name: csv_path(folder, name) for name in RawExport._fields}
-    for name, file_name in (file_names or {}).items():
-        if name not in paths:
-            raise InputError(f"An export has no table {name}; it has {', '.join(paths)}.")
-        paths[name] = f"{folder}/{file_name}"
-    return paths
-
-
-def read_export(
-    spark: SparkSession, paths: Mapping[str, str], multi_line: bool | None = None
-) -> RawExport:
-    """Open the five inputs at ``export_paths``, or raise ``InputError``."""
-
-    def read(name: str) -> DataFrame:
-        return read_raw_csv(spark, paths[name], REQUIRED_COLUMNS[name], multi_line)
 
-    return RawExport(**for_each_together(spark, RawExport._fields, read))
-
-
-def read_shop_csv(spark: SparkSession, folder: str, multi_line: bool | None = None) -> Shop:
+def read_shop_csv(spark: SparkSession, folder: str, multi_line: bool = False) -> Shop:
     """Open the four clean tables with their types. Only an empty field is null; ``NA`` is text."""
 
     def read(name: str) -> DataFrame:
         return read_csv(spark, csv_path(folder, name), SHOP_TABLES[name].schema, multi_line)
 
-    return Shop(**for_each_together(spark, Shop._fields, read))
-
-
-def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
-    found = not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
-    if found:
-        log.warning("%s has line breaks inside fields, so each file is read by one task.", path)
-    return found
+    return Shop(*map(read, Shop._fields))

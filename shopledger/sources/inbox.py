@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shopledger.functions.amounts import sum_or_zero
-from shopledger.functions.csv_lines import header_names, split_fields, unquote
+from shopledger.functions.csv_lines import header_names, split_fields, split_records, unquote
 from shopledger.functions.raw_text import raw_field
 from shopledger.model import REQUIRED_COLUMNS
 from shopledger.operators.joins import lookup
@@ -31,12 +31,29 @@ INBOX_FOLDERS = {
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files below a folder, stored once so that their ``line_no`` is fixed."""
-    return materialize(numbered(_scan(spark.read, folder)))
+    return materialize(scan_lines(spark, folder))
+
+
+def scan_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The lines of a file or folder. Their ``line_no`` holds only within one plan.
+
+    With ``multi_line`` a line goes on while a quoted field does. A file is then read whole by one
+    task, so it must be small enough for that.
+    """
+    if not multi_line:
+        return numbered(_scan(spark.read, path))
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.posexplode_outer(split_records(F.col("value"))).alias("row", "value"),
+    ).select("file_name", F.struct("row").alias("line_no"), _line_text())
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """The lines of the files that land below a folder. Apply ``numbered`` to each batch."""
-    return _scan(arriving_files(spark, min(files_per_batch, MAX_FILES_PER_BATCH)), folder)
+    if files_per_batch > MAX_FILES_PER_BATCH:
+        raise ValueError(f"A batch can take at most {MAX_FILES_PER_BATCH} files.")
+    return _scan(arriving_files(spark, files_per_batch), folder)
 
 
 def numbered(scanned: DataFrame) -> DataFrame:
@@ -78,18 +95,26 @@ def parse_records(lines: DataFrame, layouts: DataFrame, required: Sequence[str])
     fault = F.when(F.isnotnull("missing_columns"), "missing_column").when(
         _is_malformed(F.array_size("fields")), "malformed"
     )
+    return (
+        with_fields(lines, layouts, required)
+        .where(F.col("line_no") != F.col("header_line"))
+        .withColumns({name: raw_field(name) for name in required})
+        .select(*lines.columns, fault.alias("fault"), *required)
+    )
+
+
+def with_fields(lines: DataFrame, layouts: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Headers and non-empty lines, with their layout, all ``fields``, and the required ones."""
     quoted = {
         name: F.get("fields", F.col("positions")[place].cast("int") - 1)
         for place, name in enumerate(required)
     }
     return (
         lookup(lines, layouts, "file_name")
-        .where((F.col("line_no") != F.col("header_line")) & (F.col("line_text") != ""))
+        .where((F.col("line_no") == F.col("header_line")) | (F.col("line_text") != ""))
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(quoted)
         .withColumns({name: unquote(F.col(name)) for name in required})
-        .withColumns({name: raw_field(name) for name in required})
-        .select(*lines.columns, fault.alias("fault"), *required)
     )
 
 
@@ -123,15 +148,19 @@ def audit_files(
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Lines end in LF or CRLF. A carriage return elsewhere is part of the text."""
-    line = F.col("value")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        text.alias("line_text"),
+        _line_text(),
     )
 
 
+def _line_text() -> Column:
+    """Lines end in LF or CRLF. A carriage return elsewhere is part of the text."""
+    line = F.col("value")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return text.alias("line_text")
+
+
 def _is_malformed(num_fields: Column) -> Column:
     return num_fields.isNull() | (num_fields > F.col("width"))

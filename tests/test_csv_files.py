@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from shopledger.model import REQUIRED_COLUMNS
 from shopledger.operators.cleaning import clean_customers
 from shopledger.plans.clean_layer import load_inbox
-from shopledger.sources import csv_tables, inbox
+from shopledger.sources import csv_tables, inbox, raw_files
 from shopledger.sources.dataset import SCHEMAS
 from shopledger.sources.replay import RestoredInbox
 from tests.support import assert_rows, rows_of, settings, table
@@ -31,7 +31,9 @@ def test_another_reader_gets_back_what_was_written(spark, tmp_path):
     assert header == ["customer_id", "customer_city", "customer_state"]
     assert records == [[text or "" for text in row] for row in rows]
     assert written == {"t": len(rows)}
-    read = csv_tables.read_csv(spark, str(tmp_path / "t.csv"), SCHEMAS["shop_customers"])
+    read = csv_tables.read_csv(
+        spark, str(tmp_path / "t.csv"), SCHEMAS["shop_customers"], multi_line=True
+    )
     assert_rows(read, [tuple(text or None for text in row) for row in rows])
 
 
@@ -42,38 +44,35 @@ def test_times_keep_their_wall_clock_and_lose_only_fractions(spark, tmp_path):
     assert_rows(read, [("o", "c", datetime(2017, 10, 15, 0, 30, 59), "created")])
 
 
-@pytest.mark.parametrize("multi_line", [None, True, False])
+@pytest.mark.parametrize("multi_line", [True, False])
 def test_columns_are_found_by_name_behind_a_mark_and_with_crlf(spark, tmp_path, multi_line):
     path = tmp_path / "products.csv"
     path.write_bytes(f'{MARK}"b",extra,a\r\n"x ""y""",1,p\r\n\r\nz,2,q'.encode())
-    rows = csv_tables.read_raw_csv(spark, str(path), ["a", "b"], multi_line)
+    rows = raw_files.read_raw_table(spark, str(path), ["a", "b"], multi_line).sound
     assert_rows(rows.select("a", "b"), [("p", 'x "y"'), ("q", "z")])
 
 
-def test_one_large_file_is_split_and_its_first_record_still_wins(spark, tmp_path):
+def test_a_large_file_is_split_despite_a_bad_line_and_its_first_record_wins(spark, tmp_path):
     records = [f"k{line},u{line % 700},city {line},SP" for line in range(2_000)]
     path = tmp_path / "customers.csv"
-    path.write_text("\n".join([",".join(REQUIRED_COLUMNS["customers"]), *records]))
+    path.write_text("\n".join([",".join(REQUIRED_COLUMNS["customers"]), '"k', *records]))
     with settings(spark, SMALL_SPLITS):
-        raw = csv_tables.read_raw_csv(spark, str(path), REQUIRED_COLUMNS["customers"])
-        assert raw.select("line_no.file_block_start").distinct().count() > 10
+        raw = raw_files.read_raw_table(spark, str(path), REQUIRED_COLUMNS["customers"]).sound
+        assert raw.select("line_no.split_start").distinct().count() > 10
         assert_rows(clean_customers(raw), [(f"u{n}", f"city {n}", "SP") for n in range(700)])
 
 
-@pytest.mark.parametrize(
-    ("record", "fields", "whole_files"),
-    [
-        ('5" pipe,"x,""y"""', ('5" pipe', 'x,"y"'), False),
-        ('5" pipe,"x\ny"', ('5" pipe', "x\ny"), True),
-        ('"a,""\n",b', ('a,"\n', "b"), True),
-    ],
-)
-def test_only_a_line_break_in_a_field_keeps_a_file_from_being_split(
-    spark, tmp_path, caplog, record, fields, whole_files
-):
-    (tmp_path / "t.csv").write_text(f"a,b\n{record}\n")
-    assert_rows(csv_tables.read_csv(spark, str(tmp_path / "t.csv")), [fields])
-    assert ("read by one task" in caplog.text) == whole_files
+def test_line_breaks_in_fields_are_read_only_on_request(spark, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b'a,b\r\n1,"x\r\n\ny"\r\n"a,""\n",b\n2,"stray\n3,"z"')
+    read = raw_files.read_raw_table(spark, str(tmp_path), ["a", "b"], multi_line=True)
+    assert_rows(read.sound.select("a", "b"), [("1", "x\r\n\ny"), ('a,"\n', "b"), ("3", "z")])
+    assert_rows(read.malformed.drop("file_name"), [('2,"stray', "broken_quoting")])
+    assert raw_files.read_raw_table(spark, str(tmp_path), ["a", "b"]).num_broken_quoting == 5
+
+
+def test_too_many_files_per_batch_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="at most"):
+        inbox.stream_lines(spark, str(tmp_path), inbox.MAX_FILES_PER_BATCH + 1)
 
 
 @pytest.mark.parametrize(
