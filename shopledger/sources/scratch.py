@@ -39,13 +39,13 @@ class Workspace:
     def __exit__(self, *_: object) -> None:
         self._release(len(self._folders))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Like ``materialize``, for a table that nothing reads after this workspace ends."""
+    def keep(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+        """Like ``materialize``, until the workspace ends. ``reader`` is the session to read in."""
         folder = _new_folder(rows.sparkSession)
         self._folders.append(folder)
         path = f"{folder.path}/rows"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
     def keep_only(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows``, then remove all earlier tables of this workspace."""

@@ -14,15 +14,16 @@ from shopledger.operators import cleaning
 from shopledger.operators.joins import likely_matches
 from shopledger.sources import inbox
 from shopledger.sources.parquet import BatchLog, write_batches
-from shopledger.sources.scratch import cached
+from shopledger.sources.scratch import Workspace, cached, materialize
 from shopledger.streaming.job import StreamJob
 
 
 class CleanOrders(StreamJob):
     """Appends each distinct clean order row to ``orders`` once, however far apart its copies come.
 
-    Each batch is compared with the stored rows. A streaming ``dropDuplicates`` or join would send
-    all copies of a row, or all orders of a checkout, to one task.
+    The state of an order id, time and status is the checkouts that it has come with, and in which
+    batches. A streaming ``dropDuplicates`` or join would send all copies of a row, or all orders of
+    a checkout, to one task.
     """
 
     @cached_property
@@ -31,19 +32,35 @@ class CleanOrders(StreamJob):
 
     def sinks(self, raw_orders: DataFrame, raw_customers: DataFrame) -> dict[str, DataStreamWriter]:
         """``raw_orders`` is the stream and ``raw_customers`` a fixed lookup."""
-        owners = cleaning.checkout_owners(raw_customers)
-        dated = cleaning.dated_orders(raw_orders)
-        return {"orders": dated.writeStream.foreachBatch(partial(self._append, owners))}
+        owners = materialize(cleaning.checkout_owners(raw_customers).distinct())
+        # In a stream the current time is that of the batch, and stays so if it is repeated.
+        batch_time = F.unix_micros(F.current_timestamp())
+        sightings = (
+            cleaning.dated_orders(raw_orders)
+            .withColumn("seen_at", batch_time)
+            .groupBy("order_id", "order_date", "order_status")
+            .agg(F.collect_set(F.struct("checkout_id", "seen_at")).alias("seen"))
+            .select("order_id", "order_date", "order_status", F.inline("seen"))
+            .withColumn("just_now", F.col("seen_at") == batch_time)
+        )
+        append = partial(self._append, owners)
+        return {"orders": sightings.writeStream.outputMode("update").foreachBatch(append)}
 
     def read(self) -> DataFrame:
         return self.orders.read()
 
     def _append(self, owners: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        their_owners = likely_matches(owners, batch, "checkout_id").distinct()
-        orders = cleaning.with_real_customer(batch, their_owners).distinct()
-        stored = likely_matches(self.orders.read(before=batch_id), batch, "order_id")
-        same_row = [orders[name].eqNullSafe(stored[name]) for name in orders.columns]
-        self.orders.write(orders.join(stored, same_row, "left_anti"), batch_id)
+        with Workspace() as work:
+            # The batch's own session has no adaptive execution to split a hot checkout.
+            sightings = work.keep(batch, self.spark)
+            their_owners = likely_matches(owners, sightings, "checkout_id")
+            new_rows = (
+                cleaning.with_real_customer(sightings, their_owners, "just_now")
+                .groupBy("order_id", "customer_id", "order_date", "order_status")
+                .agg(F.every("just_now").alias("is_new"))
+                .where("is_new")
+            )
+            self.orders.write(new_rows.drop("is_new"), batch_id)
 
 
 class ItemFiles(StreamJob):

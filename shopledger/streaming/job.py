@@ -77,8 +77,3 @@ class StreamJob(ABC):
 
     def _log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
-
-
-def has_batch(totals: StoredTable, batch_id: int) -> bool:
-    """Whether a table that gains exactly one version per batch has this batch in it already."""
-    return totals.version() > batch_id

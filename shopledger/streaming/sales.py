@@ -1,37 +1,36 @@
 """Sales figures kept current as orders and items arrive, in any order.
 
 A stream-to-stream join or a per-key state function would send all rows of a busy order or
-customer to one task. These jobs reduce each batch per key and append it to a ledger instead. A
-batch scans the ledger for the keys it touches, and shuffles and rewrites only those.
+customer to one task. These jobs use streaming aggregations instead, which reduce each batch per
+key before the shuffle. The history stays in Spark's state store and is never scanned.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopledger.functions.periods import month_label, month_number
-from shopledger.operators.customers import customer_activity, distinct_orders
-from shopledger.operators.joins import likely_matches, lookup, union_all
-from shopledger.operators.sales import item_totals, purchases
-from shopledger.sources.parquet import BatchLog, write_batches
+from shopledger.functions.periods import order_day
+from shopledger.operators.customers import customer_type
+from shopledger.operators.joins import union_all
+from shopledger.operators.sales import purchases
 from shopledger.sources.stored_table import StoredTable
-from shopledger.streaming.job import StreamJob, has_batch
+from shopledger.streaming.job import StreamJob
+from shopledger.streaming.running_sums import add_to_totals, before_and_after, with_running_sums
+
+_MONTHS = range(1, 13)
 
 
 class MonthlyRevenue(StreamJob):
-    """Revenue and items per month, from separate streams of orders and of items."""
+    """Revenue and items per month, from separate streams of orders and of items.
 
-    @cached_property
-    def orders(self) -> BatchLog:
-        return self._log("orders", "order_id string, month int, order_rows bigint")
-
-    @cached_property
-    def items(self) -> BatchLog:
-        return self._log("items", "order_id string, order_value decimal(28,2), num_items bigint")
+    The state of an order id is its rows per month and the totals of its items. What it adds to a
+    month is the product of the two, so a batch adds the growth of that product.
+    """
 
     @cached_property
     def months(self) -> StoredTable:
@@ -40,80 +39,106 @@ class MonthlyRevenue(StreamJob):
         )
 
     def sinks(self, orders: DataFrame, order_items: DataFrame) -> dict[str, DataStreamWriter]:
-        in_scope = orders.where(self.scope.in_year() & self.scope.has_status())
-        arrivals = union_all(
-            [
-                in_scope.select("order_id", month_number().alias("month")),
-                order_items.select("order_id", "price"),
-            ]
-        ).where(F.isnotnull("order_id"))
-        return {"months": arrivals.writeStream.foreachBatch(self._add)}
+        order_rows = orders.where(self.scope.in_year() & self.scope.has_status()).select(
+            "order_id",
+            *[(F.month(order_day()) == m).cast("int").alias(f"rows_{m}") for m in _MONTHS],
+        )
+        item_rows = order_items.select(
+            "order_id",
+            "price",
+            F.isnotnull("price").cast("int").alias("priced"),
+            F.lit(1).alias("items"),
+        )
+        arrivals = union_all([order_rows, item_rows]).where(F.isnotnull("order_id"))
+        changes = with_running_sums(arrivals, ["order_id"])
+        return {"months": changes.writeStream.outputMode("update").foreachBatch(self._add)}
 
     def read(self) -> DataFrame:
         return self.months.read()
 
-    def _add(self, arrivals: DataFrame, batch_id: int) -> None:
-        if has_batch(self.months, batch_id):
-            return
-        is_order = F.isnotnull("month")
-        order_rows = arrivals.where(is_order).groupBy("order_id", "month")
-        new_orders, new_items = write_batches(
-            {
-                self.orders: order_rows.agg(F.count("*").alias("order_rows")),
-                self.items: item_totals(arrivals.where(~is_order)),
-            },
-            batch_id,
-        )
-
-        # A sale counts in the batch that brings the later of its two rows.
-        their_items = likely_matches(self.items.read(), new_orders, "order_id")
-        earlier_orders = likely_matches(self.orders.read(before=batch_id), new_items, "order_id")
-        new_sales = union_all(
-            [
-                lookup(their_items, new_orders, "order_id"),
-                lookup(earlier_orders, new_items, "order_id"),
-            ]
-        ).select(
-            month_label("month").alias("order_month"),
-            (F.col("order_value") * F.col("order_rows")).alias("monthly_revenue"),
-            (F.col("num_items") * F.col("order_rows")).alias("num_items"),
-        )
-        self.months.replace(
-            union_all([self.months.read(), new_sales])
-            .groupBy("order_month")
-            .agg(
-                F.sum("monthly_revenue").alias("monthly_revenue"),
-                F.sum("num_items").alias("num_items"),
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        months = [
+            F.struct(
+                F.lit(f"{self.scope.year:04d}-{month:02d}").alias("order_month"),
+                F.col(f"before.rows_{month}").alias("rows_before"),
+                F.col(f"after.rows_{month}").alias("rows_after"),
+            )
+            for month in _MONTHS
+        ]
+
+        def growth(total: str) -> Column:
+            after = F.col("after")[total] * F.col("rows_after")
+            return after - F.col("before")[total] * F.col("rows_before")
+
+        added = (
+            before_and_after(batch, ["order_id"])
+            .select("before", "after", F.inline(F.array(*months)))
+            .where((F.col("rows_after") > 0) & (F.col("after.items") > 0))
+            .select(
+                "order_month",
+                F.when(F.col("after.priced") > 0, growth("price")).alias("monthly_revenue"),
+                growth("items").alias("num_items"),
             )
         )
+        add_to_totals(self.months, added, ["order_month"], batch_id)
 
 
+@dataclass
 class CustomerActivity(StreamJob):
-    """Each customer's purchases of any year: how many, and the first, second and latest."""
+    """Each customer's purchases of any year: how many, and the first, second and latest.
 
-    @cached_property
-    def orders(self) -> BatchLog:
-        return self._log("orders", "customer_id string, order_id string, order_date timestamp_ntz")
+    A late copy of an order can move it to an earlier time, so the state must hold the orders and
+    not just their summary. They are dealt by id over up to ``parts`` parts per customer, and a
+    batch rewrites only the summaries of the parts that it touches. Keep ``parts`` fixed for a
+    folder, and high enough that a part of the busiest customer is small.
+    """
+
+    parts: int = 4_096
 
     @cached_property
     def customers(self) -> StoredTable:
         return self._table(
             "customers",
-            "customer_id string, num_orders bigint, first_order_at timestamp_ntz, "
-            "second_order_at timestamp_ntz, last_order_at timestamp_ntz, customer_type string",
-            key="customer_id",
+            "part string, customer_id string, num_orders bigint, "
+            "earliest array<timestamp_ntz>, latest timestamp_ntz",
+            key="part",
         )
 
     def sinks(self, orders: DataFrame) -> dict[str, DataStreamWriter]:
-        counted = purchases(orders, self.scope.status).where(F.isnotnull("order_id"))
-        return {"customers": counted.writeStream.foreachBatch(self._update)}
+        part = F.concat_ws(" ", F.pmod(F.xxhash64("order_id"), F.lit(self.parts)), "customer_id")
+        parts = (
+            purchases(orders, self.scope.status)
+            .where(F.isnotnull("order_id"))
+            .groupBy("customer_id", part.alias("part"))
+            .agg(F.sort_array(F.collect_set(F.struct("order_id", "order_date"))).alias("rows"))
+        )
+        return {"customers": parts.writeStream.outputMode("update").foreachBatch(self._update)}
 
     def read(self) -> DataFrame:
-        return self.customers.read()
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        # A late copy of an order can move it to an earlier time, so a customer's summary cannot be
-        # carried forward. It is computed again from all their orders.
-        arrived = self.orders.write(distinct_orders(batch), batch_id)
-        history = likely_matches(self.orders.read(), arrived, "customer_id")
-        self.customers.upsert(customer_activity(history))
+        earliest = F.sort_array(F.flatten(F.collect_list("earliest")))
+        return (
+            self.customers.read()
+            .groupBy("customer_id")
+            .agg(
+                F.sum("num_orders").alias("num_orders"),
+                F.get(earliest, 0).alias("first_order_at"),
+                F.get(earliest, 1).alias("second_order_at"),
+                F.max("latest").alias("last_order_at"),
+            )
+            .withColumn("customer_type", customer_type(F.col("num_orders")))
+        )
+
+    def _update(self, parts: DataFrame, _: int) -> None:
+        def opens_order(row: Column, at: Column) -> Column:
+            return ~row.order_id.eqNullSafe(F.get("rows", at - 1).order_id)
+
+        times = F.sort_array(F.filter("rows", opens_order).order_date)
+        self.customers.upsert(
+            parts.withColumn("times", times).select(
+                "part",
+                "customer_id",
+                F.size("times").alias("num_orders"),
+                F.slice("times", 1, 2).alias("earliest"),
+                F.array_max("times").alias("latest"),
+            )
+        )

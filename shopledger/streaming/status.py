@@ -13,14 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopledger.functions.amounts import sum_or_zero
 from shopledger.model import FINAL_STATUSES, SHOP_TABLES
-from shopledger.operators.joins import likely_matches, union_all
 from shopledger.operators.status_feed import is_usable, winning_messages
-from shopledger.sources.parquet import BatchLog
 from shopledger.sources.scratch import cached
 from shopledger.sources.stored_table import StoredTable
-from shopledger.streaming.job import StreamJob, has_batch
+from shopledger.streaming.job import StreamJob
+from shopledger.streaming.running_sums import add_to_totals, before_and_after, with_running_sums
 
 
 class CurrentOrders(StreamJob):
@@ -60,20 +58,12 @@ class CurrentOrders(StreamJob):
 class DailyStatusCounts(StreamJob):
     """Per day and status: the changes reported on time, those reported late, and repeats.
 
-    A change is on time if any of its messages came within ``allowed_delay``. Each batch is reduced
-    to its changes and compared with those in ``changes`` from the same days on, so a message that
-    is sent over and over does not pile up in one task.
+    A change is on time if any of its messages came within ``allowed_delay``. The state counts each
+    change's messages, so one that is sent over and over does not pile up in one task.
     """
 
     allowed_delay: timedelta = timedelta(hours=72)
-
-    @cached_property
-    def changes(self) -> BatchLog:
-        return self._log(
-            "changes",
-            "change_day date, order_status string, order_id string, changed_at timestamp_ntz, "
-            "messages bigint, on_time boolean",
-        )
+    _CHANGE = ("order_id", "order_status", "changed_at")
 
     @cached_property
     def counts(self) -> StoredTable:
@@ -84,43 +74,33 @@ class DailyStatusCounts(StreamJob):
         )
 
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"daily_counts": messages.where(is_usable()).writeStream.foreachBatch(self._add)}
+        in_time = F.col("received_at") <= F.col("changed_at") + F.lit(self.allowed_delay)
+        arrivals = messages.where(is_usable()).select(
+            *self._CHANGE, F.lit(1).alias("messages"), _flag(in_time).alias("in_time")
+        )
+        changes = with_running_sums(arrivals, self._CHANGE)
+        return {"daily_counts": changes.writeStream.outputMode("update").foreachBatch(self._add)}
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self.counts, batch_id):
-            return
-        change = ["change_day", "order_status", "order_id", "changed_at"]
-        in_time = F.col("received_at") <= F.col("changed_at") + F.lit(self.allowed_delay)
-        arrived = self.changes.write(
-            batch.withColumn("change_day", F.col("changed_at").cast("date"))
-            .groupBy(*change)
-            .agg(F.count("*").alias("messages"), F.bool_or(in_time).alias("on_time")),
-            batch_id,
-        )
-        first_day = arrived.agg(F.min("change_day")).scalar()
-        recent = self.changes.read(before=batch_id).where(F.col("change_day") >= first_day)
-        known = likely_matches(recent, arrived, "order_id").select(
-            *change, "on_time", F.col("on_time").alias("was_on_time")
-        )
-
-        # Each verdict is null for a change not seen yet. A late change may prove on time later.
-        now, before = F.bool_or("on_time"), F.bool_or("was_on_time")
-        growth = {
-            "num_on_time": _flag(now) - _flag(before),
-            "num_late": _flag(~now) - _flag(~before),
-            "num_repeats": sum_or_zero("messages") - _flag(before.isNull()),
-        }
-        added = union_all([arrived, known]).groupBy(*change).agg(
-            *[amount.alias(name) for name, amount in growth.items()]
-        )
-        self.counts.replace(
-            union_all([self.counts.read(), added])
-            .groupBy("change_day", "order_status")
-            .agg(*[F.sum(name).alias(name) for name in growth])
+        def counts(sums: Column) -> dict[str, Column]:
+            seen, on_time = _flag(sums.messages > 0), _flag(sums.in_time > 0)
+            return {
+                "num_on_time": on_time,
+                "num_late": seen - on_time,
+                "num_repeats": sums.messages - seen,
+            }
+
+        # A late change may prove on time later, so a count can also fall.
+        before, after = counts(F.col("before")), counts(F.col("after"))
+        added = before_and_after(batch, self._CHANGE).select(
+            F.col("changed_at").cast("date").alias("change_day"),
+            "order_status",
+            *[(after[name] - before[name]).alias(name) for name in after],
         )
+        add_to_totals(self.counts, added, ["change_day", "order_status"], batch_id)
 
 
 @dataclass
