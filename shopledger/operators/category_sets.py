@@ -12,7 +12,7 @@ from shopledger.functions.amounts import ratio, sum_or_zero
 from shopledger.operators.dimensions import with_category
 from shopledger.operators.joins import union_all
 from shopledger.operators.sales import Sales, with_category_revenue
-from shopledger.sources.scratch import materialize
+from shopledger.sources.scratch import Workspace, materialize
 
 
 def frequent_category_sets(
@@ -29,11 +29,15 @@ def frequent_category_sets(
 
     levels = []
     occurrences = baskets.withColumn("members", F.array().cast("array<string>"))
-    while not levels or not levels[-1].isEmpty():
-        grown = _grow(occurrences)
-        counts = grown.groupBy("members").agg(F.sum("customers").alias("num_customers"))
-        levels.append(materialize(counts.where(F.col("num_customers") >= threshold)))
-        occurrences = grown.join(levels[-1], "members", "left_semi")
+    with Workspace() as passes:
+        while True:
+            grown = _grow(occurrences)
+            counts = grown.groupBy("members").agg(F.sum("customers").alias("num_customers"))
+            levels.append(materialize(counts.where(F.col("num_customers") >= threshold)))
+            if levels[-1].isEmpty():
+                break
+            growing = grown.where(F.size("remaining") > 0)
+            occurrences = passes.keep_only(growing.join(levels[-1], "members", "left_semi"))
 
     return union_all(levels).select(
         F.array_join("members", "|").alias("categories"),
@@ -45,7 +49,7 @@ def frequent_category_sets(
 
 def _distinct_baskets(sales: Sales, products: DataFrame) -> DataFrame:
     """Each sorted set of categories that someone bought, with its number of ``customers``."""
-    items = with_category(sales.all_items, products).where(F.isnotnull("category"))
+    items = with_category(sales.items, products).where(F.isnotnull("category"))
     return (
         with_category_revenue(sales.orders.where(F.isnotnull("customer_id")), items)
         .groupBy("customer_id")

@@ -112,7 +112,7 @@ def dominant_category_customers(
     Tied leaders all appear. ``pct_of_total`` is a fraction of one. The window holds one row per
     category that the customer bought from.
     """
-    items = per_catalogue_row(sales.all_items, products, "price")
+    items = per_catalogue_row(sales.items, products, "price")
     customer = Window.partitionBy("customer_id")
     spend = (
         with_category_revenue(sales.orders, items)
@@ -135,30 +135,3 @@ def dominant_category_customers(
         "total_revenue",
         ratio(spend.revenue, spend.total_revenue).alias("pct_of_total"),
     )
-
-
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per customer and order id, at its earliest ``order_date``."""
-    return orders.groupBy("customer_id", "order_id").agg(F.min("order_date").alias("order_date"))
-
-
-def customer_activity(orders: DataFrame) -> DataFrame:
-    """Per customer: how many distinct orders, and the times of the first, second and latest."""
-    timed = distinct_orders(orders)
-    # Spark applies the rank filter in every task before it shuffles, so no customer comes whole.
-    earliest_first = Window.partitionBy("customer_id").orderBy("order_date")
-    second = (
-        timed.withColumn("place", F.row_number().over(earliest_first))
-        .where(F.col("place") == 2)
-        .select("customer_id", F.col("order_date").alias("second_order_at"))
-    )
-    return (
-        timed.groupBy("customer_id")
-        .agg(
-            F.count("*").alias("num_orders"),
-            F.min("order_date").alias("first_order_at"),
-            F.max("order_date").alias("last_order_at"),
-        )
-        .join(second, "customer_id", "left")
-        .withColumn("customer_type", customer_type(F.col("num_orders")))
-    )

@@ -3,24 +3,21 @@
 Pairing the products of a basket costs the square of its size, so three things limit that work:
 
 * A product in too few baskets is in no reported pair, and leaves before any pairing.
-* The largest baskets are not paired. Each product carries a bit per such basket, and a pair's
-  count among them is the number of bits that its two products share.
-* Any other large basket is cut into tiles, and no task holds more than two tiles of it at once.
+* A reported pair is in a second basket too. So a large basket is paired only within its overlaps
+  with other baskets, unless counting shows that this would cost more than pairing all of it.
+* Whatever is paired is cut into tiles, and no task holds more than two tiles of it at once.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.operators.joins import lookup, matched
+from shopledger.operators.joins import lookup, matched, unmatched
 from shopledger.operators.sales import Sales
-from shopledger.sources.scratch import materialize
+from shopledger.sources.scratch import Workspace, materialize
 
 TILE_SIZE = 256
-BITMAP_BASKETS = 8
 
 
 def products_bought_together(
@@ -33,66 +30,78 @@ def products_bought_together(
     """
     if min_orders < 2:
         raise ValueError("min_orders must be at least 2: a single basket shows no association.")
-    items = sales.all_items.where(F.isnotnull("product_id")).select("order_id", "product_id")
-    contents = materialize(matched(items, sales.orders, "order_id").distinct())
-    sizes = materialize(contents.groupBy("order_id").agg(F.count("*").alias("size")))
-
-    largest = sizes.where(F.col("size") > tile_size).orderBy(F.desc("size")).take(BITMAP_BASKETS)
-    bits = {basket.order_id: 1 << place for place, basket in enumerate(largest)}
-    products = (
-        contents.groupBy("product_id")
-        .agg(F.count("*").alias("orders"), F.bit_or(_basket_bit(bits)).alias("bits"))
-        .where(F.col("orders") >= min_orders)
-        .select("product_id", F.struct("product_id", "orders", "bits").alias("product"))
-    )
-
-    ordinary = lookup(contents.where(_basket_bit(bits) == 0), products, "product_id")
-    pairs = _tiled_pairs(ordinary, sizes, "order_id", tile_size).withColumn("found", F.lit(1))
-    if len(bits) > 1:
-        overlapping = _pairs_in_overlaps(products, list(bits.values()), tile_size)
-        pairs = pairs.unionByName(overlapping.withColumn("found", F.lit(0)))
+    contents = materialize(sales.items.select("order_id", "product_id").dropna().distinct())
+    products = contents.groupBy("product_id").agg(F.count("*").alias("orders"))
+    members = lookup(contents, products.where(F.col("orders") >= min_orders), "product_id")
+    large = materialize(_sizes(members, "order_id").where(F.col("size") > tile_size))
+
+    if large.isEmpty():
+        pairs = _tiled_pairs(members, large, ["order_id"], tile_size)
+    else:
+        overlaps, overlap = _cheap_overlaps(members, large), ["order_id", "other_order"]
+        large_overlaps = _sizes(overlaps, *overlap).where(F.col("size") > tile_size)
+        whole = unmatched(members, overlaps, "order_id")
+        pairs = _tiled_pairs(whole, large, ["order_id"], tile_size).union(
+            _tiled_pairs(overlaps, large_overlaps, overlap, tile_size).distinct()
+        )
 
-    all_baskets = sizes.agg(F.count("*")).scalar()
+    all_baskets = contents.agg(F.count_distinct("order_id")).scalar()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b") / all_baskets
     return (
-        pairs.groupBy("product_a", "product_b", "orders_a", "orders_b", "in_largest")
-        .agg((F.sum("found") + F.col("in_largest")).alias("num_orders"))
+        pairs.groupBy("product_a", "product_b", "orders_a", "orders_b")
+        .agg(F.count("*").alias("num_orders"))
         .where(F.col("num_orders") >= min_orders)
         .select("product_a", "product_b", "num_orders", "orders_a", "orders_b")
         .withColumn("lift", F.col("num_orders") / by_chance)
     )
 
 
-def _basket_bit(bits: dict[str, int]) -> Column:
-    """The bit of the row's basket, or zero if it is not one of the largest."""
-    bit = F.lit(0)
-    for order_id, value in bits.items():
-        bit = F.when(F.col("order_id") == order_id, value).otherwise(bit)
-    return bit
+def _sizes(members: DataFrame, *group: str) -> DataFrame:
+    """Per group: its ``size``, and how often its products occur ``elsewhere``."""
+    return members.groupBy(*group).agg(
+        F.count("*").alias("size"), F.sum(F.col("orders") - 1).alias("elsewhere")
+    )
 
 
-def _pairs_in_overlaps(products: DataFrame, bits: list[int], tile_size: int) -> DataFrame:
-    """The pairs that two of the largest baskets both hold, which may be in no other basket."""
-    overlaps = F.lit([one | other for one, other in combinations(bits, 2)])
-    members = products.withColumn("overlap", F.explode(overlaps)).where(
-        F.col("product.bits").bitwiseAND(F.col("overlap")) == F.col("overlap")
-    )
-    sizes = members.groupBy("overlap").agg(F.count("*").alias("size"))
-    return _tiled_pairs(members, sizes, "overlap", tile_size)
+def _pairs_in(size: str) -> Column:
+    return F.col(size) * (F.col(size) - 1) / 2
 
 
-def _tiled_pairs(members: DataFrame, sizes: DataFrame, basket: str, tile_size: int) -> DataFrame:
-    """Each pair within a basket once. It is formed in the block of its two products' tiles."""
+def _cheap_overlaps(members: DataFrame, large: DataFrame) -> DataFrame:
+    """The members of large baskets, once per ``other_order`` that has them, if that is cheap."""
+    worth_listing = large.where(F.col("elsewhere") < _pairs_in("size"))
+    others = members.select("product_id", F.col("order_id").alias("other_order"))
+    with Workspace() as work:
+        listed = work.keep(
+            lookup(others, matched(members, worth_listing, "order_id"), "product_id").where(
+                F.col("other_order") != F.col("order_id")
+            )
+        )
+        cheaper = (
+            _sizes(listed, "order_id", "other_order")
+            .groupBy("order_id")
+            .agg(F.sum(_pairs_in("size")).alias("cost"))
+            .join(large, "order_id")
+            .where(F.col("cost") < _pairs_in("size"))
+        )
+        return materialize(matched(listed, cheaper, "order_id"))
+
+
+def _tiled_pairs(
+    members: DataFrame, large: DataFrame, group: list[str], tile_size: int
+) -> DataFrame:
+    """Each pair within a group once. It is formed in the block of its two products' tiles."""
     tile, partner = F.col("tile"), F.col("partner")
+    product = F.struct("product_id", "orders")
     blocks = (
-        lookup(members, sizes.where(F.col("size") > tile_size), basket, how="left")
+        lookup(members, large, *group, how="left")
         .withColumn("tiles", F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1)))
         .withColumn("tile", F.pmod(F.xxhash64("product_id"), "tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .groupBy(basket, F.least(tile, partner), F.greatest(tile, partner))
+        .groupBy(*group, F.least(tile, partner), F.greatest(tile, partner))
         .agg(
-            F.collect_list(F.when(tile <= partner, F.col("product"))).alias("lower_tile"),
-            F.collect_list(F.when(tile > partner, F.col("product"))).alias("upper_tile"),
+            F.collect_list(F.when(tile <= partner, product)).alias("lower_tile"),
+            F.collect_list(F.when(tile > partner, product)).alias("upper_tile"),
             F.every(tile == partner).alias("one_tile"),
         )
     )
@@ -100,13 +109,13 @@ def _tiled_pairs(members: DataFrame, sizes: DataFrame, basket: str, tile_size: i
     partners = F.when(F.col("one_tile"), later_in_tile).otherwise(F.col("upper_tile"))
     return (
         blocks.select("*", F.posexplode("lower_tile").alias("position", "one"))
-        .select("one", F.explode(partners).alias("other"))
-        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        .select("order_id", "one", F.explode(partners).alias("other"))
+        .withColumns({"a": F.least("one", "other"), "b": F.greatest("one", "other")})
         .select(
+            "order_id",
             F.col("a.product_id").alias("product_a"),
             F.col("b.product_id").alias("product_b"),
             F.col("a.orders").alias("orders_a"),
             F.col("b.orders").alias("orders_b"),
-            F.bit_count(F.col("a.bits").bitwiseAND(F.col("b.bits"))).alias("in_largest"),
         )
     )

@@ -71,6 +71,33 @@ def state_summary(order_level: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_state(sales: Sales, customers: DataFrame) -> DataFrame:
+    """The same as ``state_summary``, without pairing each order with each row of its customer."""
+    per_customer = (
+        sales.order_values("customer_id")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("order_value").alias("revenue"),
+            F.count("*").alias("orders"),
+            F.count("order_value").alias("priced"),
+        )
+    )
+    listings = customers.groupBy("customer_id", "customer_state").count()
+    revenue, orders, priced = (
+        F.sum(F.col(name) * F.col("count")) for name in ("revenue", "orders", "priced")
+    )
+    return (
+        per_customer.join(listings, "customer_id")
+        .groupBy("customer_state")
+        .agg(
+            revenue.alias("revenue"),
+            orders.alias("num_orders"),
+            ratio(revenue, priced).alias("aov"),
+        )
+        .orderBy(F.desc("revenue"), "customer_state")
+    )
+
+
 def top_categories_by_state(
     sales: Sales, customers: DataFrame, products: DataFrame, count: int = 3
 ) -> DataFrame:
@@ -83,7 +110,7 @@ def top_categories_by_state(
     rank = F.row_number().over(state.orderBy(F.desc("revenue"), "category"))
     return (
         with_category_revenue(
-            with_state(sales.orders, customers), with_category(sales.all_items, products)
+            with_state(sales.orders, customers), with_category(sales.items, products)
         )
         .groupBy("customer_state", "category")
         .agg(sum_or_zero("revenue").alias("revenue"))
@@ -103,7 +130,7 @@ def sales_highlights(
 ) -> DataFrame:
     """The peak months and the leading categories and states, with their share of that report."""
     sales = sales.shared()
-    by_state = state_summary(order_level_report(sales, customers))
+    by_state = sales_by_state(sales, customers)
     reports = {
         "month": kpis.monthly_revenue(sales),
         "category": kpis.category_revenue(sales, products),

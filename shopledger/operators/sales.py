@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.amounts import sum_or_zero
 from shopledger.functions.periods import order_day
 from shopledger.model import DEFAULT_SCOPE, DELIVERED, Scope
-from shopledger.operators.joins import lookup
+from shopledger.operators.joins import lookup, matched
 from shopledger.sources.scratch import materialize
 
 
@@ -83,6 +83,11 @@ class Sales:
         """The order rows in scope, with or without items."""
         return self.all_orders.where(self.scope.in_year() & self.scope.has_status())
 
+    @cached_property
+    def items(self) -> DataFrame:
+        """The item rows of the orders in scope, each once. Join products to these, not to all."""
+        return matched(self.all_items, self.orders, "order_id")
+
     @cached_property
     def priced_orders_of_any_status(self) -> DataFrame:
         """The year's order rows that have items, each with its ``order_value``."""

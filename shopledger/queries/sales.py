@@ -53,8 +53,7 @@ def order_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and average order value of each state, highest revenue first."""
     data = Dataset(spark, data_dir)
-    order_level = reports.order_level_report(data.sales(), data["shop_customers"])
-    return with_doubles(reports.state_summary(order_level))
+    return with_doubles(reports.sales_by_state(data.sales(), data["shop_customers"]))
 
 
 def sales_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
