@@ -21,8 +21,8 @@ TRAIT_FEATURES = 4_096
 def predict_cancellations(shop: Shop, output_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The ``risk`` of each finished order after the scope's year, beside whether it ``failed``.
 
-    The model learns from the orders up to the end of the year: their value and size, the category
-    of their first item and their customer's state. Stores ``model``, ``predictions`` and
+    The model learns from the orders up to the end of the year: their value and size, the categories
+    of all their items and their customer's state. Stores ``model``, ``predictions`` and
     ``quality``.
     """
     orders = materialize(_finished_orders(shop))
@@ -57,16 +57,18 @@ def _finished_orders(shop: Shop) -> DataFrame:
         )
         .select("order_id", "earliest.*", "outcome")
     )
-    contents = shop.order_items.groupBy("order_id").agg(
+    # Hashing a category before it is gathered bounds an order's set, whatever the catalogue.
+    category = F.pmod(F.hash("category"), F.lit(TRAIT_FEATURES)).cast("string")
+    items = with_category(shop.order_items, shop.products)
+    contents = items.groupBy("order_id").agg(
         # Steps of a tenth lose no signal, and make many orders alike for the fit.
         F.round(F.log1p(F.greatest(F.sum("price"), F.lit(0))), 1).alias("log_value"),
         F.log(F.count("*")).alias("log_items"),
-        F.min(F.struct("order_item_id", "product_id"))["product_id"].alias("product_id"),
+        F.sort_array(F.collect_set(category)).alias("categories"),
     )
-    orders = with_state(outcomes.join(contents, "order_id"), shop.customers)
-    traits = [F.concat_ws("=", F.lit(name), name) for name in ("customer_state", "category")]
+    state = F.concat_ws("=", F.lit("state"), "customer_state")
     return (
-        with_category(orders, shop.products)
-        .withColumn("traits", F.array(*traits))
+        with_state(outcomes.join(contents, "order_id"), shop.customers)
+        .withColumn("traits", F.array_append("categories", state))
         .select("order_id", "order_date", "log_value", "log_items", "traits", "outcome")
     )

@@ -2,12 +2,15 @@
 
 The model is Gaussian naive Bayes on the logarithms of the measures. It needs only counts and sums,
 so one aggregation trains the models of all folds, and an unknown measure is simply left out of a
-product's score instead of being guessed.
+product's score instead of being guessed. The model stays a table, and a task scores one share of
+the products against one block of the categories, so both may be of any number.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.amounts import ratio, sum_or_zero
@@ -17,8 +20,8 @@ from shopledger.operators.cleaning import parse_products
 from shopledger.sources.parquet import write_table
 
 FOLDS = 5
-# A model knows this many of the commonest categories, which bounds its size.
-VOCABULARY_SIZE = 1_000
+# About this many product rows meet this many categories at a time.
+SHARE_ROWS, BLOCK_CATEGORIES = 10_000, 512
 # Each variance starts from this value, weighted as this many products, to steady rare categories.
 PRIOR_VARIANCE, PRIOR_WEIGHT = 0.1, 3
 
@@ -35,17 +38,24 @@ def predict_categories(raw_products: DataFrame, output_dir: str) -> DataFrame:
         "product_id",
         F.nullif("raw_category", F.lit("")).alias("known_category"),
         product.alias("product"),
-        F.pmod(F.hash(product), F.lit(FOLDS)).alias("fold"),
         *[_log_measure(name).alias(name) for name in PRODUCT_MEASURES],
     )
-    labelled = products.where(F.isnotnull("known_category"))
-    models = _fold_models(labelled)
-    predicted = _most_likely(models)
-    if len(models) < FOLDS:
-        predicted = F.coalesce(predicted, _another_products_category(labelled))
-
-    columns = ["line_no", "product_id", "known_category", predicted.alias("predicted_category")]
-    predictions = write_table(products.select(*columns), output_dir, "predictions")
+    is_labelled = F.isnotnull("known_category")
+    num_rows, num_categories, one_labelled = products.agg(
+        F.count("*"),
+        F.approx_count_distinct("known_category"),
+        F.min(F.when(is_labelled, F.col("product"))),
+    ).first()
+    # With one labelled product in a fold of its own, no fold can hold all labelled products.
+    fold = F.when(F.col("product") == F.lit(one_labelled), FOLDS)
+    products = products.withColumn("fold", fold.otherwise(F.pmod(F.hash("product"), F.lit(FOLDS))))
+
+    shares = math.ceil((num_rows + 1) / (FOLDS * SHARE_ROWS))
+    blocks = math.ceil((num_categories + 1) / BLOCK_CATEGORIES)
+    models = _fold_models(products.where(is_labelled))
+    predictions = write_table(
+        _most_likely(products, models, shares, blocks), output_dir, "predictions"
+    )
     correct = F.count_if(F.col("known_category") == F.col("predicted_category"))
     accuracy = predictions.agg(
         F.count("known_category").alias("num_labelled"),
@@ -60,7 +70,7 @@ def _log_measure(name: str) -> Column:
     return F.nullif(F.log(number_field(name)), F.lit(float("inf")))
 
 
-def _fold_models(labelled: DataFrame) -> dict[int, list[Row]]:
+def _fold_models(labelled: DataFrame) -> DataFrame:
     """Per fold, the categories of the other folds, with their sizes, means and variances."""
     sums, means, variances = {"products": F.count("*")}, [], []
     for name in PRODUCT_MEASURES:
@@ -72,59 +82,58 @@ def _fold_models(labelled: DataFrame) -> dict[int, list[Row]]:
         scatter = F.col(squares) - F.col(total) * means[-1]
         variances.append((scatter + PRIOR_VARIANCE * PRIOR_WEIGHT) / (F.col(count) + PRIOR_WEIGHT))
 
-    other_folds = F.array_remove(F.lit(list(range(FOLDS))), F.col("fold"))
-    commonest_first = Window.partitionBy("fold").orderBy(F.desc("products"), "known_category")
-    categories = (
+    other_folds = F.array_remove(F.lit(list(range(FOLDS + 1))), F.col("fold"))
+    return (
         labelled.groupBy("fold", "known_category")
         .agg(*[total.alias(name) for name, total in sums.items()])
         .withColumn("fold", F.explode(other_folds))
-        .groupBy("fold", "known_category")
+        .groupBy("fold", F.col("known_category").alias("category"))
         .agg(*[F.sum(name).alias(name) for name in sums])
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") <= VOCABULARY_SIZE)
         .withColumns({"means": F.array(*means), "variances": F.array(*variances)})
-        .select("fold", "place", "known_category", "products", "means", "variances")
+        .select("fold", "category", "products", "means", "variances")
     )
-    models = {}
-    for category in sorted(categories.collect()):
-        models.setdefault(category.fold, []).append(category)
-    return models
 
 
-def _most_likely(models: dict[int, list[Row]]) -> Column:
-    """The best category by the model of the row's fold, or null if that fold has none.
+def _most_likely(products: DataFrame, models: DataFrame, shares: int, blocks: int) -> DataFrame:
+    """Each row's best category by the model of its fold, or null if that fold has none.
 
-    A log-likelihood is linear in a measure's presence, value and square, so a batch of rows is
-    scored against all categories by one matrix product.
+    A log-likelihood is linear in a measure's presence, value and square, so a share of the rows is
+    scored against a block of categories by one matrix product.
     """
-    linear = {}
-    for fold, categories in models.items():
-        mean = np.array([category.means for category in categories])
-        variance = np.array([category.variances for category in categories])
+    identity, measures = ["line_no", "product_id", "known_category"], list(PRODUCT_MEASURES)
+
+    def best_in_block(rows: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or block.empty:
+            return rows[identity].assign(category=None, surprise=np.inf)
+        block = block.sort_values("category")
+        mean, variance = np.stack(block["means"]), np.stack(block["variances"])
         present = -(mean**2 / variance + np.log(variance)) / 2
-        linear[fold] = (
-            np.array([category.known_category for category in categories], dtype=object),
-            np.hstack([present, mean / variance, -0.5 / variance]).T,
-            np.log([category.products for category in categories]),
-        )
-
-    @F.pandas_udf("string")
-    def most_likely(folds: pd.Series, measures: pd.DataFrame) -> pd.Series:
-        values = measures.fillna(0.0).to_numpy()
-        terms = np.hstack([measures.notna(), values, values**2])
-        best = np.full(len(folds), None, dtype=object)
-        for fold, (names, weights, log_priors) in linear.items():
-            in_fold = (folds == fold).to_numpy()
-            best[in_fold] = names[(terms[in_fold] @ weights + log_priors).argmax(axis=1)]
-        return pd.Series(best)
-
-    return most_likely("fold", F.struct(*PRODUCT_MEASURES))
-
-
-def _another_products_category(labelled: DataFrame) -> Column:
-    """For a catalogue so small that all labelled products share the row's own fold."""
-    example = F.struct("product", "known_category")
-    category = F.lit(None)
-    for product, name in filter(None, labelled.agg(F.min(example), F.max(example)).first()):
-        category = F.when(F.col("product") != product, name).otherwise(category)
-    return category
+        weights = np.hstack([present, mean / variance, -0.5 / variance])
+        values = rows[measures].fillna(0.0).to_numpy()
+        terms = np.hstack([rows[measures].notna(), values, values**2])
+        scores = terms @ weights.T + np.log(block["products"].to_numpy())
+        best = block["category"].to_numpy()[scores.argmax(axis=1)]
+        return rows[identity].assign(category=best, surprise=-scores.max(axis=1))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    rows = products.select(
+        *identity,
+        *measures,
+        "fold",
+        F.pmod(F.hash("line_no"), F.lit(shares)).alias("share"),
+        every(blocks).alias("block"),
+    )
+    categories = models.select(
+        "*", every(shares).alias("share"), F.pmod(F.hash("category"), F.lit(blocks)).alias("block")
+    )
+    tile = ["fold", "share", "block"]
+    schema = f"{products.select(*identity).schema.toDDL()}, category string, surprise double"
+    return (
+        rows.groupBy(*tile)
+        .cogroup(categories.groupBy(*tile))
+        .applyInPandas(best_in_block, schema)
+        .groupBy(*identity)
+        .agg(F.min(F.struct("surprise", "category")).category.alias("predicted_category"))
+    )

@@ -17,8 +17,6 @@ from shopledger.sources.scratch import materialize
 PRIOR_EFFECT = 0.4
 # Probabilities keep this many decimals; further ones depend on the order in which sums were added.
 DECIMALS = 6
-# Probabilities are graded in this many equal steps, which bounds the table that is sorted.
-GRADING_STEPS = 10_000
 
 
 def fit_and_save(
@@ -59,9 +57,10 @@ def score(cases: DataFrame, path: str) -> DataFrame:
 def quality(scored: DataFrame, probability: str, outcome: str) -> DataFrame:
     """One row on how well the probabilities rank and match the boolean outcomes.
 
-    ``auc`` is the area under the ROC curve, and null unless both outcomes occur.
+    ``auc`` is the exact area under the ROC curve, and null unless both outcomes occur. Only the
+    distinct probabilities are sorted, and ``DECIMALS`` bounds their number.
     """
-    steps = scored.groupBy(F.floor(F.col(probability) * GRADING_STEPS).alias("step")).agg(
+    steps = scored.groupBy(F.col(probability).alias("step")).agg(
         F.count_if(outcome).alias("yes"),
         F.count_if(~F.col(outcome)).alias("no"),
         F.sum(probability).alias("expected"),

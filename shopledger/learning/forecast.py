@@ -5,13 +5,14 @@ the whole shop, and each state gets its recent share:
 
     forecast = weekly trend x yearly peak x share of the weekday x share of the state
 
-Spark reduces the orders to a count per state and day. The shop's curve is then fitted to 364
-daily totals, however many orders there are.
+Spark reduces the orders to a count per state and day. The shop's curve is then fitted to one total
+per day of the whole history, with the settings that would have forecast its last months best.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,8 +26,12 @@ from shopledger.sources.parquet import write_table
 from shopledger.sources.scratch import materialize
 
 WEEKS_PER_YEAR = 52
-# A week further from the trend than this many median absolute deviations is a peak or a slump.
-PEAK_DEVIATIONS = 3
+# A week further from the trend than so many median absolute deviations is a peak or a slump.
+PEAK_DEVIATIONS = (3, 2, 5)
+# A week this many weeks old counts half as much towards the curve.
+HALF_LIVES = (52, 26, 13)
+# Those settings are tried on this many periods at the end of the history.
+BACKTESTS = 6
 # The trend is fitted this many times, each time without the peaks that the last fit showed.
 TREND_FITS = 5
 MIN_WEEKS_FOR_SLOPE = 8
@@ -54,7 +59,7 @@ def forecast_daily_orders(
     history = daily.where(F.col("order_day") < start).withColumn(
         "age", F.datediff(F.lit(start), "order_day")
     )
-    whole_shop = project_days(_last_year_by_day(history), num_days)
+    whole_shop = project_days(_orders_by_day(history), num_days)
     forecast = (
         _state_shares(history)
         .select("*", F.posexplode(F.lit(whole_shop.tolist())).alias("days_ahead", "all_states"))
@@ -70,22 +75,44 @@ def forecast_daily_orders(
 
 
 def project_days(history: np.ndarray, num_days: int) -> np.ndarray:
-    """Continue a series of at most 52 weeks of daily counts."""
+    """Continue a series of daily counts of any length."""
+
+    def past_error(settings: tuple[float, float]) -> float:
+        cuts = range(len(history) - num_days, 0, -num_days)[:BACKTESTS]
+        return sum(
+            np.abs(_project(history[:cut], num_days, *settings) - history[cut:][:num_days]).sum()
+            for cut in cuts
+        )
+
+    return _project(history, num_days, *min(product(PEAK_DEVIATIONS, HALF_LIVES), key=past_error))
+
+
+def _project(
+    history: np.ndarray, num_days: int, peak_deviations: float, half_life: float
+) -> np.ndarray:
     if len(history) < 7:
         return np.full(num_days, history.mean() if len(history) else 0.0)
     days = history[len(history) % 7 :].reshape(-1, 7)
     weeks, totals = np.arange(-len(days), 0), days.sum(axis=1)
+    weights = 0.5 ** (-weeks / half_life)
+
+    def median(values: np.ndarray) -> float:
+        return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
 
     ordinary = np.full(len(weeks), True)
     for _ in range(TREND_FITS):
         degree = int(ordinary.sum() >= MIN_WEEKS_FOR_SLOPE)
-        trend = np.poly1d(np.polyfit(weeks[ordinary], totals[ordinary], degree))
+        trend = np.poly1d(np.polyfit(weeks, totals, degree, w=np.sqrt(weights * ordinary)))
         residuals = totals - trend(weeks)
-        deviations = np.abs(residuals - np.median(residuals))
-        ordinary = deviations <= max(PEAK_DEVIATIONS * np.median(deviations), 1)
+        deviations = np.abs(residuals - median(residuals))
+        ordinary = deviations <= max(peak_deviations * median(deviations), 1)
+
+    def per_week_of_year(values: np.ndarray) -> np.ndarray:
+        return np.bincount(weeks % WEEKS_PER_YEAR, weights * values, WEEKS_PER_YEAR)
 
-    peaks = np.ones(WEEKS_PER_YEAR)
-    peaks[weeks[~ordinary]] = (totals / np.maximum(trend(weeks), 1))[~ordinary]
+    usual = np.maximum(trend(weeks), 1)
+    expected, found = per_week_of_year(usual), per_week_of_year(np.where(ordinary, usual, totals))
+    peaks = np.divide(found, expected, out=np.ones(WEEKS_PER_YEAR), where=expected > 0)
     weekdays = days[ordinary].sum(axis=0) + 1
 
     week, weekday = np.divmod(np.arange(num_days), 7)
@@ -93,13 +120,10 @@ def project_days(history: np.ndarray, num_days: int) -> np.ndarray:
     return weekly * weekdays[weekday] / weekdays.sum()
 
 
-def _last_year_by_day(history: DataFrame) -> np.ndarray:
-    """The shop's orders on each of the last 364 days, or on those since its first order."""
-    span = 7 * WEEKS_PER_YEAR
-    by_age = history.groupBy(F.least("age", F.lit(span + 1))).agg(F.sum("orders"))
-    counts = dict(by_age.take(span + 1))
-    oldest = min(max(counts, default=0), span)
-    return np.array([counts.get(age, 0) for age in range(oldest, 0, -1)], dtype=float)
+def _orders_by_day(history: DataFrame) -> np.ndarray:
+    """The shop's orders on each day since its first. The calendar bounds what is collected."""
+    counts = dict(history.groupBy("age").agg(F.sum("orders")).collect())
+    return np.array([counts.get(age, 0) for age in range(max(counts, default=0), 0, -1)], float)
 
 
 def _state_shares(history: DataFrame) -> DataFrame:

@@ -14,16 +14,17 @@ suggestions wanted plus the products owned finds them exactly, without scoring e
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopledger.functions.amounts import sum_or_zero
 from shopledger.functions.periods import ordered_between
 from shopledger.model import Scope
 from shopledger.operators.dimensions import with_category
 from shopledger.operators.joins import lookup, matched, union_all
 from shopledger.operators.ranking import running_totals
 from shopledger.operators.sales import Sales
-from shopledger.sources.parquet import write_table
+from shopledger.sources.parquet import write_tables
 from shopledger.sources.scratch import materialize
 
 # How many of a customer's own products it takes to weigh as much as everyone else's taste.
@@ -43,31 +44,59 @@ def recommend_products(
     Stores ``suggestions``, and ``quality``: how many were bought in the following year, beside the
     same figure for suggesting the most popular products.
     """
-    bought = materialize(with_category(_bought(sales), products))
+    orders = _orders(sales)
+    twins = materialize(_twins(orders))
+    bought = materialize(with_category(_bought(orders, twins, sales.all_items), products))
     owned, later = bought.where(F.col("in_year")), bought.where(~F.col("in_year"))
     pages = materialize(_shelf_pages(owned))
-    suggestions = write_table(_suggest(owned, pages, count), output_dir, "suggestions")
+    chosen = materialize(_suggest(owned, pages, count))
+    for_all = lookup(twins, chosen, "customer_id").select(
+        F.col("twin").alias("customer_id"), "slot", "product_id"
+    )
 
     baseline = _most_popular(matched(owned, later, "customer_id"), pages, count)
-    methods = {"model": suggestions, "baseline": baseline}
+    methods = {"model": chosen, "baseline": baseline}
     hits = (
         union_all(rows.withColumn("method", F.lit(name)) for name, rows in methods.items())
-        .join(later, ["customer_id", "product_id"], "left_semi")
-        .agg(*[F.count_if(F.col("method") == name).alias(f"{name}_hits") for name in methods])
+        .join(later, ["customer_id", "product_id"])
+        .agg(*[_weight_if(F.col("method") == name).alias(f"{name}_hits") for name in methods])
     )
-    write_table(hits, output_dir, "quality")
-    return suggestions
+    return write_tables({"suggestions": for_all, "quality": hits}, output_dir)["suggestions"]
+
+
+def _weight_if(condition: Column) -> Column:
+    return sum_or_zero(F.when(condition, F.col("weight")))
 
 
-def _bought(sales: Sales) -> DataFrame:
-    """The distinct products of each customer, either ``in_year`` or in the year after."""
+def _orders(sales: Sales) -> DataFrame:
+    """The distinct order ids of each customer, either ``in_year`` or in the year after."""
     scope = sales.scope
     both_years = ordered_between(scope.start, Scope(scope.year + 1).end) & scope.has_status()
-    buyers = sales.all_orders.where(both_years).select(
-        "order_id", "customer_id", scope.in_year().alias("in_year")
+    orders = sales.all_orders.where(both_years).withColumn("in_year", scope.in_year())
+    return orders.select("order_id", "customer_id", "in_year").dropna().distinct()
+
+
+def _twins(orders: DataFrame) -> DataFrame:
+    """Each customer as ``twin`` of the least one with the same order ids, and their ``weight``.
+
+    Twins get the same suggestions, so an order id that very many customers share has its products
+    listed once, not once for each of them. Sets of ids are compared by two 64-bit hashes.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "order_id", "in_year")) for seed in (1, 2)]
+    histories = orders.groupBy(F.col("customer_id").alias("twin")).agg(
+        F.concat_ws(" ", *hashes).alias("history")
+    )
+    leaders = histories.groupBy("history").agg(
+        F.min("twin").alias("customer_id"), F.count("*").alias("weight")
     )
-    contents = sales.all_items.select("order_id", "product_id")
-    pairs = lookup(contents.dropna().distinct(), buyers.dropna().distinct(), "order_id")
+    return lookup(histories, leaders, "history").drop("history")
+
+
+def _bought(orders: DataFrame, twins: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The distinct products of each customer who stands for their twins."""
+    leaders = twins.where(F.col("twin") == F.col("customer_id")).drop("twin")
+    contents = order_items.select("order_id", "product_id").dropna().distinct()
+    pairs = lookup(contents, lookup(orders, leaders, "customer_id"), "order_id")
     return pairs.drop("order_id").distinct()
 
 
@@ -80,7 +109,7 @@ def _on_shelves(rows: DataFrame) -> DataFrame:
 def _shelf_pages(owned: DataFrame) -> DataFrame:
     """Each shelf's products by falling number of buyers, ``PAGE_SIZE`` to a row."""
     popularity = owned.groupBy("product_id", "category").agg(
-        F.count("*").alias("buyers"), F.lit(1).alias("products")
+        F.sum("weight").alias("buyers"), F.lit(1).alias("products")
     )
     most_bought_first = [F.desc("buyers"), "product_id"]
     ranked = running_totals(
@@ -91,7 +120,7 @@ def _shelf_pages(owned: DataFrame) -> DataFrame:
         "product_id",
         place.alias("place"),
         (ranked.buyers / ranked.total_buyers).alias("share"),
-        (ranked.buyers / owned.agg(F.count("*")).scalar()).alias("overall_share"),
+        (ranked.buyers / owned.agg(F.sum("weight")).scalar()).alias("overall_share"),
     )
     return (
         ranked.select("shelf", F.ceil(place / PAGE_SIZE).alias("page"), entry.alias("entry"))

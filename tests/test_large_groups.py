@@ -10,11 +10,15 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopledger import Sales
+from shopledger.learning.recommendations import recommend_products
 from shopledger.operators import components, joins, ranking
 from shopledger.operators.product_pairs import products_bought_together
+from shopledger.operators.reports import sales_by_state
 from shopledger.operators.status_feed import status_history
+from shopledger.sources.dataset import SCHEMAS
 from shopledger.sources.literals import literal_rows
 from tests.small_shop import build_shop
 from tests.support import assert_rows, settings, table
@@ -106,6 +110,49 @@ def test_a_giant_basket_is_counted_without_listing_its_pairs(spark):
     assert_rows(found.select("product_a", "product_b"), couples)
 
 
+def test_any_number_of_large_baskets_is_paired_only_in_overlaps(spark):
+    products = spark.range(150_000).select(F.col("id").cast("string").alias("product_id"), "id")
+    baskets = F.array(F.concat(F.lit("large "), F.col("id") % 50), F.concat(F.lit("alone "), "id"))
+    items = products.withColumn("order_id", F.explode(baskets))
+    orders = items.select("order_id").distinct().withColumns(
+        {
+            "order_date": F.lit("2017-05-05").cast("timestamp_ntz"),
+            "order_status": F.lit("delivered"),
+        }
+    )
+    assert_rows(products_bought_together(Sales(orders, items)), [])
+
+
+@pytest.fixture
+def crowd(spark):
+    """20,000 rows with all columns of the shop, and ids that differ from row to row."""
+    ids = dict.fromkeys(["order_id", "customer_id", "product_id"], F.col("id").cast("string"))
+    texts = {"order_status": "delivered", "customer_state": "SP", "category": "gifts"}
+    typed = {
+        "order_date": F.lit("2017-05-05").cast("timestamp_ntz"),
+        "price": F.lit(2).cast("decimal(18,2)"),
+    }
+    rows = spark.range(20_000).withColumns(
+        ids | typed | {name: F.lit(text) for name, text in texts.items()}
+    )
+    return lambda name, **same: rows.withColumns(same).to(StructType.fromDDL(SCHEMAS[name]))
+
+
+def test_a_customer_on_many_rows_of_both_tables(crowd):
+    one = F.lit("one")
+    sales = Sales(crowd("shop_orders", customer_id=one), crowd("shop_order_items"))
+    found = sales_by_state(sales, crowd("shop_customers", customer_id=one))
+    assert_rows(found, [("SP", 800_000_000, 400_000_000, 2)])
+
+
+def test_an_order_id_with_many_customers_and_many_products(crowd, tmp_path):
+    shared = F.when(F.col("id") == 0, "apart").otherwise("shared")
+    sales = Sales(crowd("shop_orders", order_id=shared), crowd("shop_order_items", order_id=shared))
+    found = recommend_products(sales, crowd("shop_products"), str(tmp_path), count=2)
+    expected = [("0", 1, "1"), ("0", 2, "10"), *((str(n), 1, "0") for n in range(1, 20_000))]
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_a_long_chain_takes_few_passes(spark, draw, monkeypatch, shuffled):
     chain = draw.sample(range(500), 500) if shuffled else list(range(500))

@@ -1,5 +1,6 @@
 """The models on held-out data, and on data with odd rows or none. No model sees the future."""
 
+import itertools
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from math import log
@@ -132,7 +133,7 @@ def test_lapses_are_ranked_and_calibrated(spark, large_sample_dir, tmp_path):
     assert area_under_curve(scores, outcomes) >= 0.65
     assert np.mean(scores) == pytest.approx(np.mean(outcomes), abs=0.1)
     report = spark.read.parquet(str(tmp_path / "quality")).first()
-    assert report.auc == pytest.approx(area_under_curve(scores, outcomes), abs=0.001)
+    assert report.auc == pytest.approx(area_under_curve(scores, outcomes), abs=1e-12)
 
 
 def test_lapses_ignore_later_orders(spark, messy_dir, tmp_path):
@@ -163,6 +164,24 @@ def test_risks_ignore_the_statuses_of_the_scored_orders(spark, messy_dir, tmp_pa
     assert_rows(again.drop("failed"), rows_of(found.drop("failed")))
 
 
+def test_the_category_of_any_item_affects_the_risk(spark, tmp_path):
+    orders = [
+        (
+            f"{year}-{number}-{second}",
+            "u1",
+            f"{year}-05-05T00:00:00",
+            status,
+            [("p1", 5), (second, 5)],
+        )
+        for year, count in [(2017, 50), (2018, 1)]
+        for number in range(count)
+        for second, status in [("p2", "delivered"), ("p3", "canceled")]
+    ]
+    found = predict_cancellations(build_shop(spark, orders), str(tmp_path))
+    risks = dict(rows_of(found.select("failed", "risk")))
+    assert risks[True] > 0.7 > 0.3 > risks[False]
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, large_sample_dir, tmp_path):
     data = Dataset(spark, large_sample_dir)
     bought = purchases(data["shop_orders"])
@@ -196,6 +215,26 @@ def test_a_peak_leaves_the_trend_alone_and_returns_a_year_later():
     assert project_days(daily[:364], 364) == pytest.approx(daily[364:], rel=0.001)
 
 
+def test_a_peak_of_the_year_before_last_still_counts():
+    flat = np.full(728, 100.0)
+    peaked = flat + 100 * (np.arange(728) < 7)
+    assert project_days(flat, 14) == pytest.approx(np.full(14, 100))
+    assert (project_days(peaked, 14) > 101).tolist() == 7 * [True] + 7 * [False]
+
+
+def test_the_rarest_of_very_many_categories_are_predicted(spark, tmp_path):
+    sizes = list(
+        enumerate(itertools.product(["1", "10", "100", "1000", "10000", "100000"], repeat=4))
+    )
+    rows = [
+        (20 * n + copy, f"p{n}-{copy}", f"category {n}", *measures)
+        for n, measures in sizes
+        for copy in range(15 if n < 1_000 else 10)
+    ]
+    found = predict_categories(table(spark, "raw_products", rows), str(tmp_path))
+    assert found.where("known_category = predicted_category").count() == len(rows)
+
+
 def test_categories_are_learned_from_measures(spark, sample_dir, tmp_path):
     raw = Dataset(spark, sample_dir)["raw_products"]
     found = predict_categories(raw, str(tmp_path)).collect()
