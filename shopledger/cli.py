@@ -9,18 +9,19 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.learning import cancellation, categories, forecast, lapse, recommendations, segments
-from shopledger.model import DEFAULT_SCOPE, Scope
+from shopledger.model import DEFAULT_SCOPE, RawExport, Scope
 from shopledger.operators.checks import row_counts
 from shopledger.operators.sales import purchases
 from shopledger.plans import analysis, clean_layer, reporting, workflow
-from shopledger.plans.loads import ShopStore
+from shopledger.plans.loads import ShopStore, load_and_report
+from shopledger.plans.mart import build_sales_mart
+from shopledger.plans.repair import repair_shop
 from shopledger.plans.restatement import RestatedKpis
 from shopledger.queries import all_queries
 from shopledger.session import session_builder
-from shopledger.sources import csv_tables, inbox
+from shopledger.sources import csv_tables, inbox, raw_files
 from shopledger.sources.dataset import Dataset
 from shopledger.sources.parquet import write_table
-from shopledger.sources.scratch import materialize
 from shopledger.streaming.ingest import CleanOrders, ItemFiles
 from shopledger.streaming.sales import CustomerActivity, MonthlyRevenue
 from shopledger.streaming.status import CurrentOrders, DailyStatusCounts, OverdueOrders
@@ -56,27 +57,30 @@ MODELS: dict[str, Callable[[Dataset, str, Scope], DataFrame]] = {
 
 def run(spark: SparkSession, args: Namespace) -> Results:
     """Clean, publish, check, analyse and report. Resumes where it was stopped."""
-    return workflow.raw_to_reports(spark, args.raw, args.output, _scope(args), dict(args.file))
+    return workflow.raw_to_reports(
+        spark, args.raw, args.output, _scope(args), dict(args.file), args.multi_line, args.set_aside
+    )
 
 
 def clean(spark: SparkSession, args: Namespace) -> Results:
     """Clean the five raw CSV files into four CSV tables."""
-    return clean_layer.build_clean_layer(spark, args.raw, args.output, dict(args.file))
+    return clean_layer.build_clean_layer(
+        spark, args.raw, args.output, dict(args.file), args.multi_line, args.set_aside
+    )
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> Results:
     """Keep the raw rows that cleaning drops, with their reasons."""
-    export = csv_tables.read_export(spark, csv_tables.export_paths(args.raw, dict(args.file)))
-    # The customers are compared with themselves by line number, which must therefore be fixed.
+    export = _read_export(spark, args, keep_text=True)
     rejected = clean_layer.quarantine_rejected_rows(
-        materialize(export.customers), export.orders, export.order_items, args.output
+        export.customers, export.orders, export.order_items, args.output
     )
     return rejected.groupBy("source_table", "reason").count()
 
 
 def publish(spark: SparkSession, args: Namespace) -> Results:
     """Load the four clean CSV tables into a dataset folder of typed tables."""
-    published = clean_layer.publish_clean_layer(spark, args.clean, args.output)
+    published = clean_layer.publish_clean_layer(spark, args.clean, args.output, args.multi_line)
     if args.database:
         clean_layer.register_in_catalog(spark, args.output, args.database)
     return row_counts(published._asdict())
@@ -87,6 +91,16 @@ def check(spark: SparkSession, args: Namespace) -> Results:
     return analysis.run_data_checks(Dataset(spark, args.data).shop(), args.output)
 
 
+def repair(spark: SparkSession, args: Namespace) -> Results:
+    """Write a dataset that passes all checks, and keep the removed rows with their reasons."""
+    return repair_shop(Dataset(spark, args.data).shop(), args.output)
+
+
+def mart(spark: SparkSession, args: Namespace) -> Results:
+    """Write sales facts with customer, product and date dimensions."""
+    return build_sales_mart(Dataset(spark, args.data).shop(), args.output)
+
+
 def kpis(spark: SparkSession, args: Namespace) -> Results:
     """Compute the six sales results."""
     data = Dataset(spark, args.data)
@@ -115,15 +129,18 @@ def workbook(spark: SparkSession, args: Namespace) -> Results:
 
 def load(spark: SparkSession, args: Namespace) -> Results:
     """Merge a raw export into the tables that earlier loads left in the output folder."""
-    export = csv_tables.read_export(spark, csv_tables.export_paths(args.raw, dict(args.file)))
+    export = _read_export(spark, args)
     store = ShopStore(spark, args.output)
     if args.start_from:
         store.start_from(**Dataset(spark, args.start_from).shop()._asdict())
-    store.load_export(export)
+    results = {}
+    if args.report:
+        results["report"] = load_and_report(store, export, args.output, _scope(args))
+    else:
+        store.load_export(export)
     if args.publish:
         Dataset(spark, args.publish).write_shop(store.shop())
-    changes = {name: table.last_written() for name, table in store.tables.items()}
-    return {name: rows.groupBy("action").count() for name, rows in changes.items()}
+    return results | {"changes": store.rows.last_written().groupBy("table_name", "action").count()}
 
 
 def restate(spark: SparkSession, args: Namespace) -> Results:
@@ -189,6 +206,13 @@ def _scope(args: Namespace) -> Scope:
     return Scope(args.year, args.status)
 
 
+def _read_export(spark: SparkSession, args: Namespace, keep_text: bool = False) -> RawExport:
+    paths = raw_files.export_paths(args.raw, dict(args.file))
+    tables = raw_files.read_raw_tables(spark, paths, args.multi_line, args.set_aside, keep_text)
+    write_table(raw_files.malformed_records(tables), args.output, "malformed_records")
+    return raw_files.sound_records(tables)
+
+
 def _table_and_file(text: str) -> tuple[str, str]:
     table, separator, file_name = text.partition("=")
     if not separator:
@@ -216,6 +240,9 @@ def _parser() -> ArgumentParser:
         "--rows": {"type": int, "default": 20, "help": "rows to print (default: %(default)s)"},
         "--interval": {"help": 'keep running, with a batch every "1 minute" or the like'},
         "--files-per-batch": {"type": int, "default": 1_000, "help": "default: %(default)s"},
+        "--multi-line": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+        "--set-aside": {"action": "store_true", "help": "keep malformed records apart and go on"},
+        "--report": {"action": "store_true", "help": "compare checks and KPIs before and after"},
         "--file": {
             "type": _table_and_file,
             "action": "append",
@@ -225,17 +252,20 @@ def _parser() -> ArgumentParser:
         },
     }
     scope, pace = ["--year", "--status"], ["--interval", "--files-per-batch"]
+    reading = ["--file", "--multi-line", "--set-aside"]
     commands = {
-        run: ["raw", "output", "--file", *scope],
-        clean: ["raw", "output", "--file"],
-        quarantine: ["raw", "output", "--file"],
-        publish: ["clean", "output", "--database"],
+        run: ["raw", "output", *reading, *scope],
+        clean: ["raw", "output", *reading],
+        quarantine: ["raw", "output", *reading],
+        publish: ["clean", "output", "--database", "--multi-line"],
         check: ["data", "output"],
+        repair: ["data", "output"],
+        mart: ["data", "output"],
         kpis: ["data", "output", *scope],
         customers: ["data", "output", *scope],
         dashboard: ["data", "output", *scope],
         workbook: ["data", "output", *scope],
-        load: ["raw", "output", "--file", "--start-from", "--publish"],
+        load: ["raw", "output", *reading, "--start-from", "--publish", "--report", *scope],
         restate: ["data", "output", *scope],
         stream: ["job", "data", "output", *pace, *scope],
         ingest: ["inbox", "output", *pace],

@@ -33,6 +33,13 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def confirm_none(findings: Mapping[str, DataFrame]) -> None:
+    """Raise ``RuntimeError`` unless all these tables of offending rows are empty."""
+    found = dict(row_counts(findings).where(F.col("num_rows") > 0).collect())
+    if found:
+        raise RuntimeError(f"The written tables fail these checks: {found}.")
+
+
 def null_orders(orders: DataFrame) -> DataFrame:
     """Orders without an id, a customer or a date. An order may lack its status."""
     return null_rows(orders, "order_id", "customer_id", "order_date")

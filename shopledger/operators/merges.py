@@ -62,17 +62,20 @@ def product_changes(
     return _with_upsert_action(translated, products, "product_id", ["category"])
 
 
-def load_preview(shop: Shop, export: RawExport) -> DataFrame:
-    """How many of the export's rows would have each action, per table, if it were loaded."""
-    changes = Shop(
+def export_changes(shop: Shop, export: RawExport) -> Shop:
+    return Shop(
         customer_changes(shop.customers, export.customers),
         order_changes(shop.orders, export.orders, export.customers),
         order_item_changes(shop.order_items, export.order_items),
         product_changes(shop.products, export.products, export.category_translation),
     )
+
+
+def load_preview(shop: Shop, export: RawExport) -> DataFrame:
+    """How many of the export's rows would have each action, per table, if it were loaded."""
     actions = union_all(
         rows.select(F.lit(name).alias("table_name"), "action")
-        for name, rows in changes._asdict().items()
+        for name, rows in export_changes(shop, export)._asdict().items()
     )
     return actions.groupBy("table_name", "action").agg(F.count("*").alias("num_rows"))
 

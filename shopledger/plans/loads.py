@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.model import SHOP_KEYS, SHOP_TABLES, RawExport, Shop
-from shopledger.operators import merges
+from shopledger.concurrency import for_each_together
+from shopledger.model import DEFAULT_SCOPE, SHOP_KEYS, SHOP_TABLES, RawExport, Scope, Shop
+from shopledger.operators import merges, reports
+from shopledger.operators.joins import union_all
+from shopledger.operators.sales import Sales
+from shopledger.plans.analysis import run_data_checks
+from shopledger.sources.parquet import write_table
+from shopledger.sources.scratch import Workspace
 from shopledger.sources.stored_table import VERSION, StoredTable
 
 # The column by which an export's rows replace loaded ones.
@@ -19,31 +25,31 @@ KEPT = "kept"
 class ShopStore:
     """The four tables below one folder, kept up to date export by export.
 
-    A load writes only the export's rows, and changes its table all at once or not at all. Loading
-    the same export again changes no value. Each load returns the whole table with an ``action``
-    per row, which is ``kept`` for the rows that it left alone.
+    The rows of all four lie in one stored table, in files of their own, so a load changes all of
+    them at once or none. It writes only the export's rows, and loading the same export again
+    changes no value. Each load returns whole tables with an ``action`` per row, which is ``kept``
+    for the rows that it left alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.tables = {
-            name: StoredTable(
-                spark, f"{folder}/{name}", f"{table.schema}, action string", MERGE_KEYS[name]
-            )
-            for name, table in SHOP_TABLES.items()
-        }
+        types = {f.name: f.data_type for table in SHOP_TABLES.values() for f in table.fields}
+        types |= dict.fromkeys(["table_name", "merge_key", "action"], "string")
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+        self.rows = StoredTable(spark, f"{folder}/rows", schema, "merge_key")
 
     def start_from(self, **initial: DataFrame) -> ShopStore:
-        """Give the named tables their first rows. A table that exists already stays as it is."""
-        for name, rows in initial.items():
-            if not self.tables[name].exists():
-                self.tables[name].replace(rows.withColumn("action", F.lit(KEPT)))
+        """Give the named tables their first rows. A store that exists already stays as it is."""
+        if not self.rows.exists():
+            self.rows.replace(_together(initial).withColumn("action", F.lit(KEPT)))
         return self
 
     def read(self, name: str) -> DataFrame:
-        return self.tables[name].read().drop("action")
+        return _table(self.rows.read(), name)
 
     def shop(self) -> Shop:
-        return Shop(*map(self.read, Shop._fields))
+        """The four tables as of one and the same load."""
+        rows = self.rows.read()
+        return Shop(*(_table(rows, name) for name in Shop._fields))
 
     def merge_customers(self, raw_customers: DataFrame) -> DataFrame:
         return self._load("customers", merges.customer_changes, raw_customers)
@@ -58,14 +64,53 @@ class ShopStore:
         return self._load("products", merges.product_changes, raw_products, translation)
 
     def load_export(self, export: RawExport) -> Shop:
-        """Load all four tables, those that others refer to first."""
-        customers = self.merge_customers(export.customers)
-        products = self.upsert_products(export.products, export.category_translation)
-        orders = self.upsert_orders(export.orders, export.customers)
-        return Shop(customers, orders, self.replace_order_items(export.order_items), products)
+        """Load all four tables as one unit."""
+        rows = self._upsert(merges.export_changes(self.shop(), export)._asdict())
+        return Shop(*(_table(rows, name, "action") for name in Shop._fields))
 
     def _load(self, name: str, changes: Callable[..., DataFrame], *raw: DataFrame) -> DataFrame:
-        table = self.tables[name]
-        table.upsert(changes(self.read(name), *raw))
-        action = F.when(F.col(VERSION) == table.version(), F.col("action")).otherwise(KEPT)
-        return table.read_with_versions().withColumn("action", action).drop(VERSION)
+        return _table(self._upsert({name: changes(self.read(name), *raw)}), name, "action")
+
+    def _upsert(self, changes: Mapping[str, DataFrame]) -> DataFrame:
+        self.rows.upsert(_together(changes))
+        action = F.when(F.col(VERSION) == self.rows.version(), F.col("action")).otherwise(KEPT)
+        return self.rows.read_with_versions().withColumn("action", action)
+
+
+def load_and_report(
+    store: ShopStore, export: RawExport, output_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Load an export; store and return each check and headline KPI from before and after it.
+
+    The findings go to ``checks_before`` and ``checks_after``. They stop nothing and remove no row.
+    """
+    spark, states = store.rows.spark, {"before": store.shop()}
+    store.load_export(export)
+    with Workspace() as work:
+        # Every check reads the tables again, so the load is laid over them only once.
+        loaded = work.keep(store.rows.read().drop("merge_key", "action"))
+        states["after"] = Shop(*(_table(loaded, name) for name in Shop._fields))
+
+        def measure(state: str) -> DataFrame:
+            shop, value = states[state], f"value_{state}"
+            findings = run_data_checks(shop, f"{output_dir}/checks_{state}").toDF("metric", value)
+            cards = reports.kpi_summary(Sales(shop.orders, shop.order_items, scope))
+            numbers = cards.select(*[F.col(name).cast("double") for name in cards.columns])
+            return findings.union(numbers.unpivot([], None, "metric", value))
+
+        before, after = for_each_together(spark, states, measure).values()
+        return write_table(before.join(after, "metric"), output_dir, "load_report")
+
+
+def _together(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(
+        rows.withColumns(
+            {"table_name": F.lit(name), "merge_key": F.concat(F.lit(f"{name} "), MERGE_KEYS[name])}
+        )
+        for name, rows in tables.items()
+    )
+
+
+def _table(rows: DataFrame, name: str, *more: str) -> DataFrame:
+    columns = [field.name for field in SHOP_TABLES[name].fields]
+    return rows.where(F.col("table_name") == name).select(*columns, *more)

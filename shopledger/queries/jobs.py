@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators.checks import column_profile
-from shopledger.plans import analysis, clean_layer, reporting, workflow
+from shopledger.plans import analysis, clean_layer, mart, repair, reporting, workflow
 from shopledger.queries.shapes import one_row_per_number, with_doubles
 from shopledger.sources.csv_tables import write_csv_tables
 from shopledger.sources.dataset import Dataset
@@ -43,6 +43,18 @@ def run_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.run_data_checks(Dataset(spark, data_dir).shop(), scratch_folder(spark))
 
 
+def repair_loaded_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the shop that passes all checks, and count what was kept and removed."""
+    return with_doubles(repair.repair_shop(Dataset(spark, data_dir).shop(), scratch_folder(spark)))
+
+
+def build_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write sales facts with customer, product and date dimensions, and return them joined."""
+    return with_doubles(
+        mart.build_sales_mart(Dataset(spark, data_dir).shop(), scratch_folder(spark))
+    )
+
+
 def run_core_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the six sales KPIs, and return every number in them."""
     data = Dataset(spark, data_dir)

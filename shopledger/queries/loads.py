@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import merges, status_feed
-from shopledger.plans.loads import ShopStore
+from shopledger.operators import hindsight, merges, status_feed
+from shopledger.plans.loads import ShopStore, load_and_report
 from shopledger.plans.restatement import RestatedKpis
 from shopledger.queries.shapes import with_doubles
 from shopledger.sources.dataset import Dataset
@@ -19,6 +21,13 @@ def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.load_preview(data.shop(), data.export())
 
 
+def load_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export into all four tables at once; the checks and KPIs before and after."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark)
+    store = ShopStore(spark, folder).start_from(**data.shop()._asdict())
+    return load_and_report(store, data.export(), folder)
+
+
 def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with the export's new ones added; known ones keep their location."""
     data = Dataset(spark, data_dir)
@@ -64,3 +73,19 @@ def restate_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     kpis = RestatedKpis(data.sales(), scratch_folder(spark))
     kpis.apply(data["order_changes"])
     return with_doubles(kpis.read())
+
+
+def monthly_kpis_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly KPIs of 2017 as they stood on each first of a month, up to March 2018."""
+    data = Dataset(spark, data_dir)
+    sales = data.sales()
+    moments = [date(sales.scope.year + month // 12, month % 12 + 1, 1) for month in range(1, 15)]
+    return with_doubles(hindsight.monthly_kpis_as_of(sales, data["order_changes"], moments))
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders still open at the end of each day, by status, with the value of their items."""
+    data = Dataset(spark, data_dir)
+    return with_doubles(
+        hindsight.daily_order_backlog(data["order_changes"], data["shop_order_items"])
+    )

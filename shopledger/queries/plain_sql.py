@@ -2,7 +2,8 @@
 
 The statements in ``sql/`` ignore scale on purpose: they list every pair and sort every group, so
 they are an independent test of the Spark jobs. A line ``-- uses: a, b`` makes other statements
-available as tables, and ``$missing`` and ``$padding`` stand for the rules on raw text.
+available as tables, and ``$(a)`` puts one in place as a subquery. ``$missing`` and ``$padding``
+stand for the rules on raw text.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ def plain_sql() -> dict[str, str]:
     def complete(name: str) -> str:
         lines = re.findall(r"^-- uses: (.+)$", texts[name], re.MULTILINE)
         uses = [used for line in lines for used in line.split(", ")]
+        text = re.sub(r"\$\((\w+)\)", lambda used: f"(\n{complete(used[1])})", texts[name])
         if not uses:
-            return texts[name]
+            return text
         tables = ",\n".join(f"{used} AS (\n{complete(used)})" for used in uses)
-        return f"WITH {tables}\nSELECT * FROM (\n{texts[name]})\n"
+        return f"WITH {tables}\nSELECT * FROM (\n{text})\n"
 
     return {
         path.stem: Template(complete(path.stem)).substitute(_RAW_TEXT_RULES)

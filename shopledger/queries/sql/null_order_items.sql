@@ -1,3 +1,3 @@
 SELECT * REPLACE (price::DOUBLE AS price)
 FROM shop_order_items
-WHERE (order_id || order_item_id || product_id || price) IS NULL
+WHERE order_id IS NULL OR order_item_id IS NULL OR product_id IS NULL OR price IS NULL

@@ -1 +1 @@
-SELECT * FROM shop_orders WHERE (order_id || customer_id || order_date) IS NULL
+SELECT * FROM shop_orders WHERE order_id IS NULL OR customer_id IS NULL OR order_date IS NULL

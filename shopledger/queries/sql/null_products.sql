@@ -1 +1 @@
-SELECT * FROM shop_products WHERE (product_id || category) IS NULL
+SELECT * FROM shop_products WHERE product_id IS NULL OR category IS NULL

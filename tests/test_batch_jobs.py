@@ -8,7 +8,7 @@ import pytest
 
 from shopledger import Dataset, Sales, Scope
 from shopledger.operators import cleaning
-from shopledger.plans import analysis, clean_layer, reporting, workflow
+from shopledger.plans import analysis, clean_layer, mart, repair, reporting, workflow
 from shopledger.sources.csv_tables import InputError, read_csv, read_shop_csv
 from tests.small_export import FILES, write_export
 from tests.small_shop import build_shop
@@ -52,6 +52,64 @@ def test_a_bad_input_stops_cleaning_before_any_output(spark, tmp_path, output, t
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_malformed_records_stop_the_job_or_are_set_aside(spark, tmp_path, output, multi_line):
+    # The two bad records are made up for the test.
+    records = [f'o{number},1,"p",10.00' for number in range(1_000)]
+    records[10], records[20] = 'o10,1,"p,10.00', "o20,1,p,1,299.90"
+    items = "\n".join(["order_id,order_item_id,product_id,price", *records])
+    raw = write_export(tmp_path / "raw", order_items=items, products=FILES["products"] + '"')
+    with pytest.raises(InputError, match=r"(?s)order_items\.csv.*products\.csv"):
+        clean_layer.build_clean_layer(spark, raw, output, multi_line=multi_line)
+    assert not (tmp_path / "out").exists()
+
+    summary = clean_layer.build_clean_layer(spark, raw, output, None, multi_line, set_aside=True)
+    assert ("clean_order_items", 998) in rows_of(summary)
+    assert ("order_items", 1_000, 1, 1, 998) in rows_of(
+        spark.read.parquet(f"{output}/record_counts")
+    )
+    aside = [
+        (records[10], "broken_quoting"), (records[20], "extra_fields"), ('"', "broken_quoting")
+    ]
+    assert_rows(
+        spark.read.parquet(f"{output}/malformed_records").select("line_text", "reason"), aside
+    )
+
+
+def test_a_later_file_without_a_column_leaves_earlier_output_intact(spark, tmp_path, output):
+    raw, items = write_export(tmp_path / "raw", order_items=None), tmp_path / "raw/order_items.csv"
+    items.mkdir()
+    (items / "1.csv").write_text(FILES["order_items"])
+    (items / "2.csv").write_text("price,product_id,order_item_id,order_id\n3,p1,3,o1\n")
+    clean_layer.build_clean_layer(spark, raw, output)
+    (items / "3.csv").write_text("order_id,order_item_id,product_id\n")
+    with pytest.raises(InputError, match="3.csv lacks the columns price"):
+        clean_layer.build_clean_layer(spark, raw, output)
+    assert read_shop_csv(spark, output).order_items.count() == 6
+
+
+def test_repairing_again_removes_nothing_and_replaces_the_output(
+    spark, messy_dir, tmp_path, output
+):
+    shop, once = Dataset(spark, messy_dir).shop(), Dataset(spark, str(tmp_path / "once"))
+    repair.repair_shop(shop, output)
+    once.write_shop(Dataset(spark, output).shop())
+    removed = spark.read.parquet(f"{output}/removed_orders").drop("outcome")
+    assert_rows(removed.union(once["shop_orders"]), rows_of(shop.orders))
+    assert_rows(repair.repair_shop(once.shop(), output).select("outcome"), 4 * [("kept",)])
+
+
+def test_the_mart_has_a_folder_per_year_and_a_rerun_replaces_them(spark, tmp_path, output):
+    shop = build_shop(spark)
+    assert mart.build_sales_mart(shop, output).count() == 13
+    assert spark.read.parquet(f"{output}/sales/order_year=2018").count() == 1
+    later = shop._replace(orders=shop.orders.where("order_id = 'o08'"))
+    assert_rows(
+        mart.build_sales_mart(later, output)[["revenue", "category_label"]], [(999, "home goods")]
+    )
+    assert spark.read.parquet(f"{output}/dates").count() == 365
+
+
 def test_cleaning_refuses_to_overwrite_its_input(spark, tmp_path):
     raw = write_export(tmp_path / "raw")
     with pytest.raises(InputError, match="two folders"):

@@ -48,6 +48,12 @@ def test_the_whole_run_with_a_file_of_another_name(shopledger, tmp_path):
     assert "|2017-08|100.00|1|100.0|" in printed
 
 
+def test_line_breaks_in_fields_need_their_option(shopledger, tmp_path):
+    raw = write_export(tmp_path / "raw", products=FILES["products"] + 'p4,"two\nlines"\n')
+    assert main(["clean", raw, str(tmp_path / "out")]) == 1
+    assert "|clean_products|4|" in shopledger("clean", raw, tmp_path / "out", "--multi-line")
+
+
 def test_loading_an_export_twice(shopledger, tmp_path):
     raw = write_export(tmp_path / "raw")
     assert "|inserted|4|" in shopledger("load", raw, tmp_path / "store")

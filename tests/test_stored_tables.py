@@ -12,7 +12,7 @@ from shopledger.queries.shapes import with_doubles
 from shopledger.sources import stored_table
 from shopledger.sources.folders import Location
 from shopledger.sources.literals import literal_rows
-from shopledger.sources.scratch import scratch_folder
+from shopledger.sources.scratch import Workspace, scratch_folder
 from shopledger.sources.stored_table import StoredTable
 from tests.support import assert_rows, rows_of, sql_rows
 
@@ -79,6 +79,27 @@ def test_loading_an_export_again_changes_no_value(spark, messy_dir, tmp_path):
         assert table.where(F.col("action").isin("inserted", "updated")).isEmpty()
 
 
+def test_a_load_that_fails_in_one_table_changes_none(spark, messy_dir, tmp_path):
+    data = Dataset(spark, messy_dir)
+    store, export = ShopStore(spark, str(tmp_path)).start_from(
+        **data.shop()._asdict()
+    ), data.export()
+    failing = export.products.withColumn("product_id", F.raise_error("stopped").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        store.load_export(export._replace(products=failing))
+    for stored, given in zip(store.shop(), data.shop()):
+        assert_rows(stored, rows_of(given))
+
+
+def test_a_workspace_removes_superseded_tables(spark):
+    with Workspace() as work:
+        first = work.keep(spark.range(3))
+        second = work.keep_only(first)
+        files = [Location(spark, rows.inputFiles()[0]) for rows in (first, second)]
+        assert [file.exists() for file in files] == [False, True] and second.count() == 3
+    assert not files[1].exists()
+
+
 def test_restating_in_any_batches_equals_recomputing(spark, messy_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_UPSERTS", 1)
     data = Dataset(spark, messy_dir)
