@@ -44,11 +44,9 @@ def assert_same_rows(actual, expected, ordered=False):
 def duckdb_over(data_dir):
     """An in-process connection with a view of each table of the dataset."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shopledger.cli import STREAMS
 from shopledger.queries import all_queries, sales
-from shopledger.sources.dataset import SCHEMAS
+from shopledger.sources.dataset import SCHEMAS, Dataset
+from tests.small_shop import build_shop
 from tests.support import settings
 
 QUERIES = all_queries()
@@ -41,6 +43,12 @@ HOT_COLUMNS = {
         "raw_customers": ["customer_id"],
         "raw_products": ["product_id"],
     },
+    "both sides": {
+        "shop_customers": ["customer_id"],
+        "shop_orders": ["customer_id", "order_id"],
+        "shop_order_items": ["order_id", "product_id"],
+        "shop_products": ["product_id"],
+    },
 }
 # For each scenario, the queries that join, group or sort by one of its hot columns.
 EXPOSED = {
@@ -69,6 +77,15 @@ EXPOSED = {
         "stream_monthly_revenue",
         "total_revenue",
     ],
+    "both sides": [
+        "cancellation_risk",
+        "category_revenue",
+        "daily_orders_forecast",
+        "lapse_prediction",
+        "monthly_kpis_as_of",
+        "repair_loaded_layer",
+        "state_summary",
+    ],
 }
 # An even spread gives a task 3% of its stage's rows. A hot key gives it a third of one join side.
 MAX_TASK_SHARE = 0.135
@@ -92,25 +109,46 @@ def hot_dir(request, large_sample_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def largest_task_share(spark, event_log_dir, monkeypatch):
-    """Compute a table, and give the largest share of a stage's shuffled rows that one task read."""
-    monkeypatch.setattr("shopledger.sources.replay.LINES_PER_PART", 100)
+def task_ends(spark, event_log_dir):
+    """Run an action, and give the event of each task that ended meanwhile."""
     wait_for_events = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
 
-    def measure(build):
+    def record(action):
         wait_for_events()
         with next(event_log_dir.glob("[!.]*")).open("rb") as log:
             log.seek(0, 2)
-            with settings(spark, IN_MINIATURE):
-                build().write.format("noop").mode("overwrite").save()
+            action()
             wait_for_events()
             ends = [json.loads(line) for line in log if b'"SparkListenerTaskEnd"' in line]
+        return [end for end in ends if "Task Metrics" in end]
+
+    return record
+
+
+@pytest.fixture
+def shuffled_rows(spark, task_ends, monkeypatch):
+    """Compute a table, and give for each stage the shuffled rows that each of its tasks read."""
+    monkeypatch.setattr("shopledger.sources.replay.LINES_PER_PART", 100)
+
+    def measure(build):
         stages = {}
-        for end in ends:
-            shuffled = end.get("Task Metrics", {}).get("Shuffle Read Metrics", {})
-            stages.setdefault(end["Stage ID"], []).append(shuffled.get("Total Records Read", 0))
-        large = [tasks for tasks in stages.values() if sum(tasks) >= MIN_STAGE_ROWS]
-        return max((max(tasks) / sum(tasks) for tasks in large), default=0)
+        with settings(spark, IN_MINIATURE):
+            for end in task_ends(lambda: build().write.format("noop").mode("overwrite").save()):
+                rows = end["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+                stages.setdefault(end["Stage ID"], []).append(rows)
+        return list(stages.values())
+
+    return measure
+
+
+@pytest.fixture
+def largest_task_share(shuffled_rows):
+    """Compute a table, and give the largest share of a large stage's rows that one task read."""
+
+    def measure(build):
+        large = [tasks for tasks in shuffled_rows(build) if sum(tasks) >= MIN_STAGE_ROWS]
+        assert large, "No stage was large enough to measure."
+        return max(max(tasks) / sum(tasks) for tasks in large)
 
     return measure
 
@@ -131,6 +169,38 @@ def test_a_plain_join_would_not_be_split(spark, hot_dir, largest_task_share, mon
     assert share > 2 * MAX_TASK_SHARE
 
 
+@pytest.mark.parametrize(
+    "name", ["clean-orders", "customer-activity", "daily-status-counts", "monthly-revenue"]
+)
+def test_a_small_batch_does_not_read_the_history(spark, sample_dir, tmp_path, task_ends, name):
+    job, followed, fixed = STREAMS[name]
+    source, landing = Dataset(spark, sample_dir), Dataset(spark, str(tmp_path))
+
+    def rows_read_for(start, end):
+        for table in followed:
+            Path(landing.path(table)).mkdir(exist_ok=True)
+            rows = pq.read_table(source.path(table))[start:end]
+            pq.write_table(rows, f"{landing.path(table)}/{start}.parquet")
+        inputs = [landing.stream(table, 1) for table in followed] + [source[t] for t in fixed]
+        ends = task_ends(lambda: job(spark, str(tmp_path / "job")).run(*inputs))
+        return sum(end["Task Metrics"]["Input Metrics"]["Records Read"] for end in ends)
+
+    early, _, late = rows_read_for(0, 100), rows_read_for(200, None), rows_read_for(100, 200)
+    # Only a table of totals per day or month may be read again, and the calendar bounds that.
+    result = job(spark, str(tmp_path / "job")).read()
+    assert 0 < late <= early + (0 if "customer_id" in result.columns else result.count())
+
+
+@pytest.mark.parametrize(
+    "name", ["dominant_category_customers", "frequent_category_sets", "top_categories_by_state"]
+)
+def test_items_out_of_scope_are_shuffled_only_once(spark, tmp_path, shuffled_rows, name):
+    data, shop = Dataset(spark, str(tmp_path)), build_shop(spark)
+    others = spark.range(30_000).selectExpr("string(id)", "1", "'p1'", "CAST(1 AS decimal(18,2))")
+    data.write_shop(shop._replace(order_items=shop.order_items.union(others)))
+    assert sum(map(sum, shuffled_rows(lambda: QUERIES[name](spark, data.folder)))) < 31_000
+
+
 def test_the_scope_reaches_the_scan_and_only_needed_columns_are_read(spark, sample_dir, capsys):
     sales.monthly_revenue(spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out
