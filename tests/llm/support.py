@@ -52,7 +52,6 @@ def least_reachable(ids, links):
     return {one: min(group) for one, group in groups.items()}
 
 
-def sql_rows(query, data_dir, table):
+def sql_rows(query, data_dir):
     with duckdb_over(data_dir) as connection:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return connection.sql(plain_sql(query.__name__)).fetchall()

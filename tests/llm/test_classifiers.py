@@ -8,7 +8,6 @@ from shopledger.llm import language, quality, queries, toxicity, words
 from shopledger.llm.corpus import read_table
 from shopledger.llm.training import SampleLimit, training_sample
 from tests.llm.support import ODD_TEXTS, documents_of, edited, frame, prose, with_clashes
-from tests.support import assert_rows
 
 # Invented alphabets and insults, made up for these tests.
 ALPHABETS = {"el": "αβγδεζηθικ", "one": "abcdefghij", "two": "aeiklmnopq"}

@@ -55,4 +55,4 @@ def test_odd_vectors(spark):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     query = queries.near_duplicate_embeddings
-    assert_rows(query(spark, sample_dir), sql_rows(query, sample_dir, "embeddings"))
+    assert_rows(query(spark, sample_dir), sql_rows(query, sample_dir))

@@ -123,4 +123,4 @@ def test_tiles_are_bounded_and_each_probe_meets_each_target_once(spark):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     query = queries.near_duplicate_documents
-    assert_rows(query(spark, sample_dir), support.sql_rows(query, sample_dir, "documents"))
+    assert_rows(query(spark, sample_dir), support.sql_rows(query, sample_dir))

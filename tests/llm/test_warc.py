@@ -54,7 +54,8 @@ def test_pages_come_back_whole_and_each_payload_is_stored_once(spark, tmp_path):
         (3, None, None, "response", 3),
         (4, "", "", "revisit", 3),
         (None, "http://a/", nested, "response", None),
-        *((at, f"http://b/{at}", "hot", "revisit" if at > 10 else "response", 10) for at in range(10, 99)),
+        (10, "http://b/", "hot", "response", 10),
+        *((at, f"http://b/{at}", "hot", "revisit", 10) for at in range(11, 99)),
     ]
     folder = tmp_path / "archives"
     pages = with_clashes(frame(spark, PAGES, cases))
@@ -134,4 +135,4 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     query = queries.web_archive_round_trip
-    assert_rows(query(spark, sample_dir), sql_rows(query, sample_dir, "pages"))
+    assert_rows(query(spark, sample_dir), sql_rows(query, sample_dir))
