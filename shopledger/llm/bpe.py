@@ -26,7 +26,7 @@ from shopledger.llm.tasks import over_values, slices, struct_of, utf8, values_of
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The text that shares one replay. More makes it faster, and takes about six times that in memory.
+# The text that shares one replay. More makes it faster, and takes about ten times that in memory.
 SHARD_BYTES = 16 << 20
 
 _NONE = -1
@@ -54,10 +54,13 @@ class BytePairCodec:
         self._merges = _Merges([_last_merge(token, ranks) for token in tokens])
 
     @classmethod
-    def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
+    def from_file(
+        cls, path: str, pattern: str = SPLIT_PATTERN, shard_bytes: int = SHARD_BYTES
+    ) -> BytePairCodec:
         """Read a ``.tiktoken`` file: a base64 token and its rank on each line."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return cls(ranks, pattern, shard_bytes)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of each whole text."""

@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.llm.bpe import BytePairCodec
+from shopledger.llm.bpe import SHARD_BYTES, BytePairCodec
 from shopledger.llm.token_counts import UnigramModel
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -29,8 +29,10 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def byte_pair_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
-    return _read_codec(_tokenizer_file(BYTE_PAIR_FILE, tokenizer_dir))
+def byte_pair_codec(
+    tokenizer_dir: str | None = None, shard_bytes: int = SHARD_BYTES
+) -> BytePairCodec:
+    return _read_codec(_tokenizer_file(BYTE_PAIR_FILE, tokenizer_dir), shard_bytes=shard_bytes)
 
 
 def unigram_model(tokenizer_dir: str | None = None) -> UnigramModel:
