@@ -41,7 +41,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``token_ids``, and whether those decode to the text."""
-    trip = byte_pair_codec().round_trip("text")
+    # Small shards leave room beside a heap that the shuffles of the earlier stages have filled.
+    trip = byte_pair_codec(shard_bytes=6 << 20).round_trip("text")
     return (
         on_all_cores(docs)
         .select("doc_id", "text", trip.alias("trip"))
