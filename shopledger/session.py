@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and streams repeat their plans, so generated code is kept, and shared between sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
