@@ -34,10 +34,11 @@ def monthly_kpis_as_of(sales: Sales, messages: DataFrame, moments: Sequence[date
         .groupBy("order_id", "order_date")
         .agg(F.count("*").alias("rows"), F.count_if(sales.scope.has_status()).alias("as_loaded"))
     )
-    orders = lookup(orders, verdicts, "order_id", how="left")
+    # Two lookups in a row by one key would share a shuffle, and a hot id could not be split.
+    per_order = verdicts.join(item_totals(sales.all_items), "order_id", "full")
     counted = F.coalesce(F.get("counts", "moment").cast("int") * F.col("rows"), "as_loaded")
     return (
-        lookup(orders, item_totals(sales.all_items), "order_id", how="left")
+        lookup(orders, per_order, "order_id", how="left")
         .select("*", F.posexplode(F.array(*instants)).alias("moment", "as_of"))
         .withColumns({"counted": counted, "revenue": F.col("order_value") * counted})
         .where((F.col("counted") > 0) & (F.col("order_date") < F.col("as_of")))

@@ -89,7 +89,7 @@ def test_status_runs_that_span_several_slices(spark, many_slices, draw):
 
 
 @pytest.mark.parametrize(("num_large", "min_orders"), [(0, 2), (1, 2), (3, 2), (12, 2), (12, 3)])
-def test_product_pairs_with_bitmaps_and_tiles(spark, draw, num_large, min_orders):
+def test_product_pairs_with_overlaps_and_tiles(spark, draw, num_large, min_orders):
     catalogue = [f"p{number:02}" for number in range(60)]
     sizes = draw.choices([1, 2, 4], k=80) + draw.choices([9, 20, 35], k=num_large)
     baskets = [sorted(draw.sample(catalogue, size)) for size in sizes]
