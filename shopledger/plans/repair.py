@@ -10,7 +10,9 @@ from shopledger.functions.amounts import sum_or_zero
 from shopledger.model import SHOP_KEYS, Shop
 from shopledger.operators import checks
 from shopledger.operators.joins import lookup, union_all
+from shopledger.sources.csv_tables import InputError
 from shopledger.sources.dataset import Dataset
+from shopledger.sources.folders import Location
 from shopledger.sources.parquet import write_table, write_tables
 from shopledger.sources.scratch import Workspace
 
@@ -30,6 +32,10 @@ def repair_shop(shop: Shop, output_dir: str) -> DataFrame:
     category gets ``unknown``. Earlier output is replaced, and repairing again removes nothing.
     """
     spark, given = shop.orders.sparkSession, shop._asdict()
+    written_to = f"{Location(spark, output_dir).uri()}/shop_"
+    sources = [path for rows in shop for path in rows.inputFiles()[:1]]
+    if any(Location(spark, path).uri().startswith(written_to) for path in sources):
+        raise InputError("The repaired tables would replace the given ones; use two folders.")
     with Workspace() as work:
 
         def judge(name: str) -> DataFrame:

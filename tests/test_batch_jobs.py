@@ -93,6 +93,8 @@ def test_repairing_again_removes_nothing_and_replaces_the_output(
 ):
     shop, once = Dataset(spark, messy_dir).shop(), Dataset(spark, str(tmp_path / "once"))
     repair.repair_shop(shop, output)
+    with pytest.raises(InputError, match="two folders"):
+        repair.repair_shop(Dataset(spark, output).shop(), output)
     once.write_shop(Dataset(spark, output).shop())
     removed = spark.read.parquet(f"{output}/removed_orders").drop("outcome")
     assert_rows(removed.union(once["shop_orders"]), rows_of(shop.orders))
