@@ -17,7 +17,6 @@ from shopledger.functions.raw_text import (
     timestamp_field,
 )
 from shopledger.model import ORDER_STATUSES, RawExport, Shop
-from shopledger.operators.checks import row_counts
 from shopledger.operators.joins import lookup, union_all
 
 SUMMARY_METRICS = (
@@ -162,57 +161,69 @@ def cleaning_summary(export: RawExport, clean_counts: DataFrame | None = None) -
     """The ``SUMMARY_METRICS`` of cleaning an export, as ``metric`` and ``value``.
 
     A job that has written the clean tables passes their ``row_counts`` as ``clean_counts``, so
-    that the summary reports what was written and the tables are not computed again.
+    that the summary reports what was written. Otherwise the rows that cleaning would give are
+    counted in the same pass as the faults, without building the tables.
     """
-    if clean_counts is None:
-        clean_counts = row_counts(clean_export(export)._asdict())
-    written = clean_counts.select(
-        F.concat(F.lit("clean_"), "table_name").alias("metric"), F.col("num_rows").alias("value")
-    )
     counters = [
         _customer_counters(export),
-        _order_counters(export),
+        _order_counters(export, resolve_all=clean_counts is None),
         _item_counters(export),
         _product_counters(export),
     ]
+    written = []
+    if clean_counts is not None:
+        counters = [row.drop(*[f"clean_{table}" for table in Shop._fields]) for row in counters]
+        metric = F.concat(F.lit("clean_"), "table_name").alias("metric")
+        written.append(clean_counts.select(metric, F.col("num_rows").alias("value")))
     read = [row.unpivot([], None, "metric", "value") for row in counters]
     position = F.array_position(F.lit(list(SUMMARY_METRICS)), F.col("metric"))
-    return union_all([written, *read]).orderBy(position)
+    return union_all(written + read).orderBy(position)
 
 
 def _customer_counters(export: RawExport) -> DataFrame:
     return parse_customers(export.customers).agg(
         F.count("*").alias("raw_customers"),
+        F.count_distinct(F.struct("customer_id")).alias("clean_customers"),
         F.count_if(~F.length("customer_state").eqNullSafe(2)).alias("invalid_state_length"),
     )
 
 
-def _order_counters(export: RawExport) -> DataFrame:
-    """A faulty order counts once per record of its checkout, and once if there is none."""
+def _order_counters(export: RawExport, resolve_all: bool) -> DataFrame:
+    """A faulty order counts once per record of its checkout, and once if there is none.
+
+    Unless ``resolve_all``, sound orders collapse before the shuffle, and give no ``clean_orders``.
+    """
     known_status = F.col("order_status").isin(*ORDER_STATUSES).eqNullSafe(True)
     undated = F.col("order_date").isNull()
-    # Only faulty orders need their checkout, so the sound ones collapse before the shuffle.
+    needs_checkout = F.lit(resolve_all) | ~known_status | undated
     orders = (
         parse_orders(export.orders)
-        .groupBy(F.when(~known_status | undated, F.col("checkout_id")).alias("checkout_id"))
+        .groupBy(F.when(needs_checkout, F.col("checkout_id")).alias("checkout_id"))
         .agg(
             F.count("*").alias("orders"),
             F.count_if(~known_status).alias("bad_statuses"),
             F.count_if(undated).alias("bad_dates"),
         )
     )
-    records = parse_customers(export.customers).groupBy("checkout_id").count()
-    times = F.coalesce("count", F.lit(1))
-    return orders.join(records, "checkout_id", "left").agg(
+    records = (
+        parse_customers(export.customers)
+        .groupBy("checkout_id")
+        .agg(F.count("*").alias("records"), F.count("customer_id").alias("owners"))
+    )
+    times = F.coalesce("records", F.lit(1))
+    counters = orders.join(records, "checkout_id", "left").agg(
         sum_or_zero("orders").alias("raw_orders"),
+        sum_or_zero((F.col("orders") - F.col("bad_dates")) * F.col("owners")).alias("clean_orders"),
         sum_or_zero(F.col("bad_statuses") * times).alias("invalid_status"),
         sum_or_zero(F.col("bad_dates") * times).alias("invalid_order_date"),
     )
+    return counters if resolve_all else counters.drop("clean_orders")
 
 
 def _item_counters(export: RawExport) -> DataFrame:
     return parse_order_items(export.order_items).agg(
         F.count("*").alias("raw_order_items"),
+        F.count_if(F.col("price") > 0).alias("clean_order_items"),
         F.count_if(F.col("price").isNull()).alias("invalid_price"),
         F.count_if(F.col("price") <= 0).alias("non_positive_price"),
     )
@@ -226,8 +237,11 @@ def _product_counters(export: RawExport) -> DataFrame:
         .groupBy("raw_category")
         .agg(F.count("english").alias("named"), F.count_if(F.isnull("english")).alias("unnamed"))
     )
+    translated = sum_or_zero(F.col("count") * F.col("named"))
+    untranslated = sum_or_zero(F.col("count") * F.coalesce("unnamed", F.lit(1)))
     return products.join(translations, "raw_category", "left").agg(
         sum_or_zero("count").alias("raw_products"),
-        sum_or_zero(F.col("count") * F.col("named")).alias("translated"),
-        sum_or_zero(F.col("count") * F.coalesce("unnamed", F.lit(1))).alias("untranslated"),
+        (translated + untranslated).alias("clean_products"),
+        translated.alias("translated"),
+        untranslated.alias("untranslated"),
     )

@@ -17,29 +17,24 @@ def kpi_summary(sales: Sales) -> DataFrame:
 
     Orders without items count here, so ``aov`` can lie below the monthly averages.
     """
-    revenue = sales.priced_orders.agg(F.sum("order_value").alias("revenue"))
-    counts = sales.orders.agg(
+    return sales.valued_orders.agg(
+        F.sum("order_value").alias("revenue"),
         F.count("order_id").alias("num_orders"),
         F.count_distinct("customer_id").alias("num_customers"),
-    )
-    return _side_by_side([revenue, counts]).withColumn(
-        "aov", ratio(F.col("revenue"), F.col("num_orders"))
-    )
+    ).withColumn("aov", ratio(F.col("revenue"), F.col("num_orders")))
 
 
 def monthly_kpis(sales: Sales) -> DataFrame:
     """Revenue, orders and average order value of each month that has an order in scope."""
-    amounts = kpis.by_month(
-        sales.order_values(),
+    orders = sales.valued_orders.groupBy("order_id", "order_date").agg(
+        F.sum("order_value").alias("order_value"), F.count("order_id").alias("order_rows")
+    )
+    return kpis.by_month(
+        orders,
         F.sum("order_value").alias("monthly_revenue"),
+        F.sum("order_rows").alias("num_orders"),
         mean_amount("order_value").alias("avg_order_value"),
-    )
-    counts = kpis.by_month(sales.orders, F.count("order_id").alias("num_orders"))
-    return (
-        _side_by_side([amounts, counts], "order_month")
-        .select("order_month", "monthly_revenue", "num_orders", "avg_order_value")
-        .orderBy("order_month")
-    )
+    ).orderBy("order_month")
 
 
 def category_revenue_labeled(sales: Sales, products: DataFrame) -> DataFrame:
@@ -151,10 +146,3 @@ def sales_highlights(
         )
         .where(F.col("place") <= count)
     )
-
-
-def _side_by_side(summaries: list[DataFrame], *keys: str) -> DataFrame:
-    """Merge summaries that each have one row per key, and different measures, into one."""
-    rows = union_all(summaries)
-    measures = [F.max(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*measures)

@@ -28,8 +28,8 @@ def item_totals(order_items: DataFrame) -> DataFrame:
 
 
 def with_order_value(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """The order rows that have items, each with the ``item_totals`` of its id."""
-    return lookup(orders, item_totals(order_items), "order_id")
+    """Each order row with the ``item_totals`` of its id, which are null if it has no items."""
+    return lookup(orders, item_totals(order_items), "order_id", how="left")
 
 
 def with_category_revenue(orders: DataFrame, categorized_items: DataFrame) -> DataFrame:
@@ -89,9 +89,18 @@ class Sales:
         return matched(self.all_items, self.orders, "order_id")
 
     @cached_property
+    def _valued_year(self) -> DataFrame:
+        return with_order_value(self.all_orders.where(self.scope.in_year()), self.all_items)
+
+    @property
+    def valued_orders(self) -> DataFrame:
+        """All order rows in scope, each with its ``order_value``: null if it has no items."""
+        return self._valued_year.where(self.scope.has_status())
+
+    @property
     def priced_orders_of_any_status(self) -> DataFrame:
         """The year's order rows that have items, each with its ``order_value``."""
-        return with_order_value(self.all_orders.where(self.scope.in_year()), self.all_items)
+        return self._valued_year.where(F.col("num_items").isNotNull())
 
     @property
     def priced_orders(self) -> DataFrame:
@@ -102,7 +111,7 @@ class Sales:
         """Store the join of orders and items, so that a run of reports computes it only once."""
         with self._sharing:
             if not self._is_shared:
-                self.priced_orders_of_any_status = materialize(self.priced_orders_of_any_status)
+                self._valued_year = materialize(self._valued_year)
                 self._is_shared = True
         return self
 

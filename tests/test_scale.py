@@ -55,9 +55,12 @@ EXPOSED = {
     "popular ids": [
         "category_revenue",
         "customer_location_conflicts",
+        "customer_segments",
+        "etl_summary",
         "kpi_cube",
         "order_status_history",
         "price_outliers",
+        "product_recommendations",
         "products_bought_together",
         "quarantine_rejected_rows",
         "replace_order_items",
@@ -72,6 +75,7 @@ EXPOSED = {
         "clean_orders",
         "customer_identity_groups",
         "export_workbook",
+        "kpi_summary",
         "restate_monthly_kpis",
         "run_data_checks",
         "stream_monthly_revenue",
@@ -82,6 +86,7 @@ EXPOSED = {
         "category_revenue",
         "daily_orders_forecast",
         "lapse_prediction",
+        "monthly_kpis",
         "monthly_kpis_as_of",
         "repair_loaded_layer",
         "state_summary",
@@ -201,6 +206,14 @@ def test_items_out_of_scope_are_shuffled_only_once(spark, tmp_path, shuffled_row
     assert sum(map(sum, shuffled_rows(lambda: QUERIES[name](spark, data.folder)))) < 31_000
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"), [("kpi_summary", 2), ("monthly_kpis", 2), ("etl_summary", 6)]
+)
+def test_a_summary_scans_a_table_once_per_key(spark, sample_dir, capsys, name, scans):
+    QUERIES[name](spark, sample_dir).explain()
+    assert capsys.readouterr().out.count("FileScan") == scans
+
+
 def test_the_scope_reaches_the_scan_and_only_needed_columns_are_read(spark, sample_dir, capsys):
     sales.monthly_revenue(spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out
