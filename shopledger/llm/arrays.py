@@ -82,6 +82,17 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def distinct_parts(texts: Ragged, cuts: np.ndarray) -> tuple[list[bytes], Ragged]:
+    """Cut bytes before these places. Gives the distinct parts, and the texts as their numbers."""
+    is_bound = np.zeros(len(texts.values) + 1, bool)
+    is_bound[cuts] = is_bound[texts.offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(texts.values)]
+    parts = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+    numbers = Ragged(parts.indices.to_numpy(), np.searchsorted(bounds, texts.offsets))
+    return parts.dictionary.to_numpy(zero_copy_only=False).tolist(), numbers
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)

@@ -1,35 +1,43 @@
 """Token counts under a unigram model, by dynamic programming that words share through a trie.
 
-A task inserts the distinct pre-tokens of its texts in a trie. Each node holds the best score of
-any segmentation of its prefix and the number of tokens in it, so a prefix is scored once however
+A task inserts the distinct pre-tokens of a shard of texts in a trie. Each node holds the best score
+of any segmentation of its prefix and the number of tokens in it, so a prefix is scored once however
 many words begin with it. The count at a word's last node is stored for all its occurrences. No
-token is ever listed, and nothing is shuffled.
+token is ever listed, and nothing is shuffled. The counts do not depend on where shards end.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from array import array
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from os.path import commonprefix
 from pathlib import Path
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.tasks import over_values, utf8, values_of
+from shopledger.llm.arrays import Ragged, distinct_parts
+from shopledger.llm.tasks import over_values, slices, utf8, values_of
 
 # SentencePiece writes a space as this character, and scores an unknown one this far below the rest.
 WORD_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-# A task starts a new trie after so many nodes, about 150 bytes each. The counts stay the same.
-TRIE_NODES = 1_000_000
+# The text that shares one trie. More makes it faster, and takes more memory.
+SHARD_BYTES = 8 << 20
+# A level of the trie is scored as arrays if this many words reach it.
+WIDE_LEVEL = 64
+# Between shards, a task forgets the automaton's moves once it knows more than this many.
+KNOWN_MOVES = 500_000
 
-_PRE_TOKEN = re.compile(f"{WORD_MARK}+[^{WORD_MARK}]*|[^{WORD_MARK}]+")
-_CODE_POINT_BITS = 21
+_CODE_POINTS = sys.maxunicode + 1
+# The first code points that take two, three and four bytes in UTF-8.
+_UTF8_STEPS = (0x80, 0x800, 0x10000)
 
 
 @dataclass(frozen=True)
@@ -60,7 +68,7 @@ class UnigramModel:
             scores = {piece: -math.log(rank * total) for rank, piece in enumerate(scores, 1)}
         return cls(scores, any(map(model.is_byte, ids)), proto)
 
-    def count(self, text: Column | str, trie_nodes: int = TRIE_NODES) -> Column:
+    def count(self, text: Column | str, shard_bytes: int = SHARD_BYTES) -> Column:
         """The number of tokens in the likeliest segmentation of each whole text.
 
         A null or empty text has none. A character that is no piece counts as its UTF-8 bytes if
@@ -69,8 +77,8 @@ class UnigramModel:
         """
 
         def compute(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            counter = TokenCounter(self, trie_nodes)
-            return (pa.array(map(counter.count, values_of([a])), pa.int64()) for a in arrays)
+            counter, shards = TokenCounter(self), slices(values_of(arrays), shard_bytes)
+            return (pa.array(counter.count(shard), pa.int64()) for shard in shards)
 
         return over_values(utf8(text), compute, "long")
 
@@ -85,77 +93,152 @@ def token_totals(documents: DataFrame, model: UnigramModel, *by: str) -> DataFra
 
 
 class TokenCounter:
-    """Counts the tokens of one text after another, with a trie that they all share."""
+    """Counts the tokens of one shard of texts after another."""
 
-    def __init__(self, model: UnigramModel, trie_nodes: int = TRIE_NODES):
+    def __init__(self, model: UnigramModel, wide_level: int = WIDE_LEVEL):
         processor = sentencepiece.SentencePieceProcessor(model_proto=model.model_proto)
         self._normalize = processor.normalize
-        self._matcher = _PieceMatcher(model)
-        self._trie_nodes = trie_nodes
-        self.trie = _ForwardTrie(self._matcher)
-
-    def count(self, text: bytes) -> int:
-        total = 0
-        words = _PRE_TOKEN.findall(self._normalize(text.decode(errors="replace")))
-        step = max(1, self._trie_nodes // 100)
-        for start in range(0, len(words), step):
-            if self.trie.nodes() > self._trie_nodes:
-                self._matcher.clear()
-                self.trie = _ForwardTrie(self._matcher)
-            total += sum(map(self.trie.__getitem__, words[start : start + step]))
-        return total
-
-
-class _PieceMatcher(dict):
+        self._matcher = PieceMatcher(model)
+        self._wide_level = wide_level
+
+    def count(self, texts: list[bytes]) -> list[int]:
+        normalized = Ragged.of_bytes(
+            [self._normalize(text.decode(errors="replace")).encode() for text in texts]
+        )
+        words, rows = distinct_parts(normalized, _pre_token_starts(normalized.values))
+        if len(self._matcher) > KNOWN_MOVES:
+            self._matcher.clear()
+        trie = ForwardTrie(self._matcher, [word.decode() for word in words], self._wide_level)
+        return [int(trie.terminal_counts.take(row).sum()) for row in rows]
+
+
+class PieceMatcher(dict):
     """An Aho-Corasick automaton over the pieces, whose moves are worked out on first use.
 
-    A state is the longest end of the text so far that a piece begins with. The state plus the next
-    character leads to the new state and to ``(length, score, tokens)`` of each piece ending there.
+    A state numbers the longest end of the text so far that a piece begins with, and the ``_edge``
+    of a state and a character maps to the next state. ``endings[state]`` has the length and score
+    of each piece that ends there, longest first, and ``scores[state, -length]`` has the same.
     """
 
     def __init__(self, model: UnigramModel):
         self._model = model
         self._beginnings = {piece[:end] for piece in model.scores for end in range(len(piece) + 1)}
         self._unknown_score = min(model.scores.values()) - UNKNOWN_PENALTY
+        self._texts: list[str] = []
+        self._states: dict[str, int] = {}
+        self.endings: list[list[tuple[int, float]]] = []
+        self.scores = np.full((len(self._beginnings), max(map(len, model.scores))), -np.inf)
+        self.spelled_in_bytes = np.zeros(len(self._beginnings), bool)
+        self._add_state("")
+
+    def __missing__(self, edge: int) -> int:
+        state, point = divmod(edge, _CODE_POINTS)
+        seen = self._texts[state] + chr(point)
+        while seen not in self._beginnings:
+            seen = seen[1:]
+        if seen not in self._states:
+            self._add_state(seen)
+        return self.setdefault(edge, self._states[seen])
+
+    def _add_state(self, text: str) -> None:
+        state, pieces = len(self._texts), self._model.scores
+        ends = (text[start:] for start in range(len(text)))
+        endings = [(len(end), pieces[end]) for end in ends if end in pieces]
+        if text[-1:] not in pieces:
+            endings.append((1, self._unknown_score))
+            self.spelled_in_bytes[state] = self._model.byte_fallback
+        for length, score in endings:
+            self.scores[state, -length] = score
+        self._states[text] = state
+        self._texts.append(text)
+        self.endings.append(endings)
+
+    def advance(self, states: np.ndarray, points: np.ndarray) -> np.ndarray:
+        edges, numbers = np.unique(_edge(states, points), return_inverse=True)
+        return np.fromiter(map(self.__getitem__, edges.tolist()), np.int64)[numbers]
+
+
+class _Level(NamedTuple):
+    """The nodes of one depth. A row ends with a node's own value, after its nearest ancestors'."""
+
+    states: np.ndarray
+    scores: np.ndarray
+    counts: np.ndarray
+
+
+class ForwardTrie:
+    """Inserts distinct pre-tokens, scores each of the ``nodes`` once and keeps ``terminal_counts``.
+
+    The trie grows a whole level at a time while ``wide_level`` words or more go on. The branches of
+    the few longest words are then followed one by one, since arrays that narrow would not pay.
+    """
 
-    def __missing__(self, seen: str) -> tuple[str, list[tuple[int, float, int]]]:
-        scores, ends = self._model.scores, [seen[start:] for start in range(len(seen) + 1)]
-        pieces = [(len(end), scores[end], 1) for end in ends if end in scores]
-        if seen[-1] not in scores:
-            tokens = len(seen[-1].encode()) if self._model.byte_fallback else 1
-            pieces.append((1, self._unknown_score, tokens))
-        self[seen] = move = next(end for end in ends if end in self._beginnings), pieces
-        return move
-
-
-class _ForwardTrie(dict):
-    """Maps each pre-token to its count, inserting it in the trie when it is first asked for."""
-
-    def __init__(self, matcher: _PieceMatcher):
+    def __init__(self, matcher: PieceMatcher, words: list[str], wide_level: int = WIDE_LEVEL):
         self._matcher = matcher
-        self._children: dict[int, int] = {}
-        self._states, self._scores, self._counts = [""], array("d", [0]), array("q", [0])
-
-    def nodes(self) -> int:
-        return len(self._states)
-
-    def __missing__(self, word: str) -> int:
-        children, states, scores, counts = self._children, self._states, self._scores, self._counts
-        node, path = 0, [0]
-        for character in word:
-            parent = node
-            node = children.setdefault(parent << _CODE_POINT_BITS | ord(character), len(states))
-            if node == len(states):
-                state, pieces = self._matcher[states[parent] + character]
-                best_score, best_count = -math.inf, 0
-                for length, score, tokens in pieces:
-                    start = path[-length]
-                    score += scores[start]
-                    if score > best_score:
-                        best_score, best_count = score, counts[start] + tokens
+        self.nodes = 1
+        self.terminal_counts = np.zeros(len(words), np.int64)
+        points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        lengths = np.fromiter(map(len, words), np.int64)
+        starts = np.cumsum(lengths) - lengths
+
+        level = _Level(np.zeros(1, np.int64), np.zeros((1, 1)), np.zeros((1, 1), np.int64))
+        depth, going, nodes = 0, np.arange(len(words)), np.zeros(len(words), np.int64)
+        while len(going) >= wide_level:
+            edges = _edge(nodes, points[starts[going] + depth])
+            edges, nodes = np.unique(edges, return_inverse=True)
+            level, depth = self._next_level(level, *np.divmod(edges, _CODE_POINTS)), depth + 1
+            ended = lengths[going] == depth
+            self.terminal_counts[going[ended]] = level.counts[nodes[ended], -1]
+            going, nodes = going[~ended], nodes[~ended]
+        for node in np.unique(nodes):
+            tails = {words[number][depth:]: number for number in going[nodes == node]}
+            self._follow_branch(tails, *(column[node].tolist() for column in level))
+
+    def _next_level(self, level: _Level, parents: np.ndarray, points: np.ndarray) -> _Level:
+        matcher, rows = self._matcher, np.arange(len(parents))
+        states = matcher.advance(level.states[parents], points)
+        reach = min(level.scores.shape[1], matcher.scores.shape[1])
+        scores, counts = level.scores[parents, -reach:], level.counts[parents, -reach:]
+        options = scores + matcher.scores[states, -reach:]
+        best = options.argmax(axis=1)
+        in_bytes = (best == reach - 1) & matcher.spelled_in_bytes[states]
+        tokens = 1 + in_bytes * np.digitize(points, _UTF8_STEPS)
+        self.nodes += len(parents)
+        return _Level(
+            states,
+            np.column_stack([scores, options[rows, best]]),
+            np.column_stack([counts, counts[rows, best] + tokens]),
+        )
+
+    def _follow_branch(
+        self, tails: dict[str, int], state: int, scores: list[float], counts: list[int]
+    ) -> None:
+        """Go depth first through the ends of the words below one node."""
+        matcher, states, previous, above = self._matcher, [state] * len(scores), "", len(scores)
+        for tail in sorted(tails):
+            shared = len(commonprefix([previous, tail]))
+            del states[above + shared :], scores[above + shared :], counts[above + shared :]
+            for character in tail[shared:]:
+                state = matcher[_edge(states[-1], ord(character))]
+                best_score, best_length = -math.inf, 1
+                for length, score in matcher.endings[state]:
+                    if score + scores[-length] > best_score:
+                        best_score, best_length = score + scores[-length], length
+                in_bytes = best_length == 1 and matcher.spelled_in_bytes[state]
                 states.append(state)
                 scores.append(best_score)
-                counts.append(best_count)
-            path.append(node)
-        self[word] = counts[node]
-        return counts[node]
+                counts.append(counts[-best_length] + (len(character.encode()) if in_bytes else 1))
+            self.nodes += len(tail) - shared
+            self.terminal_counts[tails[tail]], previous = counts[-1], tail
+
+
+def _pre_token_starts(text: np.ndarray) -> np.ndarray:
+    """Where each run of word marks begins in UTF-8 bytes."""
+    first, second, third = WORD_MARK.encode()
+    marks = np.flatnonzero((text[:-2] == first) & (text[1:-1] == second) & (text[2:] == third))
+    return marks[np.diff(marks, prepend=marks[:1]) != 3]
+
+
+def _edge(source: int | np.ndarray, point: int | np.ndarray) -> int | np.ndarray:
+    """One number for a node or state and the code point that leads on from it."""
+    return source * _CODE_POINTS + point

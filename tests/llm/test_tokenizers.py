@@ -18,11 +18,13 @@ from tokenizers.models import Unigram
 
 from shopledger.llm import corpus, queries
 from shopledger.llm.bpe import SPLIT_PATTERN, BytePairCodec
-from shopledger.llm.token_counts import TokenCounter, token_totals
+from shopledger.llm.token_counts import ForwardTrie, PieceMatcher, TokenCounter, token_totals
 from tests.llm.support import ODD_TEXTS, documents_of, prose, with_clashes
 from tests.support import assert_rows
 
 TRICKY = st.text("aelstv'0 1.-=\n\t\r\x1c\x85  ﻿é漢🙂\0▁", max_size=60)
+# A small trie is then scored by levels alone, by levels and branches, and by branches alone.
+WIDE_LEVELS = [1, 3, 10_000]
 
 
 def tokenizer_file(name):
@@ -38,12 +40,12 @@ def encoders(name=corpus.BYTE_PAIR_FILE):
 
 
 @cache
-def counters():
+def counters(wide_level=1):
     model = corpus.unigram_model()
     normalize = sentencepiece.SentencePieceProcessor(model_proto=model.model_proto).normalize
     fallbacks = [("<unk>", 0.0), *((f"<0x{byte:02X}>", 0.0) for byte in range(256))]
     known = Unigram([*fallbacks, *model.scores.items()], unk_id=0, byte_fallback=True)
-    return TokenCounter(model, trie_nodes=500), lambda t: len(known.tokenize(normalize(t or "")))
+    return TokenCounter(model, wide_level), lambda t: len(known.tokenize(normalize(t or "")))
 
 
 @pytest.mark.parametrize("name", [corpus.BYTE_PAIR_FILE, "byte_bpe_multi_50k.tiktoken"])
@@ -98,18 +100,30 @@ def test_the_round_trip_query_digests_the_ids_and_the_text(spark, sample_dir, sa
     )
 
 
+@pytest.mark.parametrize("wide_level", WIDE_LEVELS)
 @settings(deadline=None, database=None)
-@given(TRICKY)
-def test_a_trie_that_is_often_started_anew_counts_like_a_plain_viterbi_search(text):
-    counter, known = counters()
-    assert counter.count(text.encode()) == known(text)
+@given(st.lists(TRICKY, min_size=1))
+def test_the_trie_counts_like_a_plain_viterbi_search(wide_level, texts):
+    counter, known = counters(wide_level)
+    assert counter.count([text.encode() for text in texts]) == list(map(known, texts))
 
 
-def test_a_shared_prefix_is_scored_once_and_the_likeliest_path_beats_the_shortest():
+@pytest.mark.parametrize("wide_level", WIDE_LEVELS)
+def test_a_shared_prefix_is_scored_once_and_the_likeliest_path_beats_the_shortest(wide_level):
     scores = {"▁": -1.0, "a": -1.0, "b": -1.0, "▁ab": -5.0, "bb": -1.5}
-    counter = TokenCounter(replace(corpus.unigram_model(), scores=scores))
-    assert [counter.count(word.encode()) for word in ("ab", "abb", "abé", "ab ab")] == [3, 3, 5, 6]
-    assert counter.trie.nodes() == len(["", "▁", "▁a", "▁ab", "▁abb", "▁abé"])
+    model = replace(corpus.unigram_model(), scores=scores)
+    texts = [text.encode() for text in ("ab", "abb", "abé", "ab ab")]
+    assert TokenCounter(model, wide_level).count(texts) == [3, 3, 5, 6]
+    trie = ForwardTrie(PieceMatcher(model), ["▁ab", "▁abb", "▁abé"], wide_level)
+    assert trie.nodes == len(["", "▁", "▁a", "▁ab", "▁abb", "▁abé"])
+
+
+@pytest.mark.parametrize("wide_level", WIDE_LEVELS)
+@pytest.mark.parametrize(("byte_fallback", "counts"), [(True, [2, 3, 5]), (False, [2, 2, 2])])
+def test_an_unknown_character_falls_back_only_outside_a_piece(wide_level, byte_fallback, counts):
+    scores = {"▁": -1.0, "a": -1.0, "aé": -2.0}
+    model = replace(corpus.unigram_model(), scores=scores, byte_fallback=byte_fallback)
+    assert TokenCounter(model, wide_level).count([t.encode() for t in ("aé", "é", "🙂")]) == counts
 
 
 def test_counts_and_totals_of_odd_texts(spark):
