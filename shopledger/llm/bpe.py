@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, pairwise
+from itertools import accumulate, chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 
-from shopledger.llm.arrays import Ragged, run_starts
+from shopledger.llm.arrays import Ragged, distinct_parts, run_starts
 from shopledger.llm.tasks import over_values, slices, struct_of, utf8, values_of
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
@@ -31,6 +31,8 @@ SHARD_BYTES = 16 << 20
 
 _NONE = -1
 _ROWS_AT_ONCE = 128
+# White space in UTF-8 begins with a control character, a space or one of these four bytes.
+_BEGINS_NO_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class BytePairCodec:
@@ -95,19 +97,38 @@ class BytePairCodec:
 
     def encode_shard(self, texts: list[bytes]) -> Iterator[Ragged]:
         """The ids of the texts, a few texts at a time, from one replay over all their words."""
-        words, parts = self._split(texts)
+        words, phrases, rows = self._split(texts)
         encoded = _Replay(self._merges, Ragged(self._byte_ids[words.values], words.offsets)).run()
-        return (encoded.take(part.values).joined(part.offsets) for part in parts)
-
-    def _split(self, texts: list[bytes]) -> tuple[Ragged, list[Ragged]]:
-        """The distinct words, and slices of the texts as numbers of those words."""
+        for start, end in pairwise(accumulate(map(len, slices(texts)), initial=0)):
+            part = rows.take(np.arange(start, end))
+            part = phrases.take(part.values).joined(part.offsets)
+            yield encoded.take(part.values).joined(part.offsets)
+
+    def _split(self, texts: list[bytes]) -> tuple[Ragged, Ragged, Ragged]:
+        """The distinct words, phrases as numbers of words, and the texts as numbers of phrases."""
+        phrases, rows = self._phrases(texts)
         numbers: dict[str, int] = defaultdict(count().__next__)
-        parts = []
-        for part in slices(texts):
-            split = (self.pattern.findall(text.decode(errors="surrogateescape")) for text in part)
-            rows = [np.fromiter(map(numbers.__getitem__, words), np.int32) for words in split]
-            parts.append(Ragged.of_lengths(np.concatenate(rows), list(map(len, rows))))
-        return Ragged.of_bytes([word.encode(errors="surrogateescape") for word in numbers]), parts
+        found, lengths = [np.empty(0, np.int32)], []
+        for part in slices(phrases):
+            split = [self.pattern.findall(text.decode(errors="surrogateescape")) for text in part]
+            found.append(np.fromiter(map(numbers.__getitem__, chain(*split)), np.int32))
+            lengths += map(len, split)
+        del phrases
+        words = Ragged.of_bytes([word.encode(errors="surrogateescape") for word in numbers])
+        return words, Ragged.of_lengths(np.concatenate(found), lengths), rows
+
+    def _phrases(self, texts: list[bytes]) -> tuple[list[bytes], Ragged]:
+        """Cut the texts where a match surely begins, so that each distinct phrase is split once.
+
+        For ``SPLIT_PATTERN`` that is at a space before a character that is no white space. Of
+        other patterns nothing is known, so for them a whole text is one phrase.
+        """
+        flat = Ragged.of_bytes(texts)
+        if self.pattern.pattern != SPLIT_PATTERN:
+            return distinct_parts(flat, flat.offsets)
+        spaces = np.flatnonzero(flat.values[:-1] == ord(" "))
+        spaces = spaces[_BEGINS_NO_SPACE[flat.values[1:][spaces]]]
+        return distinct_parts(flat, spaces[~np.isin(spaces, flat.offsets - 1, kind="table")])
 
     def _decode(self, ids: Ragged) -> pa.Array:
         if not np.all((ids.values >= 0) & (ids.values < len(self._spellings))):

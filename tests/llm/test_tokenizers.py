@@ -57,6 +57,19 @@ def test_the_replay_gives_the_ids_of_tiktoken(name, texts):
     assert [ids.tolist() for part in parts for ids in part] == list(map(known, texts))
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S+ ?|\s"])
+def test_no_white_space_and_no_end_of_a_text_moves_the_bounds_of_a_word(pattern):
+    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    texts = [f"a {one} {other}b  {one}c  " for one in spaces for other in [*spaces, "", "'s"]]
+    # With a token for a space on either side of any byte, a wrong bound changes the ids.
+    singles = [bytes([byte]) for byte in range(256)]
+    tokens = singles + [b" " + byte for byte in singles] + [byte + b" " for byte in singles]
+    ranks = {token: rank for rank, token in enumerate(dict.fromkeys(tokens))}
+    known = tiktoken.Encoding("pairs", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    parts = BytePairCodec(ranks, pattern).encode_shard([text.encode() for text in texts])
+    assert [ids.tolist() for part in parts for ids in part] == known.encode_ordinary_batch(texts)
+
+
 def test_odd_texts_survive_encoding_and_decoding_over_many_shards(spark):
     codec, known = encoders()
     texts = [*ODD_TEXTS * 2, "<|endoftext|>", "." * 1_001, *(prose(seed, 90) for seed in range(30))]
