@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.amounts import sum_or_zero
 from shopledger.functions.periods import month_label, month_number
-from shopledger.operators.sales import Sales, item_totals, sold_items
+from shopledger.operators.joins import lookup
+from shopledger.operators.sales import Sales, item_totals
 
 
 def revenue_bridge(sales: Sales) -> DataFrame:
@@ -48,31 +49,46 @@ def revenue_bridge(sales: Sales) -> DataFrame:
 def kpi_reconciliation(sales: Sales, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Per month, the revenue that the category and state reports lose or repeat.
 
-    They lose the sales of unknown products or customers and repeat those of ids listed twice.
+    They lose the sales of unknown products or customers and repeat those of ids listed twice. An
+    order tells its items how often the state report counts them, so each table is read only once.
     """
-    month = month_number().alias("month")
-    items = sold_items(sales.orders, sales.all_items, month)
-    orders = sales.priced_orders.select("customer_id", month, F.col("order_value").alias("revenue"))
-    return _reconcile("category", items, products, "product_id").unionByName(
-        _reconcile("state", orders, customers, "customer_id")
+    listings, revenue = F.col("listings"), F.col("revenue")
+    times_counted = {
+        "lost_revenue": listings.isNull().cast("int"),
+        "repeated_revenue": listings - 1,
+        "report_revenue": listings,
+    }
+    amounts = ["revenue", *times_counted]
+    state_times = [F.sum(times).alias(name) for name, times in times_counted.items()]
+    orders = (
+        lookup(sales.orders, _listings(customers, "customer_id"), "customer_id", how="left")
+        .groupBy("order_id", month_number().alias("month"))
+        .agg(F.struct(F.count("*").alias("revenue"), *state_times).alias("times"))
     )
-
-
-def _reconcile(report: str, facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    revenue, matches = F.col("revenue"), F.col("matches")
-    return (
-        facts.groupBy(key, "month")
-        .agg(F.sum(revenue).alias("revenue"))
-        .join(dimension.groupBy(key).agg(F.count("*").alias("matches")), key, "left")
-        .groupBy("month")
-        .agg(
+    reports = {
+        "category": {name: revenue * times for name, times in times_counted.items()},
+        "state": {name: F.col(name) for name in times_counted},
+    }
+    rows = [
+        F.struct(
             F.lit(report).alias("report"),
             month_label("month").alias("order_month"),
             sum_or_zero(revenue).alias("revenue"),
-            sum_or_zero(F.when(matches.isNull(), revenue)).alias("lost_revenue"),
-            sum_or_zero(revenue * (matches - 1)).alias("repeated_revenue"),
-            sum_or_zero(revenue * matches).alias("report_revenue"),
+            *[sum_or_zero(amount).alias(name) for name, amount in figures.items()],
         )
-        .drop("month")
+        for report, figures in reports.items()
+    ]
+    return (
+        lookup(sales.all_items, orders, "order_id")
+        .groupBy("product_id", "month")
+        .agg(*[F.sum(F.col("price") * F.col("times")[name]).alias(name) for name in amounts])
+        .join(_listings(products, "product_id"), "product_id", "left")
+        .groupBy("month")
+        .agg(F.array(*rows).alias("rows"))
+        .select(F.inline("rows"))
         .withColumn("consistent", F.col("report_revenue") == revenue)
     )
+
+
+def _listings(dimension: DataFrame, key: str) -> DataFrame:
+    return dimension.groupBy(key).agg(F.count("*").alias("listings"))

@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.cli import STREAMS
+from shopledger.learning.categories import predict_categories
+from shopledger.model import PRODUCT_MEASURES
 from shopledger.queries import all_queries, sales
 from shopledger.sources.dataset import SCHEMAS, Dataset
 from tests.small_shop import build_shop
@@ -85,6 +87,7 @@ EXPOSED = {
         "cancellation_risk",
         "category_revenue",
         "daily_orders_forecast",
+        "kpi_reconciliation",
         "lapse_prediction",
         "monthly_kpis",
         "monthly_kpis_as_of",
@@ -167,6 +170,18 @@ def test_no_task_receives_a_hot_key_whole(spark, hot_dir, largest_task_share, na
     assert largest_task_share(lambda: QUERIES[name](spark, hot_dir)) < MAX_TASK_SHARE
 
 
+def test_a_hot_product_is_scored_by_many_tasks(spark, tmp_path, largest_task_share, monkeypatch):
+    monkeypatch.setattr("shopledger.learning.categories.SHARE_ROWS", 100)
+    is_hot = F.col("id") % 3 == 0
+    products = spark.range(30_000, numPartitions=8).select(
+        F.col("id").alias("line_no"),
+        F.when(is_hot, "hot").otherwise(F.col("id").cast("string")).alias("product_id"),
+        F.when(is_hot, "hot").otherwise(F.expr("string(id % 20)")).alias("product_category_name"),
+        *[F.expr("string(id % 20 + 1)").alias(name) for name in PRODUCT_MEASURES],
+    )
+    assert largest_task_share(lambda: predict_categories(products, str(tmp_path))) < MAX_TASK_SHARE
+
+
 @pytest.mark.parametrize("hot_dir", ["popular ids"], indirect=True)
 def test_a_plain_join_would_not_be_split(spark, hot_dir, largest_task_share, monkeypatch):
     monkeypatch.setattr("shopledger.operators.joins._as_bytes", F.col)
@@ -207,7 +222,8 @@ def test_items_out_of_scope_are_shuffled_only_once(spark, tmp_path, shuffled_row
 
 
 @pytest.mark.parametrize(
-    ("name", "scans"), [("kpi_summary", 2), ("monthly_kpis", 2), ("etl_summary", 6)]
+    ("name", "scans"),
+    [("kpi_summary", 2), ("monthly_kpis", 2), ("kpi_reconciliation", 4), ("etl_summary", 6)],
 )
 def test_a_summary_scans_a_table_once_per_key(spark, sample_dir, capsys, name, scans):
     QUERIES[name](spark, sample_dir).explain()
