@@ -5,6 +5,7 @@ import hashlib
 import os
 from dataclasses import replace
 from functools import cache
+from itertools import permutations, product
 from pathlib import Path
 
 import pytest
@@ -70,6 +71,17 @@ def test_no_white_space_and_no_end_of_a_text_moves_the_bounds_of_a_word(pattern)
     assert [ids.tolist() for part in parts for ids in part] == known.encode_ordinary_batch(texts)
 
 
+def test_consecutive_merges_that_compete_for_a_token_keep_their_order():
+    texts = ["".join(letters) for size in range(1, 7) for letters in product("abc", repeat=size)]
+    for pairs in permutations([b"ab", b"bc", b"aa", b"cc"]):
+        tokens = [*(bytes([byte]) for byte in range(256)), *pairs, b"aacc", b"ccab", b"aaaa"]
+        ranks = {token: rank for rank, token in enumerate(tokens)}
+        known = tiktoken.Encoding("few", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+        parts = BytePairCodec(ranks).encode_shard([text.encode() for text in texts])
+        expected = list(map(known.encode_ordinary, texts))
+        assert [ids.tolist() for part in parts for ids in part] == expected
+
+
 def test_odd_texts_survive_encoding_and_decoding_over_many_shards(spark):
     codec, known = encoders()
     texts = [*ODD_TEXTS * 2, "<|endoftext|>", "." * 1_001, *(prose(seed, 90) for seed in range(30))]
