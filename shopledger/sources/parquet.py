@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopledger.concurrency import for_each_together
 from shopledger.sources.folders import Location
@@ -42,13 +41,11 @@ class BatchLog:
         rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All batches, or only those with a lower number than ``before``."""
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
         if not Location(self.spark, self.folder).exists():
             return literal_rows(self.spark, self.schema)
         rows = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.folder)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
         return rows.drop("batch_id")
 
 
