@@ -8,11 +8,16 @@ would be quadratic, so it pairs each holder with the earliest one alone, and a p
 of all documents still goes. A line too short to be a block says little by itself, so for pairing
 it is hashed together with the lines after it. Every block that could be deleted thus leads to a
 pair that has it.
+
+Only a word or two can be too short, since unrelated texts share those by chance. Such a line still
+goes if so many documents have it that it is boilerplate, unless it is as tiny as "Yes." or "}".
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
@@ -29,18 +34,48 @@ from shopledger.llm.tasks import Batches, over_batches, over_texts
 from shopledger.operators.joins import likely_matches, lookup
 from shopledger.sources.scratch import Workspace, materialize
 
-# A common block goes if its lines, without their padding, have this many bytes: about a sentence.
+# A common block goes if its lines have this many words or, without their padding, this many bytes.
+MIN_BLOCK_WORDS = 3
 MIN_BLOCK_BYTES = 50
+# A shorter line goes if at least this many documents have it.
+BOILERPLATE_HOLDERS = 10
+# Up to this many bytes, a word or two recurs by chance in any number of documents.
+CHANCE_BYTES = 8
 # A line is rare if at most this many documents have it.
 RARE_HOLDERS = 8
 
 _OUTLINE = pa.struct(
-    {name: pa.list_(pa.int64()) for name in ("hashes", "numbers", "ends", "clues")}
+    {name: pa.list_(pa.int64()) for name in ("hashes", "numbers", "ends", "words", "clues")}
 )
 
 
+@dataclass(frozen=True)
+class _Floor:
+    """The bytes or words that make lines a block. ``ends`` and ``words`` are their running sums."""
+
+    min_bytes: int
+    min_words: int
+
+    def end_from(self, start: int, ends: Sequence[int], words: Sequence[int]) -> int:
+        """Where the shortest block from ``start`` ends; past the text if there is none."""
+        return min(
+            bisect_left(ends, ends[start] + self.min_bytes, start),
+            bisect_left(words, words[start] + self.min_words, start),
+        )
+
+    def runs(self, ends: Sequence[int], words: Sequence[int]) -> set[tuple[int, int]]:
+        """The start and end of the shortest block that begins with each line."""
+        count = len(ends) - 1
+        runs = {(at, self.end_from(at, ends, words)) for at in range(count)}
+        return {(start, end) for start, end in runs if end <= count}
+
+
 def repeated_lines(
-    documents: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES, rare_holders: int = RARE_HOLDERS
+    documents: DataFrame,
+    min_block_bytes: int = MIN_BLOCK_BYTES,
+    rare_holders: int = RARE_HOLDERS,
+    min_block_words: int = MIN_BLOCK_WORDS,
+    boilerplate_holders: int = BOILERPLATE_HOLDERS,
 ) -> DataFrame:
     """Per document that repeats an earlier one: its ``key``, ``doc_id`` and those ``lines``.
 
@@ -49,11 +84,12 @@ def repeated_lines(
     by a hash. So the first document with a line always keeps it, however often it has it. Repeated
     rows are one document. A row with a null ``doc_id`` or text takes no part.
     """
-    if min_block_bytes < 1:
-        raise ValueError("min_block_bytes must be positive.")
+    if min(min_block_bytes, min_block_words) < 1:
+        raise ValueError("min_block_bytes and min_block_words must be positive.")
+    floor = _Floor(min_block_bytes, min_block_words)
 
     def outlines_of(texts: list[bytes]) -> pa.Array:
-        return pa.array([_outline(text, min_block_bytes) for text in texts], _OUTLINE)
+        return pa.array([_outline(text, floor) for text in texts], _OUTLINE)
 
     outline = over_texts("text", outlines_of, ", ".join(f"{f.name} array<long>" for f in _OUTLINE))
     with Workspace() as work:
@@ -62,8 +98,9 @@ def repeated_lines(
             .select(document_key(), "doc_id", outline.alias("outline"))
             .dropDuplicates(["key"])
         )
-        pairs = _with_outlines(_overlapping_pairs(outlines, rare_holders, work), outlines)
-        align = partial(_align, min_block_bytes=min_block_bytes)
+        pairs = _overlapping_pairs(outlines, rare_holders, boilerplate_holders, work)
+        pairs = _with_outlines(pairs, outlines)
+        align = partial(_align, floor=floor)
         blocks = over_batches(pairs, align, "key long, doc_id long, first long, last long")
         return materialize(
             blocks.select("key", "doc_id", F.explode(F.sequence("first", "last")).alias("line"))
@@ -78,13 +115,17 @@ def delete_repeated_blocks(
     rare_holders: int = RARE_HOLDERS,
     drop_emptied: bool = False,
     report_in: str | None = None,
+    min_block_words: int = MIN_BLOCK_WORDS,
+    boilerplate_holders: int = BOILERPLATE_HOLDERS,
 ) -> DataFrame:
     """``documents`` without their ``repeated_lines``, and with ``n_chars``, if any, up to date.
 
     A document that loses all but blank lines stays unless ``drop_emptied``. The column named by
     ``report_in`` gets the numbers of the deleted lines. All other columns pass unchanged.
     """
-    deletions = repeated_lines(documents, min_block_bytes, rare_holders)
+    deletions = repeated_lines(
+        documents, min_block_bytes, rare_holders, min_block_words, boilerplate_holders
+    )
     touched, untouched = split_by_decisions(documents, deletions)
     joined = lookup(touched, deletions, "key", how="left")
     # Comparing the ids as well means that not even a collision of keys can change a clean text.
@@ -102,33 +143,48 @@ def delete_repeated_blocks(
     return untouched.union(rows.select(edited.alias("document")).select("document.*"))
 
 
-def _outline(text: bytes, min_block_bytes: int) -> tuple:
-    """Of the lines that are not blank: hashes, numbers and running bytes; and the pairing clues."""
+def _outline(text: bytes, floor: _Floor) -> tuple:
+    """Of the lines that are not blank: hashes, numbers, running bytes and words; and the clues."""
     stripped = [line.strip() for line in text.split(b"\n")]
     numbers = [number for number, line in enumerate(stripped) if line]
     lines = [line for line in stripped if line]
-    hashes = np.array(list(map(xxh3_64_intdigest, lines)), np.uint64)
+    hashes = np.array(list(map(xxh3_64_intdigest, lines)), np.uint64).view(np.int64)
     ends = list(accumulate(map(len, lines), initial=0))
+    # Words beyond the floor decide nothing, so a long line is not split to its end.
+    words = list(accumulate((len(line.split(None, floor.min_words)) for line in lines), initial=0))
+    runs = floor.runs(ends, words)
     # The whole text is a clue too, so a copy meets its original even if all lines are frequent.
-    runs = [(0, len(lines))] if ends[-1] >= min_block_bytes else []
-    runs += [(at, bisect_left(ends, ends[at] + min_block_bytes, at)) for at in range(len(lines))]
-    clues = {xxh3_64_intdigest(hashes[start:end]) for start, end in runs if end <= len(lines)}
-    return hashes.view(np.int64), numbers, ends, np.array(list(clues), np.uint64).view(np.int64)
+    if runs:
+        runs.add((0, len(lines)))
+    runs.update((at, at + 1) for at, line in enumerate(lines) if len(line) > CHANCE_BYTES)
+    return hashes, numbers, ends, words, list({_clue(hashes[start:end]) for start, end in runs})
+
 
+def _clue(hashes: np.ndarray) -> int:
+    """One signed 64-bit hash for a run of lines."""
+    return xxh3_64_intdigest(hashes) - (1 << 63)
 
-def _overlapping_pairs(outlines: DataFrame, rare_holders: int, work: Workspace) -> DataFrame:
-    """Pairs of an ``earlier`` and a ``later`` document: fewer than ``rare_holders`` per line."""
+
+def _overlapping_pairs(
+    outlines: DataFrame, rare_holders: int, boilerplate_holders: int, work: Workspace
+) -> DataFrame:
+    """Pairs of an ``earlier`` and a ``later`` document: fewer than ``rare_holders`` per clue.
+
+    ``boilerplate`` has those of the clues behind a pair that have ``boilerplate_holders`` or more.
+    """
     holder = F.struct("doc_id", "key", F.size("outline.hashes").alias("n_lines"))
     held = outlines.select(holder.alias("later"), F.explode("outline.clues").alias("clue"))
     counts = work.keep(held.groupBy("clue").count().where(F.col("count") > 1))
     shared = work.keep(lookup(likely_matches(held, counts, "clue"), counts, "clue"))
     if_rare = F.collect_set(F.when(F.col("count") <= rare_holders, F.col("later")))
     partners = shared.groupBy("clue").agg(F.array_append(if_rare, F.min("later")).alias("partners"))
+    if_boilerplate = F.when(F.col("count") >= boilerplate_holders, F.col("clue"))
     return (
         lookup(shared, partners, "clue")
-        .select("later", F.explode("partners").alias("earlier"))
+        .select("later", "clue", "count", F.explode("partners").alias("earlier"))
         .where(F.col("earlier") < F.col("later"))
-        .distinct()
+        .groupBy("later", "earlier")
+        .agg(F.collect_list(if_boilerplate).alias("boilerplate"))
     )
 
 
@@ -148,26 +204,47 @@ def _with_outlines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     return pairs.select(
         "later.key",
         "later.doc_id",
+        "boilerplate",
         pick("longer.hashes", "shorter.hashes").alias("old_hashes"),
         pick("shorter", "longer").alias("new"),
-    ).select("key", "doc_id", "old_hashes", "new.*")
+    ).select("key", "doc_id", "boilerplate", "old_hashes", "new.*")
 
 
-def _align(batches: Batches, min_block_bytes: int) -> Batches:
+def _align(batches: Batches, floor: _Floor) -> Batches:
     """The first and last line of each block that the later document of a pair loses."""
     for batch in batches:
         ids = (column.to_pylist() for column in batch.columns[:2])
         arrays = (Ragged.of_arrow(column) for column in batch.columns[2:])
         found = [
-            (key, doc_id, numbers[start], numbers[start + size - 1])
-            for key, doc_id, old, new, numbers, ends in zip(*ids, *arrays)
-            for _, start, size in common_blocks(old.tolist(), new.tolist())
-            if ends[start + size] - ends[start] >= min_block_bytes
+            (key, doc_id, numbers[start], numbers[end - 1])
+            for key, doc_id, boilerplate, old, new, numbers, ends, words in zip(*ids, *arrays)
+            for start, end in _lost_runs(old, new, ends, words, boilerplate, floor)
         ]
         columns = np.array(found, np.int64).reshape(-1, 4).T
         yield pa.record_batch(list(columns), names=["key", "doc_id", "first", "last"])
 
 
+def _lost_runs(
+    old: np.ndarray,
+    new: np.ndarray,
+    ends: np.ndarray,
+    words: np.ndarray,
+    boilerplate: np.ndarray,
+    floor: _Floor,
+) -> Iterator[tuple[int, int]]:
+    """The start and end in ``new`` of what it has in common with ``old``, if not by chance."""
+    sums, short = (ends.tolist(), words.tolist()), set()
+    for _, start, size in common_blocks(old.tolist(), new.tolist()):
+        if floor.end_from(start, *sums) <= start + size:
+            yield start, start + size
+        else:
+            short.update(range(start, start + size))
+    if not short:
+        return
+    frequent = set(boilerplate.tolist())
+    yield from ((at, at + 1) for at in short if _clue(new[at : at + 1]) in frequent)
+
+
 def _without(text: str, deleted: str) -> Column:
     """A text without the lines of the ``deleted`` numbers, in time linear in its length."""
 

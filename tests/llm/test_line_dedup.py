@@ -69,6 +69,26 @@ def test_frequent_passages_and_long_documents_keep_only_first_occurrences(spark)
     assert_rows(delete_repeated_blocks(documents, drop_emptied=True), expected)
 
 
+def test_short_repeats_go_unless_they_are_chance_matches(spark):
+    # Page furniture, made up for this test: each line, its holders, and whether its repeats go.
+    cases = [
+        ("All rights reserved.", 30, True),
+        ("Back to top", 2, True),
+        ("Home\nAbout\nContact", 2, True),
+        ("Read more", 10, True),
+        ("版权所有", 10, True),
+        ("Quite right.", 9, False),
+        ("And.", 30, False),
+    ]
+    rows, expected = [], []
+    for line, holders, goes in cases:
+        for number in range(holders):
+            at, own = len(rows), prose(len(rows), 12)
+            rows.append((at, f"{own}\n{line}"))
+            expected.append((at, own) if goes and number else rows[-1])
+    assert_rows(delete_repeated_blocks(documents_of(spark, rows)), expected)
+
+
 def test_the_query_removes_every_long_repeat_and_no_first_line(spark, sample_dir, sample_texts):
     rows, seen = sorted(queries.deduplicated_lines(spark, sample_dir).collect()), set()
     assert [row.doc_id for row in rows] == sorted(sample_texts)
