@@ -6,8 +6,8 @@ the common blocks. Only hashes are shuffled and aligned; a text moves only if it
 A rare line pairs a document with every earlier document that has it. For a frequent line that
 would be quadratic, so it pairs each holder with the earliest one alone, and a passage in a third
 of all documents still goes. A line too short to be a block says little by itself, so for pairing
-it is hashed together with the lines after it. Every block that could be deleted thus leads to a
-pair that has it.
+it is hashed together with the lines after it, and again with those before it. Every line of a block
+that could be deleted thus lies in a clue that leads to a pair, however frequent the block is.
 
 Only a word or two can be too short, since unrelated texts share those by chance. Such a line still
 goes if so many documents have it that it is boilerplate, unless it is as tiny as "Yes." or "}".
@@ -15,7 +15,7 @@ goes if so many documents have it that it is boilerplate, unless it is as tiny a
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -63,11 +63,19 @@ class _Floor:
             bisect_left(words, words[start] + self.min_words, start),
         )
 
+    def start_to(self, end: int, ends: Sequence[int], words: Sequence[int]) -> int:
+        """Where the shortest block up to ``end`` starts; negative if there is none."""
+        return -1 + max(
+            bisect_right(ends, ends[end] - self.min_bytes, 0, end),
+            bisect_right(words, words[end] - self.min_words, 0, end),
+        )
+
     def runs(self, ends: Sequence[int], words: Sequence[int]) -> set[tuple[int, int]]:
-        """The start and end of the shortest block that begins with each line."""
+        """The start and end of the shortest blocks that begin, and that end, with each line."""
         count = len(ends) - 1
         runs = {(at, self.end_from(at, ends, words)) for at in range(count)}
-        return {(start, end) for start, end in runs if end <= count}
+        runs |= {(self.start_to(at + 1, ends, words), at + 1) for at in range(count)}
+        return {(start, end) for start, end in runs if start >= 0 and end <= count}
 
 
 def repeated_lines(
@@ -243,6 +251,12 @@ def _lost_runs(
         return
     frequent = set(boilerplate.tolist())
     yield from ((at, at + 1) for at in short if _clue(new[at : at + 1]) in frequent)
+    # Where a line occurs twice, the alignment can cut a common block into pieces that look short.
+    runs = [run for run in floor.runs(*sums) if not short.isdisjoint(range(*run))]
+    sizes = {end - start for start, end in runs}
+    starts = np.flatnonzero(np.isin(old, [new[start] for start, _ in runs])).tolist()
+    in_old = {_clue(old[at : at + size]) for at in starts for size in sizes}
+    yield from ((start, end) for start, end in runs if _clue(new[start:end]) in in_old)
 
 
 def _without(text: str, deleted: str) -> Column:

@@ -89,6 +89,28 @@ def test_short_repeats_go_unless_they_are_chance_matches(spark):
     assert_rows(delete_repeated_blocks(documents_of(spark, rows)), expected)
 
 
+def test_a_frequent_block_goes_with_its_short_last_line(spark):
+    own = [prose(at + 0.5, 12) for at in range(22)]
+    rows = [(at, f"{text}\n{A}" + "\nYes." * (at >= 20)) for at, text in enumerate(own)]
+    expected = dict(enumerate(own)) | {0: rows[0][1], 20: f"{own[20]}\nYes."}
+    assert_rows(delete_repeated_blocks(documents_of(spark, rows)), list(expected.items()))
+
+
+def test_pairing_loses_nothing_against_a_search_of_all_earlier_runs(spark):
+    chance, pool = random.Random(1), [A, B, "a b", "c d", *"efghijklmn"]
+    texts = [chance.choices(pool, k=chance.randint(1, 14)) for _ in range(200)]
+    seen, expected = set(), []
+    for at, lines in enumerate(texts):
+        spans = [range(start, end) for end in range(len(lines) + 1) for start in range(end)]
+        runs = {span: "\n".join(lines[span.start : span.stop]) for span in spans}
+        lost = {number for span, run in runs.items() if run in seen for number in span}
+        expected.append((at, "\n".join(line for n, line in enumerate(lines) if n not in lost)))
+        seen.update(run for run in runs.values() if len(run.split()) > 2)
+    documents = documents_of(spark, enumerate(map("\n".join, texts)))
+    for rare_holders in (1, 200):
+        assert_rows(delete_repeated_blocks(documents, rare_holders=rare_holders), expected)
+
+
 def test_the_query_removes_every_long_repeat_and_no_first_line(spark, sample_dir, sample_texts):
     rows, seen = sorted(queries.deduplicated_lines(spark, sample_dir).collect()), set()
     assert [row.doc_id for row in rows] == sorted(sample_texts)
