@@ -49,6 +49,8 @@ _SAVINGS_TRIED = range(1, 9)
 _PRIOR_WINDOWS = 4
 # Zstandard gives up on a block that shrinks too little. This run makes every window shrink.
 _PRIMER = b"\1" * 16
+# Fills up short words. No plain text has it, so a padded word matches only itself.
+_FILLER = b"_"
 _PARAMETERS = {
     "strategy": zstandard.STRATEGY_GREEDY,
     "min_match": MIN_MATCH_BYTES,
@@ -67,7 +69,7 @@ class Dictionaries:
     ordinary: bytes
 
     def savings(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """For each window of each plain text: the bytes that the toxic dictionary saves."""
+        """For each window of each padded text: the bytes that the toxic dictionary saves."""
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
         for text in texts:
             starts = range(0, max(1, len(text) - WINDOW_BYTES + WINDOW_STEP), WINDOW_STEP)
@@ -89,7 +91,7 @@ class ToxicityModel:
         return over_texts(text, self._score, "double", slice_bytes=1 << 20)
 
     def _score(self, texts: list[bytes]) -> pa.Array:
-        savings = self.dictionaries.savings(plain_texts(texts))
+        savings = self.dictionaries.savings(_padded_texts(texts))
         evidence = np.array([_evidence(saved, self.min_saving) for saved in savings])
         return pa.array(sigmoid(self.slope * evidence + self.intercept))
 
@@ -104,7 +106,7 @@ def fit_toxicity_model(
 
 def train(sample: Sample) -> ToxicityModel:
     """Calibrate on each fold with the dictionaries of the others, then train those on all folds."""
-    plain = [text for part in slices(sample.texts) for text in plain_texts(part)]
+    plain = [text for part in slices(sample.texts) for text in _padded_texts(part)]
     order = np.argsort(sample.targets, kind="stable")
     folds = [
         [(plain[at], sample.targets[at]) for at in order[fold::FOLDS]] for fold in range(FOLDS)
@@ -126,6 +128,18 @@ def train(sample: Sample) -> ToxicityModel:
     return ToxicityModel(_train_dictionaries(counts), min_saving, slope, intercept)
 
 
+def _padded_texts(texts: list[bytes]) -> list[bytes]:
+    """``plain_texts`` in which every word, with the space after it, is long enough for a match.
+
+    The space before a word is not counted on, since a match of the previous word takes it along.
+    """
+    width = MIN_MATCH_BYTES - 1
+    return [
+        b" ".join([b"", *[word.ljust(width, _FILLER) for word in text.split()], b""])
+        for text in plain_texts(texts)
+    ]
+
+
 @dataclass(frozen=True)
 class _WordCounts:
     """In how many toxic and ordinary texts each word occurs. Words include their spaces."""

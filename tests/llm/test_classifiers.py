@@ -96,6 +96,20 @@ def test_a_toxic_passage_is_found_anywhere_in_a_long_text(spark):
     assert min(scores[:2]) > 0.7 and 0 <= min(scores) and max(scores[2:]) < 0.3
 
 
+# Insults of three, two and one bytes, made up for this test.
+@pytest.mark.parametrize("insult", ["zub", "ž", "q"])
+def test_a_short_insult_is_found(spark, insult):
+    def sprinkled(seed, word):
+        return " ".join(f"{prose(f'{seed}/{part}', 15)} {word}" for part in range(3))
+
+    rows = [(at, sprinkled(at, "oak" if at % 3 else insult)) for at in range(150)]
+    labels = frame(spark, "doc_id long, toxic int", [(at, int(at % 3 == 0)) for at in range(150)])
+    score = toxicity.fit_toxicity_model(documents_of(spark, rows), labels).score("text")
+    texts = [sprinkled(-1, word) for word in (insult, "oak", f"{insult}ble", f"ra{insult}")]
+    rude, *calm = values_for(spark, score, texts)
+    assert rude > 0.7 and max(calm) < 0.3
+
+
 def test_held_out_toxicity(spark, large_sample_dir):
     graded = held_out_with_labels(spark, queries.toxicity_scores, large_sample_dir)
     flagged = graded.groupby("toxic").predicted.mean()
