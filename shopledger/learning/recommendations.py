@@ -14,6 +14,8 @@ suggestions wanted plus the products owned finds them exactly, without scoring e
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ PRIOR_PRODUCTS = 6
 FEW_PRODUCTS = 50
 # Shelves are read in pages, so a customer who owns half the catalogue spreads over many tasks.
 PAGE_SIZE = 16
+# A visit is one reader's look at one page. These bound the products that a task has to score.
+VISITS_PER_TASK = 25_000
+VISITS_PER_COPY = 100
 _ALL_PRODUCTS = "all"
 
 
@@ -50,15 +55,20 @@ def recommend_products(
     owned, later = bought.where(F.col("in_year")), bought.where(~F.col("in_year"))
     pages = materialize(_shelf_pages(owned))
     chosen = materialize(_suggest(owned, pages, count))
-    for_all = lookup(twins, chosen, "customer_id").select(
-        F.col("twin").alias("customer_id"), "slot", "product_id"
+    slots = F.posexplode("suggested").alias("slot", "product_id")
+    # Lists of the same popular products compress so well that Spark would broadcast large tables.
+    for_all = (
+        lookup(twins, chosen.hint("merge"), "customer_id")
+        .select(F.col("twin").alias("customer_id"), slots)
+        .withColumn("slot", F.col("slot") + 1)
     )
 
     baseline = _most_popular(matched(owned, later, "customer_id"), pages, count)
     methods = {"model": chosen, "baseline": baseline}
+    lists = union_all(rows.withColumn("method", F.lit(name)) for name, rows in methods.items())
     hits = (
-        union_all(rows.withColumn("method", F.lit(name)) for name, rows in methods.items())
-        .join(later, ["customer_id", "product_id"])
+        lookup(later, lists.hint("merge"), "customer_id")
+        .where(F.array_contains("suggested", F.col("product_id")))
         .agg(*[_weight_if(F.col("method") == name).alias(f"{name}_hits") for name in methods])
     )
     return write_tables({"suggestions": for_all, "quality": hits}, output_dir)["suggestions"]
@@ -132,8 +142,8 @@ def _shelf_pages(owned: DataFrame) -> DataFrame:
 def _suggest(owned: DataFrame, pages: DataFrame, count: int) -> DataFrame:
     """Rank the products once per ``reader``, then give each customer the best they do not own.
 
-    A customer with many products is a reader of their own. For all others the reader is their
-    list of categories, and there are far fewer such lists than customers.
+    A customer with many products is a reader of their own. For all others the reader is a digest
+    of their list of categories, and there are far fewer such lists than customers.
     """
     large = owned.groupBy("customer_id").count().where(F.col("count") > FEW_PRODUCTS)
     own_reader = F.concat(F.lit("customer "), "customer_id").alias("reader")
@@ -144,7 +154,7 @@ def _suggest(owned: DataFrame, pages: DataFrame, count: int) -> DataFrame:
             F.collect_list("product_id").alias("products"),
             F.sort_array(F.collect_list(F.struct("category"))).alias("categories"),
         )
-        .withColumn("reader", F.to_json("categories"))
+        .withColumn("reader", F.md5(F.to_json("categories")))
     )
     tastes = small.select("reader", "categories").distinct()
     holdings = union_all(
@@ -155,10 +165,8 @@ def _suggest(owned: DataFrame, pages: DataFrame, count: int) -> DataFrame:
     )
     customers = union_all([small, large.select("customer_id", own_reader)])
     unowned = F.coalesce(F.array_except("ranking", "products"), "ranking")
-    return (
-        lookup(customers, _rankings(holdings, pages, count), "reader")
-        .select("customer_id", F.posexplode(F.slice(unowned, 1, count)).alias("slot", "product_id"))
-        .withColumn("slot", F.col("slot") + 1)
+    return lookup(customers, _rankings(holdings, pages, count), "reader").select(
+        "customer_id", F.slice(unowned, 1, count).alias("suggested")
     )
 
 
@@ -167,8 +175,7 @@ def _most_popular(owned: DataFrame, pages: DataFrame, count: int) -> DataFrame:
     no_category = F.lit(None).cast("string").alias("category")
     holdings = owned.select(F.col("customer_id").alias("reader"), no_category, "product_id")
     return _rankings(holdings, pages, count).select(
-        F.col("reader").alias("customer_id"),
-        F.explode(F.slice("ranking", 1, count)).alias("product_id"),
+        F.col("reader").alias("customer_id"), F.slice("ranking", 1, count).alias("suggested")
     )
 
 
@@ -184,7 +191,7 @@ def _rankings(holdings: DataFrame, pages: DataFrame, count: int) -> DataFrame:
     taste = F.when(F.col("shelf") == _ALL_PRODUCTS, 0).otherwise(F.col("num_held") * F.col("share"))
     score = taste + F.col("overall_share") * PRIOR_PRODUCTS
     candidates = (
-        lookup(visits, pages, "shelf", "page")
+        _with_entries(materialize(visits), pages)
         .select("reader", "shelf", "num_held", F.inline("entries"))
         .where(F.col("place") <= depth)
         .select("reader", "product_id", score.alias("score"))
@@ -202,3 +209,24 @@ def _rankings(holdings: DataFrame, pages: DataFrame, count: int) -> DataFrame:
         .groupBy("reader")
         .agg(in_order.alias("ranking"))
     )
+
+
+def _with_entries(visits: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each visit with its page's ``entries``, in tasks of about ``VISITS_PER_TASK`` at most.
+
+    Spark would size the tasks by the visits' few bytes, not by the products they unfold into.
+    Nearly all visits go to a few first pages, so a page has a copy per ``VISITS_PER_COPY`` visits.
+    """
+    page, copy = ["shelf", "page"], ["shelf", "page", "copy"]
+    usual_tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(math.ceil(visits.count() / VISITS_PER_TASK), usual_tasks)
+    demand = visits.groupBy(*page).agg(F.ceil(F.count("*") / VISITS_PER_COPY).alias("copies"))
+    copies = pages.join(demand, page).select(
+        *page, "entries", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    )
+    return (
+        lookup(visits, demand, *page)
+        .withColumn("copy", F.pmod(F.xxhash64("reader"), F.col("copies")))
+        .repartition(tasks, *copy)
+        .join(copies.repartition(tasks, *copy).hint("shuffle_hash"), copy)
+    )

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from shopledger.cli import STREAMS
 from shopledger.learning.categories import predict_categories
-from shopledger.model import PRODUCT_MEASURES
+from shopledger.learning.recommendations import recommend_products
+from shopledger.model import PRODUCT_MEASURES, SHOP_TABLES, Shop
+from shopledger.operators.sales import Sales
 from shopledger.queries import all_queries, sales
 from shopledger.sources.dataset import SCHEMAS, Dataset
 from tests.small_shop import build_shop
@@ -236,3 +238,36 @@ def test_the_scope_reaches_the_scan_and_only_needed_columns_are_read(spark, samp
     assert "GreaterThanOrEqual(order_date,2017-01-01T00:00)" in plan
     assert "EqualTo(order_status,delivered)" in plan
     assert "ReadSchema: struct<order_id:string,price:decimal(18,2)>" in plan
+
+
+def sound_shop(spark, size):
+    """A shop without faults: each customer has one order of one product of their own."""
+    columns = {
+        "customers": ["id", "'alto'", "'SP'"],
+        "orders": ["id", "id", "TIMESTAMP_NTZ '2017-03-01'", "'delivered'"],
+        "order_items": ["id", "1", "id", "CAST(1 AS decimal(18,2))"],
+        "products": ["id", "'tea'"],
+    }
+    ids = spark.range(size).selectExpr("string(id) AS id")
+    names = {name: [field.name for field in table.fields] for name, table in SHOP_TABLES.items()}
+    return Shop(**{name: ids.selectExpr(*columns[name]).toDF(*names[name]) for name in columns})
+
+
+def test_no_task_unfolds_the_shelves_of_many_readers(spark, tmp_path, task_ends):
+    items = spark.range(4_000).selectExpr(
+        "string(id % 1000) AS order_id", "string(pmod(hash(id), 2400)) AS product_id"
+    )
+    products = spark.range(2_400).selectExpr(
+        "string(id) AS product_id", "string(id % 100) AS category"
+    )
+    bought = Sales(sound_shop(spark, 1_000).orders, items)
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        ends = task_ends(lambda: recommend_products(bought, products, str(tmp_path)))
+    assert spark.read.parquet(str(tmp_path / "suggestions")).count() == 10_000
+    unfolded = [
+        metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        - metrics["Shuffle Read Metrics"]["Total Records Read"]
+        for metrics in (end["Task Metrics"] for end in ends)
+    ]
+    # Each of the 1,000 readers scores over 50 products.
+    assert max(unfolded) < 10_000
