@@ -10,9 +10,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.concurrency import for_each_together
 from shopledger.model import SHOP_KEYS, Shop
-from shopledger.operators.joins import lookup, union_all, unmatched
+from shopledger.operators.joins import as_text, likely_matches, lookup, union_all, unmatched
 from shopledger.operators.ranking import exact_quantiles
+from shopledger.sources.scratch import materialize
 
 
 def duplicate_keys(table: DataFrame, key: str) -> DataFrame:
@@ -58,21 +60,58 @@ def invalid_prices(order_items: DataFrame) -> DataFrame:
     return order_items.where(F.col("price") <= 0)
 
 
+def doubtful_keys(
+    parents: DataFrame, children: DataFrame, key: str, needs_child: bool = False
+) -> DataFrame:
+    """The keys, as text, that are null, are not on exactly one parent row, or lack a needed child.
+
+    Only the keys are shuffled, once. Rows with any other key are neither repeated nor orphaned.
+    """
+    sides = union_all(
+        rows.select(as_text(key).alias(key), F.lit(is_parent).alias("is_parent"))
+        for rows, is_parent in ((parents, True), (children, False))
+    )
+    doubtful = F.count_if("is_parent") != 1
+    if needs_child:
+        doubtful |= F.bool_and("is_parent")
+    keys = sides.groupBy(key).agg(doubtful.alias("doubtful"))
+    return keys.where(F.isnull(key) | F.col("doubtful")).select(key)
+
+
 def standard_findings(shop: Shop) -> dict[str, DataFrame]:
-    """What offends against each of the checks that precede an analysis, by the check's name."""
+    """What offends against each of the checks that precede an analysis, by the check's name.
+
+    The ``doubtful_keys`` are stored first, so that the checks shuffle little but their rows.
+    """
     customers, orders, order_items, products = shop
+    searches = {
+        "customer_id": doubtful_keys(customers, orders, "customer_id"),
+        "order_id": doubtful_keys(orders, order_items, "order_id", needs_child=True),
+        "product_id": doubtful_keys(products, order_items, "product_id"),
+    }
+    keys = for_each_together(orders.sparkSession, searches, lambda key: materialize(searches[key]))
+
+    def suspects(rows: DataFrame, key: str) -> DataFrame:
+        return likely_matches(rows, keys[key], as_text(key))
+
+    def repeated(rows: DataFrame, key: str) -> DataFrame:
+        return duplicate_keys(suspects(rows, key), key)
+
+    def without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+        return unmatched(suspects(rows, key), suspects(others, key), key)
+
     return {
-        "duplicate_customers": duplicate_keys(customers, "customer_id"),
-        "duplicate_orders": duplicate_keys(orders, "order_id"),
-        "duplicate_products": duplicate_keys(products, "product_id"),
+        "duplicate_customers": repeated(customers, "customer_id"),
+        "duplicate_orders": repeated(orders, "order_id"),
+        "duplicate_products": repeated(products, "product_id"),
         "null_orders": null_orders(orders),
         "null_order_items": null_order_items(order_items),
         "null_products": null_products(products),
         "invalid_prices": invalid_prices(order_items),
-        "orders_without_customer": unmatched(orders, customers, "customer_id"),
-        "items_without_order": unmatched(order_items, orders, "order_id"),
-        "items_without_product": unmatched(order_items, products, "product_id"),
-        "orders_without_items": unmatched(orders, order_items, "order_id"),
+        "orders_without_customer": without(orders, customers, "customer_id"),
+        "items_without_order": without(order_items, orders, "order_id"),
+        "items_without_product": without(order_items, products, "product_id"),
+        "orders_without_items": without(orders, order_items, "order_id"),
     }
 
 

@@ -42,7 +42,7 @@ def unmatched(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, how="left_anti")
 
 
-def likely_matches(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def likely_matches(history: DataFrame, batch: DataFrame, key: Column | str) -> DataFrame:
     """All rows of ``history`` whose key is in ``batch``, and a few whose key is not.
 
     Use it before joining a long history to a much smaller batch. The batch's keys are hashed into
@@ -51,7 +51,7 @@ def likely_matches(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return _join_bit_set(history, batch, key, "left_semi")
 
 
-def certain_misses(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def certain_misses(history: DataFrame, batch: DataFrame, key: Column | str) -> DataFrame:
     """The rows of ``history`` that ``likely_matches`` leaves out."""
     return _join_bit_set(history, batch, key, "left_anti")
 
@@ -61,7 +61,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def _join_bit_set(history: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
+def as_text(key: str) -> Column:
+    """The key in a form that hashes alike in all tables, whatever its type in each."""
+    return F.col(key).cast("string")
+
+
+def _join_bit_set(history: DataFrame, batch: DataFrame, key: Column | str, how: str) -> DataFrame:
     word = F.pmod(F.xxhash64(key), F.lit(KEY_FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(key), F.lit(64)))
     bit_set = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
@@ -70,4 +75,4 @@ def _join_bit_set(history: DataFrame, batch: DataFrame, key: str, how: str) -> D
 
 
 def _as_bytes(key: str) -> Column:
-    return F.col(key).cast("string").cast("binary")
+    return as_text(key).cast("binary")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from shopledger.model import RawExport, Shop
 from shopledger.operators import cleaning
-from shopledger.operators.joins import lookup, union_all
+from shopledger.operators.joins import as_text, likely_matches, lookup, union_all
 
 
 def customer_changes(customers: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """The export's customers that are not loaded yet. A first known location never changes."""
+    customers = _concerned(customers, cleaning.parse_customers(raw_customers), "customer_id")
     return (
         cleaning.clean_customers(raw_customers)
         .where(F.isnotnull("customer_id"))
@@ -35,12 +36,13 @@ def order_changes(orders: DataFrame, raw_orders: DataFrame, raw_customers: DataF
     usable = cleaning.with_real_customer(dated, owners, "line_no")
     values = ["customer_id", "order_date", "order_status"]
     latest = _last_per_key(usable, "order_id", values)
-    return _with_upsert_action(latest, orders, "order_id", values)
+    return _with_upsert_action(latest, _concerned(orders, dated, "order_id"), "order_id", values)
 
 
 def order_item_changes(order_items: DataFrame, raw_order_items: DataFrame) -> DataFrame:
     """The export's clean items. Item rows have no key, so they replace their order's as a whole."""
     items = cleaning.clean_order_items(raw_order_items).where(F.isnotnull("order_id"))
+    order_items = _concerned(order_items, items, "order_id")
     loaded = order_items.select("order_id").distinct().withColumn("action", F.lit("replaced"))
     return lookup(items, loaded, "order_id", how="left").fillna({"action": "inserted"})
 
@@ -59,6 +61,7 @@ def product_changes(
     translated = lookup(latest, translations, "raw_category", how="left").select(
         "product_id", F.coalesce("english", "raw_category").alias("category")
     )
+    products = _concerned(products, listed, "product_id")
     return _with_upsert_action(translated, products, "product_id", ["category"])
 
 
@@ -80,6 +83,11 @@ def load_preview(shop: Shop, export: RawExport) -> DataFrame:
     return actions.groupBy("table_name", "action").agg(F.count("*").alias("num_rows"))
 
 
+def _concerned(loaded: DataFrame, exported: DataFrame, key: str) -> DataFrame:
+    """The loaded rows whose key may be in the export. The others need not be shuffled."""
+    return likely_matches(loaded, exported, as_text(key))
+
+
 def _last_per_key(rows: DataFrame, key: str, values: list[str]) -> DataFrame:
     return (
         rows.where(F.isnotnull(key))

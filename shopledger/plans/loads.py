@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from shopledger.concurrency import for_each_together
 from shopledger.model import DEFAULT_SCOPE, SHOP_KEYS, SHOP_TABLES, RawExport, Scope, Shop
 from shopledger.operators import merges, reports
-from shopledger.operators.joins import union_all
+from shopledger.operators.joins import likely_matches, union_all
 from shopledger.operators.sales import Sales
 from shopledger.plans.analysis import run_data_checks
-from shopledger.sources.parquet import write_table
+from shopledger.sources.parquet import DENSE_CODEC, write_table
 from shopledger.sources.scratch import Workspace
 from shopledger.sources.stored_table import VERSION, StoredTable
 
@@ -33,9 +33,12 @@ class ShopStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         types = {f.name: f.data_type for table in SHOP_TABLES.values() for f in table.fields}
-        types |= dict.fromkeys(["table_name", "merge_key", "action"], "string")
+        types |= dict.fromkeys(["table_name", "action"], "string")
         schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-        self.rows = StoredTable(spark, f"{folder}/rows", schema, "merge_key")
+        ids = [F.when(F.col("table_name") == name, F.col(key)) for name, key in MERGE_KEYS.items()]
+        merge_key = F.concat("table_name", F.lit(" "), F.coalesce(*ids))
+        may_replace = ~F.col("action").eqNullSafe("inserted")
+        self.rows = StoredTable(spark, f"{folder}/rows", schema, merge_key, may_replace)
 
     def start_from(self, **initial: DataFrame) -> ShopStore:
         """Give the named tables their first rows. A store that exists already stays as it is."""
@@ -86,15 +89,17 @@ def load_and_report(
     """
     spark, states = store.rows.spark, {"before": store.shop()}
     store.load_export(export)
-    with Workspace() as work:
+    with Workspace(DENSE_CODEC) as work:
         # Every check reads the tables again, so the load is laid over them only once.
-        loaded = work.keep(store.rows.read().drop("merge_key", "action"))
+        loaded = work.keep(store.rows.read().drop("action"))
         states["after"] = Shop(*(_table(loaded, name) for name in Shop._fields))
 
         def measure(state: str) -> DataFrame:
             shop, value = states[state], f"value_{state}"
             findings = run_data_checks(shop, f"{output_dir}/checks_{state}").toDF("metric", value)
-            cards = reports.kpi_summary(Sales(shop.orders, shop.order_items, scope))
+            in_scope = Sales(shop.orders, shop.order_items, scope).orders
+            their_items = likely_matches(shop.order_items, in_scope, "order_id")
+            cards = reports.kpi_summary(Sales(shop.orders, their_items, scope))
             numbers = cards.select(*[F.col(name).cast("double") for name in cards.columns])
             return findings.union(numbers.unpivot([], None, "metric", value))
 
@@ -103,12 +108,7 @@ def load_and_report(
 
 
 def _together(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(
-        rows.withColumns(
-            {"table_name": F.lit(name), "merge_key": F.concat(F.lit(f"{name} "), MERGE_KEYS[name])}
-        )
-        for name, rows in tables.items()
-    )
+    return union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
 
 
 def _table(rows: DataFrame, name: str, *more: str) -> DataFrame:

@@ -10,6 +10,9 @@ from shopledger.concurrency import for_each_together
 from shopledger.sources.folders import Location
 from shopledger.sources.literals import literal_rows
 
+# For copies of whole tables. Most of their bytes are ids, which Snappy hardly shrinks.
+DENSE_CODEC = "zstd"
+
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the table ``<folder>/<name>`` and return it as stored."""

@@ -28,9 +28,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Workspace:
-    """Scratch tables that are removed as soon as a ``with`` block or a pass of a loop is over."""
+    """Scratch tables that are removed as soon as a ``with`` block or a pass of a loop is over.
 
-    def __init__(self) -> None:
+    ``compression`` is their Parquet codec; by default the session's.
+    """
+
+    def __init__(self, compression: str | None = None) -> None:
+        self._compression = compression
         self._folders: list[OwnFolder] = []
 
     def __enter__(self) -> Workspace:
@@ -44,7 +48,7 @@ class Workspace:
         folder = _new_folder(rows.sparkSession)
         self._folders.append(folder)
         path = f"{folder.path}/rows"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=self._compression)
         return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
     def keep_only(self, rows: DataFrame) -> DataFrame:

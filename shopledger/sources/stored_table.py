@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopledger.operators.joins import likely_matches, lookup, union_all
+from shopledger.operators.joins import certain_misses, likely_matches, lookup, union_all
 from shopledger.sources.folders import Location, OwnFolder
 from shopledger.sources.literals import literal_rows
+from shopledger.sources.parquet import DENSE_CODEC
 
 # After this many upserts a table is compacted, which bounds the work of reading it.
 MAX_UPSERTS = 32
@@ -33,13 +34,24 @@ class StoredTable:
 
     A writer removes its own folders once two newer snapshots exist, which gives readers time to
     finish. Superseded folders of earlier runs are never read again, and are left where they are.
+
+    ``key`` is a column's name or an expression on the columns. A writer that knows which of its
+    rows have new keys can speed up reading with ``may_replace``: a condition true of all others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Column | str | None = None,
+        may_replace: Column | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = key
+        self.may_replace = F.lit(True) if may_replace is None else may_replace
         self._own_folders: set[OwnFolder] = set()
 
     def version(self) -> int:
@@ -55,7 +67,13 @@ class StoredTable:
 
     def read_with_versions(self) -> DataFrame:
         """The current rows, each with the ``VERSION`` of the snapshot or upsert that holds it."""
-        return self._overlay(self._layers())
+        snapshot, *upserts = self._layers()
+        if not upserts:
+            return snapshot
+        # Only the part of the snapshot that an upsert may have replaced is shuffled.
+        replacing = union_all(upserts).where(self.may_replace)
+        touched = self._overlay([likely_matches(snapshot, replacing, self.key), *upserts])
+        return certain_misses(snapshot, replacing, self.key).unionByName(touched)
 
     def read_matching(self, batch: DataFrame) -> DataFrame:
         """The current rows of the keys in ``batch`` and of a few others; see ``likely_matches``."""
@@ -96,14 +114,17 @@ class StoredTable:
         return layers or [literal_rows(self.spark, f"{self.schema}, {VERSION} int")]
 
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        snapshot, *upserts = layers
-        if not upserts:
-            return snapshot
-        newest = union_all(upserts).groupBy(self.key).agg(F.max(VERSION).alias("_newest"))
+        *older, last = layers
+        if not older:
+            return last
+        key = F.col(self.key) if isinstance(self.key, str) else self.key
+        replacing = union_all(layers[1:]).where(self.may_replace)
+        newest = replacing.groupBy(key.alias("_key")).agg(F.max(VERSION).alias("_newest"))
         return (
-            lookup(union_all(layers), newest, self.key, how="left")
+            lookup(union_all(older).withColumn("_key", key), newest, "_key", how="left")
             .where(F.isnull("_newest") | (F.col("_newest") == F.col(VERSION)))
-            .drop("_newest")
+            .drop("_key", "_newest")
+            .unionByName(last)
         )
 
     def _snapshot(self, rows: DataFrame, version: int) -> None:
@@ -118,7 +139,8 @@ class StoredTable:
         """Write the table's columns of ``rows``; one that they lack is null."""
         folder = OwnFolder(self.spark, self.folder, f"{version:010d}-{kind}")
         self._own_folders.add(folder)
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(folder.path, mode="append")
+        stored = rows.to(StructType.fromDDL(self.schema))
+        stored.write.parquet(folder.path, mode="append", compression=DENSE_CODEC)
         Location(self.spark, f"{folder.path}/{_MARKER}").touch()
 
     def _live_commits(self) -> list[_Commit]:

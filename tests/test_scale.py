@@ -1,6 +1,7 @@
 """What must hold for the queries to scale: no hot key in one task, and lean scans."""
 
 import json
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,8 @@ from shopledger.learning.recommendations import recommend_products
 from shopledger.model import PRODUCT_MEASURES, SHOP_TABLES, Shop
 from shopledger.operators.sales import Sales
 from shopledger.queries import all_queries, sales
-from shopledger.sources.dataset import SCHEMAS, Dataset
+from shopledger.sources.dataset import RAW_SCHEMAS, SCHEMAS, Dataset
+from shopledger.sources.literals import literal_rows
 from tests.small_shop import build_shop
 from tests.support import settings
 
@@ -271,3 +273,18 @@ def test_no_task_unfolds_the_shelves_of_many_readers(spark, tmp_path, task_ends)
     ]
     # Each of the 1,000 readers scores over 50 products.
     assert max(unfolded) < 10_000
+
+
+def test_a_small_load_shuffles_little_but_the_stored_keys(spark, tmp_path, shuffled_rows):
+    size, data = 10_000, Dataset(spark, str(tmp_path))
+    data.write_shop(sound_shop(spark, size))
+    exported = {"raw_order_items": [(1, "7", "1", "unlisted", "5.00", "0")]}
+    for name in RAW_SCHEMAS:
+        literal_rows(spark, SCHEMAS[name], exported.get(name, [])).write.parquet(data.path(name))
+    load = cache(lambda: QUERIES["load_export"](spark, data.folder))
+    # Before and after the load: six columns of keys for the checks, and five steps for the KPIs.
+    assert sum(map(sum, shuffled_rows(load))) < 23 * size
+    figures = {metric: values for metric, *values in load().collect()}
+    assert figures["revenue"] == [size, size + 4]
+    assert figures["rows_order_items"] == [size, size]
+    assert figures["items_without_product"] == [0, 1]
