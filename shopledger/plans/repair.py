@@ -9,11 +9,11 @@ from shopledger.concurrency import for_each_together
 from shopledger.functions.amounts import sum_or_zero
 from shopledger.model import SHOP_KEYS, Shop
 from shopledger.operators import checks
-from shopledger.operators.joins import lookup, union_all
+from shopledger.operators.joins import as_text, certain_misses, likely_matches, lookup, union_all
 from shopledger.sources.csv_tables import InputError
 from shopledger.sources.dataset import Dataset
 from shopledger.sources.folders import Location
-from shopledger.sources.parquet import write_table, write_tables
+from shopledger.sources.parquet import DENSE_CODEC, write_table, write_tables
 from shopledger.sources.scratch import Workspace
 
 KEYS = {
@@ -36,22 +36,31 @@ def repair_shop(shop: Shop, output_dir: str) -> DataFrame:
     sources = [path for rows in shop for path in rows.inputFiles()[:1]]
     if any(Location(spark, path).uri().startswith(written_to) for path in sources):
         raise InputError("The repaired tables would replace the given ones; use two folders.")
-    with Workspace() as work:
+    with Workspace(DENSE_CODEC) as work:
 
         def judge(name: str) -> DataFrame:
             # Stored first, so that the numbers that tell equal rows apart are fixed.
             numbered = work.keep(given[name].withColumn("row", F.monotonically_increasing_id()))
-            return work.keep(_own_faults(numbered, KEYS[name]))
+            return _own_faults(numbered, KEYS[name], work)
+
+        def doubtful(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+            sides = _still_in(parents), _still_in(children)
+            return work.keep(checks.doubtful_keys(*sides, key, needs_child=key == "order_id"))
 
         judged = Shop(**for_each_together(spark, given, judge))
-        orders = work.keep(_require(judged.orders, judged.customers, "customer_id", "orphan"))
-        items = _require(judged.order_items, judged.products, "product_id", "orphan")
-        items = work.keep(_require(items, orders, "order_id", "orphan"))
-        orders = _require(orders, items, "order_id", "no_items")
+        customers, orders, items, products = judged
+        customer_ids = doubtful(customers, orders, "customer_id")
+        orders = _require(orders, customers, customer_ids, "orphan", work)
+        product_ids = doubtful(products, items, "product_id")
+        items = _require(items, products, product_ids, "orphan", work)
+        # Removing items that have no order empties no order, so one search serves both rules.
+        order_ids = doubtful(orders, items, "order_id")
+        items = _require(items, orders, order_ids, "orphan", work)
+        orders = _require(orders, items, order_ids, "no_items", work)
 
         tables = {}
         for name, rows in judged._replace(orders=orders, order_items=items)._asdict().items():
-            kept = rows.where(F.isnull("outcome")).drop("outcome")
+            kept = _still_in(rows).drop("outcome")
             if name == "products":
                 kept = kept.fillna({"category": UNKNOWN_CATEGORY})
             tables[f"shop_{name}.parquet"] = kept
@@ -71,27 +80,49 @@ def repair_shop(shop: Shop, output_dir: str) -> DataFrame:
     return write_table(report, output_dir, "report")
 
 
-def _own_faults(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Add the ``outcome`` that a table's own rows decide; it is null while a row is still in."""
+def _still_in(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull("outcome"))
+
+
+def _own_faults(rows: DataFrame, key: list[str], work: Workspace) -> DataFrame:
+    """Add the ``outcome`` that a table's own rows decide; it is null while a row is still in.
+
+    A key can repeat only if its hash does, so other rows are neither shuffled nor stored again.
+    """
     columns = [name for name in rows.columns if name != "row"]
     has_null = F.array_contains(F.array(*[F.isnull(c) for c in columns if c in ESSENTIAL]), True)
     outcome = F.when(has_null, "null_value")
     if "price" in columns:
         outcome = outcome.when(F.col("price") <= 0, "invalid_price")
-    rows = rows.withColumn("outcome", outcome)
+    rows = rows.withColumns({"outcome": outcome, "_hash": F.xxhash64(*key)})
+    repeated = work.keep(checks.duplicate_keys(_still_in(rows), "_hash"))
+    rivals = likely_matches(rows, repeated, "_hash")
     nulls_last = F.struct(*[part for name in columns for part in (F.isnull(name), name)], "row")
-    least = rows.where(F.isnull("outcome")).groupBy(*key).agg(F.min(nulls_last).row.alias("least"))
+    least = _still_in(rivals).groupBy(*key).agg(F.min(nulls_last).row.alias("least"))
     duplicate = F.when(F.col("row") != F.col("least"), "duplicate")
-    return lookup(rows, least, *key, how="left").select(
+    decided = lookup(rivals, least, *key, how="left").select(
         *columns, F.coalesce("outcome", duplicate).alias("outcome")
     )
+    unrivalled = certain_misses(rows, repeated, "_hash").select(*columns, "outcome")
+    return unrivalled.unionByName(work.keep(decided))
+
 
+def _require(
+    rows: DataFrame, others: DataFrame, doubtful: DataFrame, outcome: str, work: Workspace
+) -> DataFrame:
+    """Give this outcome to the rows still in whose key is on none of the ``others`` still in.
 
-def _require(rows: DataFrame, others: DataFrame, key: str, outcome: str) -> DataFrame:
-    """Give this outcome to the rows still in whose key is on none of the ``others`` still in."""
-    present = others.where(F.isnull("outcome")).select(key, F.lit(True).alias("found")).distinct()
-    return (
-        lookup(rows, present, key, how="left")
+    The one column of ``doubtful`` holds all such keys. Rows with other keys, and rows that are
+    already out, stay where they are.
+    """
+    (key,) = doubtful.columns
+    partners = likely_matches(_still_in(others), doubtful, as_text(key))
+    present = partners.select(key, F.lit(True).alias("found")).distinct()
+    open_key = F.when(F.isnull("outcome"), as_text(key))
+    doubtful = doubtful.withColumn("outcome", F.lit(None))
+    decided = (
+        lookup(likely_matches(rows, doubtful, open_key), present, key, how="left")
         .withColumn("outcome", F.coalesce("outcome", F.when(F.isnull("found"), outcome)))
         .drop("found")
     )
+    return certain_misses(rows, doubtful, open_key).unionByName(work.keep(decided))

@@ -16,6 +16,7 @@ from shopledger.learning.categories import predict_categories
 from shopledger.learning.recommendations import recommend_products
 from shopledger.model import PRODUCT_MEASURES, SHOP_TABLES, Shop
 from shopledger.operators.sales import Sales
+from shopledger.plans.repair import repair_shop
 from shopledger.queries import all_queries, sales
 from shopledger.sources.dataset import RAW_SCHEMAS, SCHEMAS, Dataset
 from shopledger.sources.literals import literal_rows
@@ -288,3 +289,21 @@ def test_a_small_load_shuffles_little_but_the_stored_keys(spark, tmp_path, shuff
     assert figures["revenue"] == [size, size + 4]
     assert figures["rows_order_items"] == [size, size]
     assert figures["items_without_product"] == [0, 1]
+
+
+def test_a_repair_moves_little_but_the_keys_of_sound_rows(spark, tmp_path, task_ends):
+    size = 10_000
+    shop = sound_shop(spark, size)
+    shop = shop._replace(
+        customers=shop.customers.where("customer_id != '1'"),
+        orders=shop.orders.union(shop.orders.where("order_id = '2'")),
+        products=shop.products.where("product_id != '3'"),
+    )
+    with settings(spark, IN_MINIATURE):
+        tasks = [end["Task Metrics"] for end in task_ends(lambda: repair_shop(shop, str(tmp_path)))]
+    removed = spark.read.parquet(str(tmp_path / "removed_orders")).select("order_id", "outcome")
+    assert dict(removed.collect()) == {"1": "orphan", "2": "duplicate", "3": "no_items"}
+    # Four columns of hashes, then six of keys for the repair and again for its confirmation.
+    assert sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 17 * size
+    # Each of the four tables is written as a working copy and as the result.
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 9 * size
