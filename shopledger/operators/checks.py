@@ -12,10 +12,22 @@ from pyspark.sql import functions as F
 
 from shopledger.concurrency import for_each_together
 from shopledger.model import SHOP_KEYS, Shop
-from shopledger.operators.joins import as_text, likely_matches, lookup, union_all, unmatched
+from shopledger.operators.joins import (
+    as_text,
+    likely_matches,
+    lookup,
+    mark_likely_matches,
+    union_all,
+    unmatched,
+)
 from shopledger.operators.ranking import exact_quantiles
 from shopledger.sources.scratch import materialize
 
+_ORDER_VALUES = ("order_id", "customer_id", "order_date")
+_ITEM_VALUES = ("order_id", "order_item_id", "product_id", "price")
+# For each key, the column that marks the rows on which it may be doubtful.
+_MARKS = {key: f"_doubtful_{key}" for key in SHOP_KEYS.values()}
+
 
 def duplicate_keys(table: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` on more than one row, with ``num_rows``. Null is one value."""
@@ -24,7 +36,7 @@ def duplicate_keys(table: DataFrame, key: str) -> DataFrame:
 
 def null_rows(table: DataFrame, *columns: str) -> DataFrame:
     """The rows with a null in any of the columns."""
-    return table.where(reduce(operator.or_, map(F.isnull, columns)))
+    return table.where(_has_null(*columns))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,11 +56,11 @@ def confirm_none(findings: Mapping[str, DataFrame]) -> None:
 
 def null_orders(orders: DataFrame) -> DataFrame:
     """Orders without an id, a customer or a date. An order may lack its status."""
-    return null_rows(orders, "order_id", "customer_id", "order_date")
+    return null_rows(orders, *_ORDER_VALUES)
 
 
 def null_order_items(order_items: DataFrame) -> DataFrame:
-    return null_rows(order_items, "order_id", "order_item_id", "product_id", "price")
+    return null_rows(order_items, *_ITEM_VALUES)
 
 
 def null_products(products: DataFrame) -> DataFrame:
@@ -57,7 +69,7 @@ def null_products(products: DataFrame) -> DataFrame:
 
 def invalid_prices(order_items: DataFrame) -> DataFrame:
     """Items priced at or below zero. Null prices are left to ``null_order_items``."""
-    return order_items.where(F.col("price") <= 0)
+    return order_items.where(_has_invalid_price())
 
 
 def doubtful_keys(
@@ -81,18 +93,15 @@ def doubtful_keys(
 def standard_findings(shop: Shop) -> dict[str, DataFrame]:
     """What offends against each of the checks that precede an analysis, by the check's name.
 
-    The ``doubtful_keys`` are stored first, so that the checks shuffle little but their rows.
+    The rows that may offend are stored first, so that the checks read and shuffle little else.
     """
-    customers, orders, order_items, products = shop
-    searches = {
-        "customer_id": doubtful_keys(customers, orders, "customer_id"),
-        "order_id": doubtful_keys(orders, order_items, "order_id", needs_child=True),
-        "product_id": doubtful_keys(products, order_items, "product_id"),
-    }
-    keys = for_each_together(orders.sparkSession, searches, lambda key: materialize(searches[key]))
+    customers, orders, order_items, products = _suspect_rows(shop)
+
+    def unmarked(rows: DataFrame) -> DataFrame:
+        return rows.drop(*_MARKS.values())
 
     def suspects(rows: DataFrame, key: str) -> DataFrame:
-        return likely_matches(rows, keys[key], as_text(key))
+        return unmarked(rows.where(F.col(_MARKS[key])))
 
     def repeated(rows: DataFrame, key: str) -> DataFrame:
         return duplicate_keys(suspects(rows, key), key)
@@ -104,10 +113,10 @@ def standard_findings(shop: Shop) -> dict[str, DataFrame]:
         "duplicate_customers": repeated(customers, "customer_id"),
         "duplicate_orders": repeated(orders, "order_id"),
         "duplicate_products": repeated(products, "product_id"),
-        "null_orders": null_orders(orders),
-        "null_order_items": null_order_items(order_items),
-        "null_products": null_products(products),
-        "invalid_prices": invalid_prices(order_items),
+        "null_orders": null_orders(unmarked(orders)),
+        "null_order_items": null_order_items(unmarked(order_items)),
+        "null_products": null_products(shop.products),
+        "invalid_prices": invalid_prices(unmarked(order_items)),
         "orders_without_customer": without(orders, customers, "customer_id"),
         "items_without_order": without(order_items, orders, "order_id"),
         "items_without_product": without(order_items, products, "product_id"),
@@ -185,6 +194,52 @@ def price_outliers(order_items: DataFrame, factor: int = 10, min_rows: int = 5)
     )
 
 
+def _has_null(*columns: str) -> Column:
+    return reduce(operator.or_, map(F.isnull, columns))
+
+
+def _has_invalid_price() -> Column:
+    return F.col("price") <= 0
+
+
+def _suspect_rows(shop: Shop) -> Shop:
+    """At least the rows that have ``doubtful_keys``, with their ``_MARKS``, in one scan per table.
+
+    Orders and items with a faulty value are among them. Customers and products keep only their id.
+    """
+    customers, orders, order_items, products = shop
+    spark = orders.sparkSession
+    searches = {
+        "customer_id": doubtful_keys(customers, orders, "customer_id"),
+        "order_id": doubtful_keys(orders, order_items, "order_id", needs_child=True),
+        "product_id": doubtful_keys(products, order_items, "product_id"),
+    }
+    keys = for_each_together(spark, searches, lambda key: materialize(searches[key]))
+    if all(found.isEmpty() for found in keys.values()):
+        # Only the checks on values are left, and their filters skip the sound parts of a file.
+        no_marks = dict.fromkeys(_MARKS.values(), F.lit(False))
+        return Shop(*(rows.withColumns(no_marks) for rows in shop))
+
+    def ids(rows: DataFrame, key: str) -> DataFrame:
+        found = likely_matches(rows, keys[key], as_text(key))
+        return found.select(key, F.lit(True).alias(_MARKS[key]))
+
+    def whole_rows(rows: DataFrame, own_keys: list[str], wanted: Column) -> DataFrame:
+        for key in own_keys:
+            rows = mark_likely_matches(rows, keys[key], as_text(key), _MARKS[key])
+            wanted |= F.col(_MARKS[key])
+        return rows.where(wanted)
+
+    faulty_item = _has_null(*_ITEM_VALUES) | _has_invalid_price()
+    picked = {
+        "customers": ids(customers, "customer_id"),
+        "orders": whole_rows(orders, ["order_id", "customer_id"], _has_null(*_ORDER_VALUES)),
+        "order_items": whole_rows(order_items, ["order_id", "product_id"], faulty_item),
+        "products": ids(products, "product_id"),
+    }
+    return Shop(**for_each_together(spark, picked, lambda name: materialize(picked[name])))
+
+
 def _conflicts(table: DataFrame, key: str) -> DataFrame:
     disputed = [
         F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)

@@ -56,6 +56,17 @@ def certain_misses(history: DataFrame, batch: DataFrame, key: Column | str) -> D
     return _join_bit_set(history, batch, key, "left_anti")
 
 
+def mark_likely_matches(
+    history: DataFrame, batch: DataFrame, key: Column | str, mark: str
+) -> DataFrame:
+    """All rows of ``history``, with a column ``mark`` that is true on the ``likely_matches``.
+
+    Several marks can be combined, so that one scan picks the rows for several keys.
+    """
+    marked = _join_bit_set(history, batch, key, "left").withColumn(mark, F.isnotnull("_word"))
+    return marked.drop("_word", "_bits")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

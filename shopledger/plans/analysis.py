@@ -5,12 +5,14 @@ Each replaces its result tables below ``output_dir``, and none changes the table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from shopledger.model import Shop
 from shopledger.operators import checks, kpis
 from shopledger.operators import customers as behaviour
 from shopledger.operators.sales import Sales
+from shopledger.sources.literals import literal_rows
 from shopledger.sources.parquet import write_table, write_tables
 
 
@@ -19,10 +21,16 @@ def run_data_checks(shop: Shop, output_dir: str) -> DataFrame:
 
     The summary also has the size of each table, as ``rows_<table>``. Findings never stop the run.
     """
-    findings = write_tables(checks.standard_findings(shop), output_dir)
-    tables = {f"rows_{name}": rows for name, rows in shop._asdict().items()}
-    summary = checks.row_counts(findings | tables).withColumnRenamed("table_name", "check_name")
-    return write_table(summary, output_dir, "summary")
+    findings = checks.standard_findings(shop)
+    written = {name: Observation() for name in findings}
+    count = F.count("*").alias("rows")
+    write_tables(
+        {name: rows.observe(written[name], count) for name, rows in findings.items()}, output_dir
+    )
+    counts = [(name, seen.get["rows"]) for name, seen in written.items()]
+    found = literal_rows(shop.orders.sparkSession, "check_name string, num_rows bigint", counts)
+    sizes = checks.row_counts({f"rows_{name}": rows for name, rows in shop._asdict().items()})
+    return write_table(found.union(sizes), output_dir, "summary")
 
 
 def run_core_kpis(sales: Sales, products: DataFrame, output_dir: str) -> dict[str, DataFrame]:

@@ -7,7 +7,8 @@ from unittest.mock import Mock
 import pytest
 
 from shopledger import Dataset, Sales, Scope
-from shopledger.operators import cleaning
+from shopledger.operators import checks, cleaning
+from shopledger.operators.joins import unmatched
 from shopledger.plans import analysis, clean_layer, mart, repair, reporting, workflow
 from shopledger.sources.csv_tables import InputError, read_csv, read_shop_csv
 from tests.small_export import FILES, write_export
@@ -150,6 +151,34 @@ def test_the_check_summary_counts_the_stored_findings(spark, messy_dir, output):
         assert spark.read.parquet(f"{output}/{name}").count() == summary[name] > 0
 
 
+@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir", "sound keys"])
+def test_the_findings_are_those_of_each_check_on_the_whole_tables(spark, request, output, tables):
+    if tables == "sound keys":
+        shop = build_shop(spark, [("o1", "u1", None, None, [("p1", 0), ("p2", None), ("p3", 5)])])
+    else:
+        shop = Dataset(spark, request.getfixturevalue(tables)).shop()
+    customers, orders, items, products = shop
+    expected = {
+        "duplicate_customers": checks.duplicate_keys(customers, "customer_id"),
+        "duplicate_orders": checks.duplicate_keys(orders, "order_id"),
+        "duplicate_products": checks.duplicate_keys(products, "product_id"),
+        "null_orders": checks.null_orders(orders),
+        "null_order_items": checks.null_order_items(items),
+        "null_products": checks.null_products(products),
+        "invalid_prices": checks.invalid_prices(items),
+        "orders_without_customer": unmatched(orders, customers, "customer_id"),
+        "items_without_order": unmatched(items, orders, "order_id"),
+        "items_without_product": unmatched(items, products, "product_id"),
+        "orders_without_items": unmatched(orders, items, "order_id"),
+    }
+    summary = dict(rows_of(analysis.run_data_checks(shop, output)))
+    for name, offending in expected.items():
+        stored, rows = spark.read.parquet(f"{output}/{name}"), rows_of(offending)
+        assert stored.dtypes == offending.dtypes
+        assert_rows(stored, rows)
+        assert summary[name] == len(rows)
+
+
 def test_a_new_run_replaces_earlier_results(spark, output):
     shop = build_shop(spark)
     for year in (2017, 2018):

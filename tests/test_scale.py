@@ -138,6 +138,17 @@ def task_ends(spark, event_log_dir):
     return record
 
 
+@pytest.fixture
+def rows_read(task_ends):
+    """Run an action, and give the number of rows that its scans read."""
+
+    def measure(action):
+        ends = task_ends(action)
+        return sum(end["Task Metrics"]["Input Metrics"]["Records Read"] for end in ends)
+
+    return measure
+
+
 @pytest.fixture
 def shuffled_rows(spark, task_ends, monkeypatch):
     """Compute a table, and give for each stage the shuffled rows that each of its tasks read."""
@@ -256,6 +267,16 @@ def sound_shop(spark, size):
     return Shop(**{name: ids.selectExpr(*columns[name]).toDF(*names[name]) for name in columns})
 
 
+def flawed_shop(spark, size):
+    """A ``sound_shop`` that lacks customer 1 and product 3, and has order 2 twice."""
+    shop = sound_shop(spark, size)
+    return shop._replace(
+        customers=shop.customers.where("customer_id != '1'"),
+        orders=shop.orders.union(shop.orders.where("order_id = '2'")),
+        products=shop.products.where("product_id != '3'"),
+    )
+
+
 def test_no_task_unfolds_the_shelves_of_many_readers(spark, tmp_path, task_ends):
     items = spark.range(4_000).selectExpr(
         "string(id % 1000) AS order_id", "string(pmod(hash(id), 2400)) AS product_id"
@@ -291,6 +312,20 @@ def test_a_small_load_shuffles_little_but_the_stored_keys(spark, tmp_path, shuff
     assert figures["items_without_product"] == [0, 1]
 
 
+def test_a_load_does_not_scan_the_tables_again_for_each_check(spark, tmp_path, rows_read):
+    size, data = 10_000, Dataset(spark, str(tmp_path))
+    data.write_shop(flawed_shop(spark, size))
+    for name in RAW_SCHEMAS:
+        literal_rows(spark, SCHEMAS[name]).write.parquet(data.path(name))
+    load = cache(lambda: QUERIES["load_export"](spark, data.folder))
+    # Four tables are stored and read back. Before and after the load: six columns of keys, four
+    # scans for suspect rows, four counts, and three scans for the KPIs.
+    assert rows_read(load) < 45 * size
+    figures = {metric: values for metric, *values in load().collect()}
+    for check in ["orders_without_customer", "duplicate_orders", "items_without_product"]:
+        assert figures[check] == [1, 1]
+
+
 def test_a_repair_moves_little_but_the_keys_of_sound_rows(spark, tmp_path, task_ends):
     size = 10_000
     shop = sound_shop(spark, size)
