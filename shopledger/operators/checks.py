repair_loaded_layer: pick the suspect rows once for all rules

Symptom: A repair copied all four tables and scanned the copies again for every rule and every output.
Evidence: At 10 times sf0.1 it read 31,572,247 rows for 2,315,735 rows of input. Its plans held 190 Parquet scans, 141 shuffles and 94 broadcasts, because each rule replayed the key filters of the rules before it.
Fix: The key searches now find every row that any rule may remove, one scan per table stores those, and the rules work on them alone. Other rows go straight from the input to the result, so an output folder that holds the input is now also refused behind a link or an escaped name.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 841 -> 694 s, shuffle 2.22 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 4.98 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 2897 -> 2236 s, shuffle 14.02 -> 14.71 GB, spill 0.00 -> 0.00 GB, read 56.83 -> 30.77 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 985 -> 726 s, shuffle 2.34 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 4.92 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 150 -> 150 MB.

@@ -73,19 +73,29 @@ def invalid_prices(order_items: DataFrame) -> DataFrame:
 
 
 def doubtful_keys(
-    parents: DataFrame, children: DataFrame, key: str, needs_child: bool = False
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    needs_child: bool = False,
+    at_risk: Column | None = None,
 ) -> DataFrame:
     """The keys, as text, that are null, are not on exactly one parent row, or lack a needed child.
 
     Only the keys are shuffled, once. Rows with any other key are neither repeated nor orphaned.
+    ``at_risk`` is true of the rows that may yet be removed. Such a parent counts as repeated, and
+    such a child does not count as the needed one.
     """
+    at_risk = F.lit(False) if at_risk is None else at_risk
+    text = as_text(key).alias(key)
     sides = union_all(
-        rows.select(as_text(key).alias(key), F.lit(is_parent).alias("is_parent"))
-        for rows, is_parent in ((parents, True), (children, False))
+        [
+            parents.select(text, F.when(at_risk, 2).otherwise(1).alias("parent_rows")),
+            children.select(text, F.when(~at_risk, True).alias("sure_child")),
+        ]
     )
-    doubtful = F.count_if("is_parent") != 1
+    doubtful = ~F.sum("parent_rows").eqNullSafe(1)
     if needs_child:
-        doubtful |= F.bool_and("is_parent")
+        doubtful |= F.count("sure_child") == 0
     keys = sides.groupBy(key).agg(doubtful.alias("doubtful"))
     return keys.where(F.isnull(key) | F.col("doubtful")).select(key)
 

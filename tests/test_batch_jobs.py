@@ -13,7 +13,7 @@ from shopledger.plans import analysis, clean_layer, mart, repair, reporting, wor
 from shopledger.sources.csv_tables import InputError, read_csv, read_shop_csv
 from tests.small_export import FILES, write_export
 from tests.small_shop import build_shop
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, table
 
 SUMMARY = [4, 2, 2, 6, 4, 1, 1, 7, 5, 1, 1, 3, 3, 1, 2]
 MONTHLY_KPIS = [("2017-01", Decimal("12.01"), 1, 12.01), ("2017-08", 100, 1, 100)]
@@ -102,6 +102,60 @@ def test_repairing_again_removes_nothing_and_replaces_the_output(
     assert_rows(repair.repair_shop(once.shop(), output).select("outcome"), 4 * [("kept",)])
 
 
+def test_a_removed_row_takes_along_only_the_rows_that_need_it(spark, output):
+    day = datetime(2017, 1, 1)
+    orders = [
+        ("sound", "u1", day, "kept"),
+        (None, "u1", day, "null_value"),
+        ("undated", "u1", None, "null_value"),
+        ("dated once", "u1", None, "null_value"),
+        ("dated once", "u2", day, "kept"),
+        ("stranger", "nobody", day, "orphan"),
+        ("stranger first", "nobody", day, "orphan"),
+        ("stranger first", "u1", day, "duplicate"),
+        ("unlisted first", "u1", day, "no_items"),
+        ("free", "u1", day, "no_items"),
+        ("twins", "u1", day, "kept"),
+    ]
+    items = [
+        ("sound", 1, "p1", 5, "kept"),
+        ("sound", 2, "gone", 5, "orphan"),
+        ("sound", None, "p1", 5, "null_value"),
+        (None, 1, "p1", 5, "null_value"),
+        ("undated", 1, "p1", 5, "orphan"),
+        ("dated once", 1, "p1", 5, "kept"),
+        ("stranger", 1, "p1", 5, "orphan"),
+        ("stranger first", 1, "p1", 5, "orphan"),
+        ("unlisted first", 1, "gone", 5, "orphan"),
+        ("unlisted first", 1, "p1", 5, "duplicate"),
+        ("free", 1, "p1", 0, "invalid_price"),
+        ("twins", 1, "p2", 5, "kept"),
+        ("twins", 1, "p2", 5, "duplicate"),
+        ("absent", 1, "p2", 5, "orphan"),
+        ("absent", 1, "p2", 5, "duplicate"),
+    ]
+    given = [(key, buyer, time and time.isoformat(), None) for key, buyer, time, _ in orders]
+    shop = build_shop(spark)._replace(
+        orders=table(spark, "shop_orders", given),
+        order_items=table(spark, "shop_order_items", [row[:4] for row in items]),
+    )
+    repair.repair_shop(shop, output)
+    for name, expected in [("orders", orders), ("order_items", items)]:
+        kept = Dataset(spark, output)[f"shop_{name}"].selectExpr("*", "'kept' AS outcome")
+        written = kept.unionByName(spark.read.parquet(f"{output}/removed_{name}"))
+        assert_rows(written.drop("order_status"), expected)
+
+
+@pytest.mark.parametrize("folder", ["the shop", "link"])
+def test_a_repair_knows_its_input_under_another_spelling(spark, tmp_path, folder):
+    data = Dataset(spark, str(tmp_path / "the shop"))
+    data.write_shop(build_shop(spark))
+    (tmp_path / "link").symlink_to(data.folder)
+    with pytest.raises(InputError, match="two folders"):
+        repair.repair_shop(data.shop(), str(tmp_path / folder))
+    assert data["shop_orders"].count() == 12
+
+
 def test_the_mart_has_a_folder_per_year_and_a_rerun_replaces_them(spark, tmp_path, output):
     shop = build_shop(spark)
     assert mart.build_sales_mart(shop, output).count() == 13

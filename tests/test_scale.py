@@ -342,3 +342,14 @@ def test_a_repair_moves_little_but_the_keys_of_sound_rows(spark, tmp_path, task_
     assert sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 17 * size
     # Each of the four tables is written as a working copy and as the result.
     assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 9 * size
+
+
+def test_a_repair_neither_copies_the_tables_nor_scans_them_per_rule(spark, tmp_path, task_ends):
+    size, data = 10_000, Dataset(spark, str(tmp_path / "given"))
+    data.write_shop(flawed_shop(spark, size))
+    ends = task_ends(lambda: repair_shop(data.shop(), str(tmp_path / "repaired")))
+    tasks = [end["Task Metrics"] for end in ends]
+    # Seven columns of keys, and each table for its suspect rows and for its sound ones. Of the
+    # result, six columns of keys and the dates to confirm it, and four tables for the report.
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 27 * size
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 5 * size
