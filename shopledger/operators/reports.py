@@ -37,9 +37,16 @@ def monthly_kpis(sales: Sales) -> DataFrame:
     ).orderBy("order_month")
 
 
-def category_revenue_labeled(sales: Sales, products: DataFrame) -> DataFrame:
-    """Category revenue with a label for charts: the name with spaces for underscores."""
-    return kpis.category_revenue(sales, products).select(
+def category_revenue_labeled(
+    sales: Sales, products: DataFrame, by_category: DataFrame | None = None
+) -> DataFrame:
+    """Category revenue with a label for charts: the name with spaces for underscores.
+
+    A job that already has the ``kpis.category_revenue`` passes it as ``by_category``.
+    """
+    if by_category is None:
+        by_category = kpis.category_revenue(sales, products)
+    return by_category.select(
         "category", F.translate("category", "_", " ").alias("category_label"), "category_revenue"
     )
 

@@ -108,10 +108,14 @@ class Sales:
         return self.priced_orders_of_any_status.where(self.scope.has_status())
 
     def shared(self) -> Sales:
-        """Store the join of orders and items, so that a run of reports computes it only once."""
+        """Store the join of orders and items, so that a run of reports computes it only once.
+
+        It holds each of the year's order rows once, so ``orders`` no longer scans the other years.
+        """
         with self._sharing:
             if not self._is_shared:
                 self._valued_year = materialize(self._valued_year)
+                self.orders = self.valued_orders.select(*self.all_orders.columns)
                 self._is_shared = True
         return self
 

@@ -38,19 +38,36 @@ WORKBOOK_SHEETS = {
 }
 
 
-def refresh_dashboard(sales: Sales, products: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Replace and return the datasets of the KPI cards and the four charts, all in one scope."""
+def refresh_dashboard(
+    sales: Sales, products: DataFrame, output_dir: str, kpis_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """Replace and return the datasets of the KPI cards and the four charts, all in one scope.
+
+    If ``run_core_kpis`` has stored the results of these sales in ``kpis_dir``, the charts take
+    their figures from there instead of computing them again.
+    """
     sales = sales.shared()
+
+    def kpi(name: str, rows: DataFrame) -> DataFrame:
+        if kpis_dir is None:
+            return rows
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{kpis_dir}/{name}")
+        if "order_month" not in stored.columns:
+            return stored
+        # Files are read in any order, and there are at most twelve months.
+        return stored.coalesce(1).sortWithinPartitions("order_month")
+
+    by_category = kpi("category_revenue", kpis.category_revenue(sales, products))
     by_label = (
-        reports.category_revenue_labeled(sales, products)
+        reports.category_revenue_labeled(sales, products, by_category)
         .groupBy("category_label")
         .agg(F.sum("category_revenue").alias("category_revenue"))
     )
     datasets = {
         "cards": reports.kpi_summary(sales),
-        "revenue_by_month": kpis.monthly_revenue(sales),
-        "orders_by_month": kpis.monthly_orders(sales),
-        "aov_by_month": kpis.monthly_aov(sales),
+        "revenue_by_month": kpi("monthly_revenue", kpis.monthly_revenue(sales)),
+        "orders_by_month": kpi("monthly_orders", kpis.monthly_orders(sales)),
+        "aov_by_month": kpi("monthly_aov", kpis.monthly_aov(sales)),
         "revenue_by_category": by_label,
     }
     return write_tables(datasets, output_dir)

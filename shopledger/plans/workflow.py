@@ -57,12 +57,16 @@ def raw_to_reports(
     progress.run(
         kpis=partial(analysis.run_core_kpis, sales, shop.products),
         customers=partial(analysis.run_customer_analysis, sales, shop.customers, shop.products),
-        dashboard=partial(reporting.refresh_dashboard, sales, shop.products),
         workbook=lambda folder: reporting.export_workbook(sales.shared(), shop.customers, folder),
         overview=lambda folder: write_table(
             reports.monthly_kpis(sales.shared()), folder, "monthly_kpis"
         ),
     )
+    progress.run(
+        dashboard=lambda folder: reporting.refresh_dashboard(
+            sales, shop.products, folder, kpis_dir=progress.folder("kpis")
+        )
+    )
     return spark.read.parquet(f"{progress.folder('overview')}/monthly_kpis").orderBy("order_month")
 
 

@@ -16,12 +16,13 @@ from shopledger.learning.categories import predict_categories
 from shopledger.learning.recommendations import recommend_products
 from shopledger.model import PRODUCT_MEASURES, SHOP_TABLES, Shop
 from shopledger.operators.sales import Sales
+from shopledger.plans import reporting
 from shopledger.plans.repair import repair_shop
 from shopledger.queries import all_queries, sales
 from shopledger.sources.dataset import RAW_SCHEMAS, SCHEMAS, Dataset
 from shopledger.sources.literals import literal_rows
 from tests.small_shop import build_shop
-from tests.support import settings
+from tests.support import assert_rows, rows_of, settings
 
 QUERIES = all_queries()
 # Spark's thresholds, shrunk so that small tables are planned and split like large ones.
@@ -353,3 +354,31 @@ def test_a_repair_neither_copies_the_tables_nor_scans_them_per_rule(spark, tmp_p
     # result, six columns of keys and the dates to confirm it, and four tables for the report.
     assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 27 * size
     assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 5 * size
+
+
+def test_shared_sales_do_not_read_the_orders_of_other_years_again(spark, messy_dir, rows_read):
+    data = Dataset(spark, messy_dir)
+    shared = data.sales().shared()
+    in_year = data["shop_orders"].where(shared.scope.in_year()).count()
+    assert rows_read(shared.orders.collect) <= in_year < data["shop_orders"].count()
+    assert_rows(shared.orders, rows_of(data.sales().orders))
+
+
+def test_the_workflow_draws_its_charts_from_the_stored_kpis(
+    spark, messy_dir, tmp_path, rows_read, monkeypatch
+):
+    refresh, shown, read = reporting.refresh_dashboard, {}, []
+
+    def measured(*args, **options):
+        read.append(rows_read(lambda: shown.update(refresh(*args, **options))))
+
+    monkeypatch.setattr(reporting, "refresh_dashboard", measured)
+    QUERIES["raw_to_reports"](spark, messy_dir)
+    published = Sales(spark.table("orders"), spark.table("order_items"))
+    for name, computed in refresh(published, spark.table("products"), str(tmp_path)).items():
+        assert shown[name].dtypes == computed.dtypes
+        assert_rows(shown[name], rows_of(computed), ordered=name.endswith("month"))
+    # The year's orders for the cards, and for the charts one row per month or category.
+    in_year = published.all_orders.where(published.scope.in_year()).count()
+    categories = spark.table("products").select("category").distinct().count()
+    assert read[0] <= in_year + 3 * 12 + categories
